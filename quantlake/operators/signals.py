@@ -54,19 +54,21 @@ def with_positions(ticks: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> Data
     ).drop("_n_before", "_s_before", "_run", "_rn", "_chunk")
 
 
-def rolling_sma(ticks: DataFrame, window: int = WINDOW_TICKS, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def rolling_sma(
+    ticks: DataFrame, window: int = WINDOW_TICKS, chunk_seconds: int = CHUNK_SECONDS, block_ticks: int = BLOCK_TICKS
+) -> DataFrame:
     """Mean close of each tick and the ``window - 1`` ticks before it, with the exact
     window sum (``_wsum``) and window length (``n_window``).
 
-    Second pass: positions are cut into blocks of ``BLOCK_TICKS``; the last ``window``
+    Second pass: positions are cut into blocks of ``block_ticks``; the last ``window``
     ticks of a block are copied into the next block as context, so ``lag`` finds the
     running total just before each window inside one block.
     """
-    if window >= BLOCK_TICKS:
+    if window >= block_ticks:
         raise ValueError("window must be shorter than a block")
     t = with_positions(ticks, chunk_seconds)
-    blk = F.floor((F.col("_g") - 1) / BLOCK_TICKS).cast("long")
-    tail = F.pmod(F.col("_g") - 1, F.lit(BLOCK_TICKS)) >= BLOCK_TICKS - window
+    blk = F.floor((F.col("_g") - 1) / block_ticks).cast("long")
+    tail = F.pmod(F.col("_g") - 1, F.lit(block_ticks)) >= block_ticks - window
     own = F.struct(blk.alias("_blk"), F.lit(False).alias("_ctx"))
     nxt = F.struct((blk + 1).alias("_blk"), F.lit(True).alias("_ctx"))
     t = t.select("*", F.inline(F.when(tail, F.array(own, nxt)).otherwise(F.array(own))))
