@@ -205,3 +205,27 @@ def group_start_positions(records: DataFrame, grid: DataFrame, commits: DataFram
         F.col("committed").isNotNull().alias("from_commit"),
         F.when(F.col("committed").isNotNull(), F.col("after_commit")).otherwise(F.col("records")).alias("pending"),
     )
+
+
+def next_commits(processed: DataFrame) -> DataFrame:
+    """Commit rows after processing: per group, topic and partition the next offset to
+    read (last processed offset + 1)."""
+    return processed.groupBy("group_id", "topic", "partition").agg(
+        (F.max("offset") + 1).alias("committed_offset"),
+        F.current_timestamp().alias("committed_at"),
+        F.lit(None).cast("string").alias("metadata"),
+    )
+
+
+def kafka_starting_offsets(positions: DataFrame) -> str:
+    """Kafka ``startingOffsets`` JSON for a consumer group's start positions.
+
+    The positions table has one row per subscribed topic-partition (bounded by the
+    subscription grid), so it is small enough to assemble on the driver.
+    """
+    import json
+
+    offsets: dict[str, dict[str, int]] = {}
+    for r in positions.select("topic", "partition", "start_offset").collect():
+        offsets.setdefault(r.topic, {})[str(r.partition)] = int(r.start_offset)
+    return json.dumps(offsets, sort_keys=True)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from quantlake.functions.text import or_none, shortest_plain_text, shortest_text
 from quantlake.operators import anomalies, correlation, daily, inventory, summary
+from quantlake.session import scratch_path
 from quantlake.sources.landing import lake_rows
+from quantlake.sources.sinks import write_text_lines
 from quantlake.sources.tables import read_table
 
 REFERENCE_COINS = ["BNB", "BTC", "DOGE", "ETH", "SOL", "USDC", "XRP"]
@@ -62,8 +64,9 @@ def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.yearly_summary(lake(spark, data_dir))
 
 
-def summary_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four lines the yearly analysis prints per coin and year."""
+def summary_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The four lines the yearly analysis prints per coin and year, also written to a
+    text sink (``out_dir``, a fresh shared folder by default)."""
     s = summary.yearly_summary(lake(spark, data_dir))
     templates = [
         ("Maximum Price in the Year: ", "max_price", " with $"),
@@ -85,7 +88,9 @@ def summary_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             for i, (head, value, mid) in enumerate(templates)
         ]
     )
-    return s.select("coin", "year", F.inline(lines))
+    report = s.select("coin", "year", F.inline(lines))
+    write_text_lines(report, out_dir or scratch_path(spark, "summary-report"), ["coin", "year", "line_no"])
+    return report
 
 
 # --- anomalies -----------------------------------------------------------------------
@@ -168,14 +173,18 @@ def correlation_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_all_years(lake(spark, data_dir))
 
 
-def correlation_report_lines(spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = REFERENCE_COINS) -> DataFrame:
-    """The lines the correlation job prints, one per pair."""
+def correlation_report_lines(
+    spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = REFERENCE_COINS, out_dir: str | None = None
+) -> DataFrame:
+    """The lines the correlation job prints, one per pair, also written to a text sink."""
     c = correlation.pairwise_correlation(lake(spark, data_dir), year, coins)
     line = F.concat(
         F.lit("Correlation between "), F.col("coin_a"), F.lit(" and "), F.col("coin_b"), F.lit(": "),
         or_none(shortest_text(F.col("correlation"))),
     )
-    return c.select("coin_a", "coin_b", line.alias("line"))
+    report = c.select("coin_a", "coin_b", line.alias("line"))
+    write_text_lines(report, out_dir or scratch_path(spark, "correlation-report"), ["coin_a", "coin_b"])
+    return report
 
 
 # --- lake inventory and row keys -----------------------------------------------------

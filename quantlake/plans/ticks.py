@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from quantlake.functions.text import or_none
 from quantlake.operators import feed, signals, spread
+from quantlake.session import scratch_path
+from quantlake.sources.sinks import write_table, write_text_lines
 from quantlake.sources.tables import read_table
 
 
@@ -59,8 +61,12 @@ def encode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("topic", "partition", "offset", payload.alias("payload"))
 
 
-def quarantine_bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.quarantine_bad_ticks(records(spark, data_dir), grid(spark, data_dir))
+def quarantine_bad_ticks(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Unusable records with their reason, appended to a quarantine table and returned."""
+    rejects = feed.quarantine_bad_ticks(records(spark, data_dir), grid(spark, data_dir))
+    target = quarantine_dir or scratch_path(spark, "quarantine")
+    write_table(rejects, target)
+    return spark.read.parquet(target)
 
 
 def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,26 +102,32 @@ def latest_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def signal_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line the live consumer prints per tick, numbers as the message wrote them."""
+def signal_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The line the live consumer prints per tick, numbers as the message wrote them,
+    also written to a text sink in tick order."""
     s = _signals(spark, data_dir, keep_parsed=True)
     line = F.concat(
         F.col("provider"), F.lit(" - "), F.col("symbol"), F.lit(" - "), or_none(F.col("datetime")), F.lit(" - "),
         or_none(F.to_json(F.col("t.percentage_v"))), F.lit("% - "), F.to_json(F.col("t.close_v")),
         F.lit(" - Signal: "), F.col("signal"),
     )
-    return s.select("topic", "partition", "offset", line.alias("line"))
+    report = s.select("topic", "partition", "offset", line.alias("line"))
+    write_text_lines(report, out_dir or scratch_path(spark, "signal-report"), ["topic", "partition", "offset"])
+    return report
 
 
-def resume_signals_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_signals_from_commits(spark: SparkSession, data_dir: str, commits_dir: str | None = None) -> DataFrame:
     """Signals a restarted group emits: windows span all ticks, output starts at the
-    group's positions."""
+    group's positions. The new positions (next offset to read) are appended to a
+    commit log (``commits_dir``, a fresh shared folder by default)."""
     starts = feed.group_start_positions(
         records(spark, data_dir), grid(spark, data_dir), read_table(spark, data_dir, "consumer_commits")
-    ).select("topic", "partition", "start_offset")
+    ).select("group_id", "topic", "partition", "start_offset")
     s = _signals(spark, data_dir)
     s = s.join(feed.sized_broadcast(starts), ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
-    return s.select("provider", "symbol", "topic", "partition", "offset", "ts", "close", "sma", "signal")
+    out = s.select("group_id", "provider", "symbol", "topic", "partition", "offset", "ts", "close", "sma", "signal")
+    write_table(feed.next_commits(out), commits_dir or scratch_path(spark, "consumer-commits"))
+    return out.drop("group_id")
 
 
 def rolling_ema_signal(spark: SparkSession, data_dir: str) -> DataFrame:
