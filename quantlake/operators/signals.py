@@ -10,11 +10,10 @@ running totals, so a buy signal ("B") is decided exactly: close x n > window sum
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 KEY = ["provider", "symbol"]
 ORDER = ["ts", "partition", "offset", "topic"]
@@ -32,14 +31,16 @@ def _chunk(ts_col: str = "ts", seconds: int = CHUNK_SECONDS):
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def with_positions(ticks: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Add ``_g`` (1-based position of the tick within its key) and ``_S`` (exact
-    running total of ``close_dec`` up to and including the tick)."""
+def with_positions(ticks: DataFrame, chunk_seconds: int = CHUNK_SECONDS, running_sum: bool = True) -> DataFrame:
+    """Add ``_g`` (1-based position of the tick within its key) and, with
+    ``running_sum``, ``_S`` (exact running total of ``close_dec`` up to the tick)."""
     t = ticks.withColumn("_chunk", _chunk("ts", chunk_seconds))
     wc = Window.partitionBy(*KEY, "_chunk").orderBy(*ORDER)
-    t = t.withColumn("_rn", F.row_number().over(wc)).withColumn(
-        "_run", F.sum("close_dec").over(wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(RUN_DECIMAL)
-    )
+    t = t.withColumn("_rn", F.row_number().over(wc))
+    if running_sum:
+        t = t.withColumn("_run", F.sum("close_dec").over(wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(RUN_DECIMAL))
+    else:
+        t = t.withColumn("_run", F.lit(0).cast(RUN_DECIMAL))
     stats = t.groupBy(*KEY, "_chunk").agg(F.max("_rn").alias("_n"), F.max_by("_run", "_rn").alias("_sum"))
     before = Window.partitionBy(*KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.select(
@@ -110,59 +111,38 @@ def _alpha(span: int) -> float:
     return 2.0 / (span + 1.0)
 
 
-def _local_ema(alpha: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ORDER, kind="mergesort").reset_index(drop=True)
-        x = pdf["close"].to_numpy(dtype="float64")
-        # EMA of the chunk started from 0: y_r = (1 - a) y_{r-1} + a x_r
-        padded = pd.Series(np.concatenate([[0.0], x]))
-        local = padded.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
-        pdf["_r"] = np.arange(1, len(pdf) + 1, dtype="int64")
-        pdf["_local"] = local
-        return pdf
-
-    return run
-
-
-def _chain_chunks(alpha: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk").reset_index(drop=True)
-        decay = (1.0 - alpha) ** pdf["_n"].to_numpy(dtype="float64")
-        local = pdf["_L"].to_numpy(dtype="float64")
-        start = np.empty(len(pdf))
-        e = float(pdf["_x0"].iloc[0])
-        for i in range(len(pdf)):
-            start[i] = e
-            e = e * decay[i] + local[i]
-        pdf["_E"] = start
-        return pdf[[*KEY, "_chunk", "_E"]]
-
-    return run
-
-
 def rolling_ema(ticks: DataFrame, span: int = EMA_SPAN, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Exponential moving average of the close (first value = first close; then
-    ema += 2 / (span + 1) x (close - ema)), with ``B`` when close > ema.
-
-    The recurrence is linear, so each time chunk is run from zero in parallel
-    (Arrow-batched pandas), the chunks' end states are chained per key over the small
-    chunk table, and each tick adds its chunk's decayed starting value.
+    ema += a (close - ema) with a = 2 / (span + 1)), with ``B`` when close > ema.
+
+    The recurrence is linear, so it is evaluated without a sequential scan: positions
+    are cut into blocks of K ticks; inside a block the average started from zero is
+    d^r * sum(a x_i d^-r_i) (d = 1 - a, r the rank in the block, K small enough that
+    d^-K stays far from overflow); a block's starting value combines the end values of
+    the few previous blocks, because d^K is so small that older blocks are below
+    double precision. Everything runs as JVM window functions.
     """
-    alpha = _alpha(span)
-    t = ticks.select(*KEY, "topic", "partition", "offset", "ts", "close").withColumn("_chunk", _chunk("ts", chunk_seconds))
-    local_schema = T.StructType(t.schema.fields + [T.StructField("_r", T.LongType()), T.StructField("_local", T.DoubleType())])
-    local = t.groupBy(*KEY, "_chunk").applyInPandas(_local_ema(alpha), local_schema)
-    stats = local.groupBy(*KEY, "_chunk").agg(
-        F.max("_r").alias("_n"), F.max_by("_local", "_r").alias("_L"), F.min_by("close", "_r").alias("_x0")
-    )
-    chain_schema = T.StructType(
-        [f for f in t.schema.fields if f.name in KEY] + [T.StructField("_chunk", T.LongType()), T.StructField("_E", T.DoubleType())]
-    )
-    starts = stats.groupBy(*KEY).applyInPandas(_chain_chunks(alpha), chain_schema)
-    out = local.join(starts, [*KEY, "_chunk"])
-    ema = F.col("_E") * F.pow(F.lit(1.0 - alpha), F.col("_r")) + F.col("_local")
+    a = _alpha(span)
+    d = 1.0 - a
+    neg_ln_d = -math.log(d)
+    k = int(min(1 << 16, math.floor(300.0 / neg_ln_d)))
+    carried = max(1, math.ceil(46.0 / (k * neg_ln_d)) + 1)  # d^(K * carried) < 1e-20
+    t = with_positions(ticks.select(*KEY, "topic", "partition", "offset", "ts", "close"), chunk_seconds, running_sum=False)
+    t = t.withColumn("_b", F.floor((F.col("_g") - 1) / k).cast("long")).withColumn("_r", F.col("_g") - F.col("_b") * k)
+    wb = Window.partitionBy(*KEY, "_b").orderBy("_r").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weighted = F.lit(a) * F.col("close") * F.pow(F.lit(d), -F.col("_r"))
+    t = t.withColumn("_local", F.pow(F.lit(d), F.col("_r")) * F.sum(weighted).over(wb))
+    blocks = t.groupBy(*KEY, "_b").agg(F.max_by("_local", "_r").alias("_L"), F.min_by("close", "_r").alias("_x0"))
+    wk = Window.partitionBy(*KEY).orderBy("_b")
+    first_close = F.first("_x0").over(wk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    start = first_close * F.pow(F.lit(d), F.col("_b") * k)
+    for j in range(1, carried + 1):
+        start = start + F.coalesce(F.lag("_L", j).over(wk), F.lit(0.0)) * F.lit(d ** ((j - 1) * k))
+    starts = blocks.select(*KEY, "_b", start.alias("_E"))
+    out = t.join(starts, [*KEY, "_b"])
+    ema = F.col("_E") * F.pow(F.lit(d), F.col("_r")) + F.col("_local")
     return (
         out.withColumn("ema", ema)
         .withColumn("signal", F.when(F.col("close") > F.col("ema"), "B").otherwise("S"))
-        .drop("_chunk", "_r", "_local", "_E")
+        .drop("_b", "_r", "_local", "_E", "_g")
     )

@@ -135,14 +135,16 @@ def test_spread_sequence(spark):
     assert sig["signal"].tolist() == ["S", "S", "B", "S", "S"]
 
 
-def test_ema_matches_sequential_recurrence(spark):
-    closes = [100 + ((i * 37) % 101) / 10 for i in range(700)]
+@pytest.mark.parametrize("span,n", [(200, 700), (10, 4000)])
+def test_ema_matches_sequential_recurrence(spark, span, n):
+    closes = [100 + ((i * 37) % 101) / 10 for i in range(n)]
     rows = [("p_XY", i, i, _tick("X/Y", c)) for i, c in enumerate(closes)]
     grid = feed.subscription_grid(subscriptions(spark, [("p", ["X/Y"], True)]))
     t = feed.subscribed_ticks(records(spark, rows), grid)
-    got = signals.rolling_ema(t, chunk_seconds=45).orderBy("offset").toPandas()
+    got = signals.rolling_ema(t, span=span, chunk_seconds=45).orderBy("offset").toPandas()
+    assert len(got) == len(closes)
     ema, expected = None, []
     for x in closes:
-        ema = x if ema is None else ema + (2 / 201) * (x - ema)
+        ema = x if ema is None else ema + (2 / (span + 1)) * (x - ema)
         expected.append(ema)
     assert max(abs(a - b) / b for a, b in zip(got["ema"], expected)) < 1e-12
