@@ -1,14 +1,15 @@
 """Decoding of exchange ticker JSON messages.
 
-A message is parsed once into a VARIANT; fields are then type-checked the way the
-signal consumer needs them: ``symbol`` must be a JSON string and ``close`` a JSON
+A message is parsed once into a VARIANT (inside a generator, so the optimizer cannot
+copy the parse into every filter and projection that reads a field); fields are then
+type-checked the way the signal consumer needs them: ``symbol`` must be a JSON string and ``close`` a JSON
 number (integers count; strings, booleans and null do not). Closes are also kept as
 exact decimals so that buy/sell decisions are never flipped by binary rounding.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Exact decimal type of a close: 12 integer digits, 18 fractional digits.
@@ -28,16 +29,27 @@ def is_string(field: Column) -> Column:
     return F.schema_of_variant(field) == F.lit("STRING")
 
 
-def parsed_ticker(value: Column) -> Column:
-    """Struct of the typed ticker fields of a binary or string JSON message.
+def with_parsed_json(df: DataFrame, value_col: str) -> DataFrame:
+    """Add ``_v`` (the message parsed as VARIANT, NULL when not valid JSON) and
+    ``_is_obj`` (the text starts with an object), evaluating the parse once per row."""
+    text = F.col(value_col).cast("string")
+    parsed = F.struct(F.try_parse_json(text).alias("_v"), F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)).alias("_is_obj"))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
+def parse_ticker(df: DataFrame, value_col: str, out: str = "t") -> DataFrame:
+    """Add struct column ``out`` with the typed ticker fields of a JSON message column."""
+    return with_parsed_json(df, value_col).withColumn(out, ticker_fields(F.col("_v"), F.col("_is_obj"))).drop("_v", "_is_obj")
+
+
+def ticker_fields(v: Column, starts_as_object: Column) -> Column:
+    """Struct of the typed ticker fields of a parsed (VARIANT) JSON message.
 
     Fields: ``ok_json`` (valid JSON), ``is_object``, ``symbol`` (string or NULL),
     ``symbol_is_string``, ``close`` (double), ``close_dec`` (exact), ``close_is_number``,
     ``percentage`` (number or NULL), ``datetime`` (string or NULL), ``exchange_ms``
     (number or NULL), and the raw ``close_v`` / ``percentage_v`` VARIANT values.
     """
-    text = value.cast("string")
-    v = F.try_parse_json(text)
     sym = F.variant_get(v, "$.symbol", "variant")
     close = F.variant_get(v, "$.close", "variant")
     pct = F.variant_get(v, "$.percentage", "variant")
@@ -47,7 +59,7 @@ def parsed_ticker(value: Column) -> Column:
     pct_num = is_number(pct)
     return F.struct(
         v.isNotNull().alias("ok_json"),
-        (v.isNotNull() & text.rlike(r"^\s*\{")).alias("is_object"),
+        (v.isNotNull() & starts_as_object).alias("is_object"),
         F.when(is_string(sym), F.variant_get(sym, "$", "string")).alias("symbol"),
         F.coalesce(is_string(sym), F.lit(False)).alias("symbol_is_string"),
         F.when(close_num, F.variant_get(close, "$", "double")).alias("close"),

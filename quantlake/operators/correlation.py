@@ -15,6 +15,12 @@ from quantlake.functions.stats import pearson
 from quantlake.operators.daily import daily_mean_close
 
 
+def coins_of_daily(daily: DataFrame) -> DataFrame:
+    """(year, coin) pairs with at least one non-null daily close (the same coins as
+    ``distinct_coins`` of the candles the daily series came from)."""
+    return daily.where(F.col("daily_close").isNotNull()).select("year", "coin").distinct()
+
+
 def distinct_coins(candles: DataFrame) -> DataFrame:
     """(year, coin) pairs that have at least one row with a time and a close."""
     return (
@@ -81,10 +87,17 @@ def correlate_pairs(daily: DataFrame, pairs: DataFrame, keys: list[str] = ["year
     )
 
 
+def correlation_from_daily(daily: DataFrame) -> DataFrame:
+    """Correlation for every pair of coins sharing a year label, from daily series.
+
+    Both the pair list and the moments come from the daily table, so the minute
+    candles are aggregated once (stage the daily table when it is reused)."""
+    return correlate_pairs(daily, coin_pairs(coins_of_daily(daily)))
+
+
 def correlation_all_years(candles: DataFrame) -> DataFrame:
     """Correlation of daily mean close for all coin pairs in every year label."""
-    daily = daily_mean_close(candles)
-    return correlate_pairs(daily, coin_pairs(distinct_coins(candles)))
+    return correlation_from_daily(daily_mean_close(candles))
 
 
 def pairwise_correlation(candles: DataFrame, year: int, coins: list[str]) -> DataFrame:

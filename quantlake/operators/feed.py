@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.functions.ticker import market_of_topic, parsed_ticker, provider_of_topic, topic_of, usable
+from quantlake.functions.ticker import market_of_topic, parse_ticker, provider_of_topic, topic_of, usable
 
 # Largest subscription grid that is broadcast to the record scan; larger grids are
 # shuffle-joined instead.
@@ -51,7 +51,7 @@ def subscribe(records: DataFrame, grid: DataFrame) -> DataFrame:
 
 def decode(records: DataFrame) -> DataFrame:
     """All records with their parsed ticker fields in column ``t``."""
-    return records.withColumn("t", parsed_ticker(F.col("value")))
+    return parse_ticker(records, "value")
 
 
 def decode_ticks(records: DataFrame) -> DataFrame:
@@ -70,11 +70,13 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     )
 
 
-def subscribed_ticks(records: DataFrame, grid: DataFrame, keep_parsed: bool = False) -> DataFrame:
+def subscribed_ticks(records: DataFrame, grid: DataFrame, number_text: bool = False) -> DataFrame:
     """Usable ticks of subscribed topics whose message symbol the provider lists.
 
     Columns: provider, symbol (of the message), topic, partition, offset, ts (record
-    time), datetime, percentage, close, close_dec (exact). Repeated messages stay.
+    time), datetime, percentage, close, close_dec (exact). With ``number_text`` also
+    ``close_text`` and ``percentage_text``: the numbers as the message wrote them.
+    Repeated messages stay.
     """
     subscribed = decode(subscribe(records, grid)).where(usable(F.col("t")))
     listed = sized_broadcast(grid.select("provider", F.col("symbol").alias("_sym")))
@@ -93,8 +95,8 @@ def subscribed_ticks(records: DataFrame, grid: DataFrame, keep_parsed: bool = Fa
         F.col("t.close").alias("close"),
         F.col("t.close_dec").alias("close_dec"),
     ]
-    if keep_parsed:
-        cols.append("t")
+    if number_text:
+        cols += [F.to_json(F.col("t.close_v")).alias("close_text"), F.to_json(F.col("t.percentage_v")).alias("percentage_text")]
     return ticks.select(*cols)
 
 

@@ -28,7 +28,9 @@ SIGNAL_COLUMNS = [*KEY, "topic", "partition", "offset", "ts", "datetime", "perce
 
 
 def _chunk(ts_col: str = "ts", seconds: int = CHUNK_SECONDS):
-    return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(seconds * 1_000_000)).cast("long")
+    """Time chunk of a tick. Never NULL, so joins on it add no inferred filter that
+    would make the two uses of the tick plan differ (and stop Spark reusing its shuffle)."""
+    return F.coalesce(F.floor(F.unix_micros(F.col(ts_col)) / F.lit(seconds * 1_000_000)).cast("long"), F.lit(0).cast("long"))
 
 
 def with_positions(ticks: DataFrame, chunk_seconds: int = CHUNK_SECONDS, running_sum: bool = True) -> DataFrame:
@@ -128,7 +130,8 @@ def rolling_ema(ticks: DataFrame, span: int = EMA_SPAN, chunk_seconds: int = CHU
     k = int(min(1 << 16, math.floor(300.0 / neg_ln_d)))
     carried = max(1, math.ceil(46.0 / (k * neg_ln_d)) + 1)  # d^(K * carried) < 1e-20
     t = with_positions(ticks.select(*KEY, "topic", "partition", "offset", "ts", "close"), chunk_seconds, running_sum=False)
-    t = t.withColumn("_b", F.floor((F.col("_g") - 1) / k).cast("long")).withColumn("_r", F.col("_g") - F.col("_b") * k)
+    t = t.withColumn("_b", F.coalesce(F.floor((F.col("_g") - 1) / k).cast("long"), F.lit(0).cast("long")))
+    t = t.withColumn("_r", F.col("_g") - F.col("_b") * k)
     wb = Window.partitionBy(*KEY, "_b").orderBy("_r").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     weighted = F.lit(a) * F.col("close") * F.pow(F.lit(d), -F.col("_r"))
     t = t.withColumn("_local", F.pow(F.lit(d), F.col("_r")) * F.sum(weighted).over(wb))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake.operators.feed import sized_broadcast
-from quantlake.operators.signals import CHUNK_SECONDS
+from quantlake.operators.signals import CHUNK_SECONDS, _chunk
 
 SPREAD_COLUMNS = [
     "symbol", "provider", "topic", "partition", "offset", "ts", "close",
@@ -25,7 +25,7 @@ SPREAD_COLUMNS = [
 
 def cross_provider_spread(ticks: DataFrame, grid: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """One row per tick and other provider that has already quoted the symbol."""
-    chunk = F.floor(F.unix_micros(F.col("ts")) / F.lit(chunk_seconds * 1_000_000)).cast("long")
+    chunk = _chunk("ts", chunk_seconds)
     base = ticks.select("symbol", "provider", "topic", "partition", "offset", "ts", "close", "percentage").withColumn(
         "_chunk", chunk
     )

@@ -16,6 +16,7 @@ from quantlake.operators import anomalies, correlation, daily, inventory, summar
 from quantlake.session import scratch_path
 from quantlake.sources.landing import lake_rows
 from quantlake.sources.sinks import write_text_lines
+from quantlake.sources.staging import stage
 from quantlake.sources.tables import read_table
 
 REFERENCE_COINS = ["BNB", "BTC", "DOGE", "ETH", "SOL", "USDC", "XRP"]
@@ -164,20 +165,29 @@ def align_coin_pair(spark: SparkSession, data_dir: str, year: int = 2022, coin_a
     return correlation.align_coin_pair(correlation.coin_panel(lake(spark, data_dir), year, [coin_a, coin_b]), coin_a, coin_b)
 
 
+def _staged_daily(spark: SparkSession, data_dir: str, year: int | None = None, coins: list[str] | None = None) -> DataFrame:
+    """Daily mean closes, aggregated once from the minute candles and staged (the
+    correlation reads them three times: pair list and both join sides)."""
+    rows = lake(spark, data_dir, coins)
+    if year is not None:
+        rows = rows.where(F.col("year") == year)
+    return stage(daily.daily_mean_close(rows), "daily-close")
+
+
 def pairwise_correlation(spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = REFERENCE_COINS) -> DataFrame:
     """The correlation job: every pair of the listed coins with data in ``year``."""
-    return correlation.pairwise_correlation(lake(spark, data_dir), year, coins)
+    return correlation.correlation_from_daily(_staged_daily(spark, data_dir, year, coins)).drop("year")
 
 
 def correlation_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation.correlation_all_years(lake(spark, data_dir))
+    return correlation.correlation_from_daily(_staged_daily(spark, data_dir))
 
 
 def correlation_report_lines(
     spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = REFERENCE_COINS, out_dir: str | None = None
 ) -> DataFrame:
     """The lines the correlation job prints, one per pair, also written to a text sink."""
-    c = correlation.pairwise_correlation(lake(spark, data_dir), year, coins)
+    c = pairwise_correlation(spark, data_dir, year, coins)
     line = F.concat(
         F.lit("Correlation between "), F.col("coin_a"), F.lit(" and "), F.col("coin_b"), F.lit(": "),
         or_none(shortest_text(F.col("correlation"))),

@@ -15,6 +15,7 @@ from quantlake.functions.text import or_none
 from quantlake.operators import feed, signals, spread
 from quantlake.session import scratch_path
 from quantlake.sources.sinks import write_table, write_text_lines
+from quantlake.sources.staging import stage
 from quantlake.sources.tables import read_table
 
 
@@ -26,9 +27,11 @@ def grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.subscription_grid(read_table(spark, data_dir, "subscriptions"))
 
 
-def ticks(spark: SparkSession, data_dir: str, keep_parsed: bool = False) -> DataFrame:
-    """Usable subscribed ticks (see ``quantlake.operators.feed.subscribed_ticks``)."""
-    return feed.subscribed_ticks(records(spark, data_dir), grid(spark, data_dir), keep_parsed)
+def ticks(spark: SparkSession, data_dir: str, number_text: bool = False) -> DataFrame:
+    """Usable subscribed ticks (see ``quantlake.operators.feed.subscribed_ticks``),
+    decoded once and staged: the signal and spread passes read the narrow typed
+    table instead of parsing every message again."""
+    return stage(feed.subscribed_ticks(records(spark, data_dir), grid(spark, data_dir), number_text), "ticks")
 
 
 def subscription_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +51,13 @@ def encode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Numbers are written from the message's own JSON values, so they keep their text.
     """
-    t = ticks(spark, data_dir, keep_parsed=True)
+    t = feed.subscribed_ticks(records(spark, data_dir), grid(spark, data_dir), number_text=True)
     payload = F.to_json(
         F.struct(
             F.col("symbol").alias("symbol"),
-            F.col("t.close_v").alias("close"),
+            F.parse_json(F.col("close_text")).alias("close"),
             F.col("datetime").alias("datetime"),
-            F.col("t.percentage_v").alias("percentage"),
+            F.try_parse_json(F.col("percentage_text")).alias("percentage"),
         ),
         {"ignoreNullFields": "false"},
     )
@@ -83,8 +86,8 @@ def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _signals(spark: SparkSession, data_dir: str, keep_parsed: bool = False) -> DataFrame:
-    return signals.sma_signal(signals.rolling_sma(ticks(spark, data_dir, keep_parsed)))
+def _signals(spark: SparkSession, data_dir: str, number_text: bool = False) -> DataFrame:
+    return signals.sma_signal(signals.rolling_sma(ticks(spark, data_dir, number_text)))
 
 
 def rolling_sma(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +108,10 @@ def latest_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The line the live consumer prints per tick, numbers as the message wrote them,
     also written to a text sink in tick order."""
-    s = _signals(spark, data_dir, keep_parsed=True)
+    s = _signals(spark, data_dir, number_text=True)
     line = F.concat(
         F.col("provider"), F.lit(" - "), F.col("symbol"), F.lit(" - "), or_none(F.col("datetime")), F.lit(" - "),
-        or_none(F.to_json(F.col("t.percentage_v"))), F.lit("% - "), F.to_json(F.col("t.close_v")),
+        or_none(F.col("percentage_text")), F.lit("% - "), F.col("close_text"),
         F.lit(" - Signal: "), F.col("signal"),
     )
     report = s.select("topic", "partition", "offset", line.alias("line"))

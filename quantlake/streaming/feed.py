@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quantlake.functions.ticker import parsed_ticker, topic_of, usable
+from quantlake.functions.ticker import parse_ticker, topic_of, usable
 from quantlake.session import use_utc
 
 POLL_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("line", T.StringType())])
@@ -46,7 +46,7 @@ def landing_day(path):
 def accepted_lines(polls: DataFrame) -> DataFrame:
     """Ticker rows of (path, line) rows whose line is a JSON object with a string symbol
     and a numeric close, with the landing day and a digest of the line for de-duplication."""
-    p = polls.where(F.col("line").isNotNull()).withColumn("t", parsed_ticker(F.col("line"))).where(usable(F.col("t")))
+    p = parse_ticker(polls.where(F.col("line").isNotNull()), "line").where(usable(F.col("t")))
     provider = provider_of_path(F.col("path"))
     return p.select(
         provider.alias("provider"),
