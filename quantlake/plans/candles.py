@@ -130,6 +130,19 @@ def count_anomalies(
     return anomalies.count_anomalies(rows, timeframe, anomaly_percent)
 
 
+def anomaly_report_lines(
+    spark: SparkSession, data_dir: str, timeframe: str = "1d", anomaly_percent: float = 5.0, out_dir: str | None = None
+) -> DataFrame:
+    """The line the anomaly job prints for each coin and year label, also written to a
+    text sink."""
+    counts = anomalies.count_anomalies(lake(spark, data_dir), timeframe, anomaly_percent)
+    report = counts.select(
+        "coin", "year", F.concat(F.lit("Number of anomalies detected: "), F.col("anomalies").cast("string")).alias("line")
+    )
+    write_text_lines(report, out_dir or scratch_path(spark, "anomaly-report"), ["coin", "year"])
+    return report
+
+
 def anomaly_count_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_count_grid(lake(spark, data_dir))
 

@@ -208,3 +208,7 @@ SELECT f.file_path, f.file_path LIKE '%.csv' AS ingestible, any_value(year) AS y
        count(*) FILTER (WHERE year IS NOT NULL AND timestamp IS NOT NULL AND year(timezone('UTC', timestamp)) <> year) AS outside_year
 FROM f JOIN d USING (file_path) GROUP BY f.file_path
 """
+
+ANOMALY_REPORT_LINES_SQL = f"""
+SELECT coin, year, 'Number of anomalies detected: ' || anomalies AS line FROM ({COUNT_ANOMALIES_SQL})
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.functions.text import or_none
+from quantlake.functions.text import or_none, shortest_text
 from quantlake.operators import feed, signals, spread
 from quantlake.session import scratch_path
 from quantlake.sources.sinks import write_table, write_text_lines
@@ -148,3 +148,13 @@ def spread_alerts(spark: SparkSession, data_dir: str, min_gap_pct: float = 0.1,
 
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.approx_spread_quantiles(cross_provider_spread(spark, data_dir))
+
+
+def spread_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The line the consumer's price-difference helper prints for each gap between a
+    tick and another provider's latest quote, also written to a text sink."""
+    gaps = cross_provider_spread(spark, data_dir)
+    line = F.concat(F.lit("Difference for "), F.col("symbol"), F.lit(": "), shortest_text(F.col("gap")))
+    report = gaps.select("topic", "partition", "offset", "other_provider", line.alias("line"))
+    write_text_lines(report, out_dir or scratch_path(spark, "spread-report"), ["topic", "partition", "offset", "other_provider"])
+    return report

@@ -21,6 +21,7 @@ CASES = {
     "return_anomalies": (candles.return_anomalies, sql.RETURN_ANOMALIES_SQL),
     "count_anomalies": (candles.count_anomalies, sql.COUNT_ANOMALIES_SQL),
     "anomaly_count_grid": (candles.anomaly_count_grid, sql.ANOMALY_COUNT_GRID_SQL),
+    "anomaly_report_lines": (candles.anomaly_report_lines, sql.ANOMALY_REPORT_LINES_SQL),
     "timeframe_bucket": (candles.timeframe_bucket, sql.TIMEFRAME_BUCKET_SQL),
     "time_keys": (candles.time_keys, sql.TIME_KEYS_SQL),
     "daily_mean_close": (candles.daily_mean_close, sql.DAILY_MEAN_CLOSE_SQL),

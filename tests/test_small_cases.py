@@ -148,3 +148,22 @@ def test_ema_matches_sequential_recurrence(spark, span, n):
         ema = x if ema is None else ema + (2 / (span + 1)) * (x - ema)
         expected.append(ema)
     assert max(abs(a - b) / b for a, b in zip(got["ema"], expected)) < 1e-12
+
+
+def test_report_lines_render_shortest_text(spark, data_root):
+    import os
+
+    from quantlake.plans import candles, ticks
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    spread_rows = ticks.cross_provider_spread(spark, data_dir).select("topic", "partition", "offset", "other_provider", "symbol", "gap")
+    lines = ticks.spread_report_lines(spark, data_dir).join(spread_rows, ["topic", "partition", "offset", "other_provider"])
+    for r in lines.limit(200).collect():
+        assert r.line == f"Difference for {r.symbol}: {r.gap}"
+    summary = {(r.coin, r.year, r.line_no): r.line for r in candles.summary_report_lines(spark, data_dir).collect()}
+    for r in candles.yearly_summary(spark, data_dir).collect():
+        if r.max_price is not None:
+            text = summary[(r.coin, r.year, 1)]
+            assert text.startswith(f"Maximum Price in the Year: {r.max_price_date} with $")
+            value = text.rsplit("$", 1)[1]
+            assert float(value) == r.max_price and "e" not in value.lower() and "." in value
