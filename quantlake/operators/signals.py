@@ -19,7 +19,7 @@ KEY = ["provider", "symbol"]
 ORDER = ["ts", "partition", "offset", "topic"]
 WINDOW_TICKS = 200
 # Width of the time chunks that split a key's ticks across tasks.
-CHUNK_SECONDS = 900
+CHUNK_SECONDS = 300
 # Ticks per block of the second pass; each block carries the previous window as context.
 BLOCK_TICKS = 1 << 16
 
@@ -35,26 +35,43 @@ def _chunk(ts_col: str = "ts", seconds: int = CHUNK_SECONDS):
 
 def with_positions(ticks: DataFrame, chunk_seconds: int = CHUNK_SECONDS, running_sum: bool = True) -> DataFrame:
     """Add ``_g`` (1-based position of the tick within its key) and, with
-    ``running_sum``, ``_S`` (exact running total of ``close_dec`` up to the tick)."""
+    ``running_sum``, ``_S`` (exact running total of ``close_dec`` up to the tick).
+
+    Per-chunk counts and sums come from a map-side combined aggregate of the ticks,
+    not from the ranked rows, so only the ranking pass shuffles the full tick table.
+    """
     t = ticks.withColumn("_chunk", _chunk("ts", chunk_seconds))
+    per_chunk = [F.count(F.lit(1)).alias("_n")]
+    if running_sum:
+        per_chunk.append(F.sum("close_dec").alias("_sum"))
+    stats = t.groupBy(*KEY, "_chunk").agg(*per_chunk)
+    before = Window.partitionBy(*KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before")]
+    if running_sum:
+        prefix.append(F.coalesce(F.sum("_sum").over(before), F.lit(0)).cast(RUN_DECIMAL).alias("_s_before"))
+    stats = stats.select(*KEY, "_chunk", *prefix)
+
     wc = Window.partitionBy(*KEY, "_chunk").orderBy(*ORDER)
     t = t.withColumn("_rn", F.row_number().over(wc))
     if running_sum:
         t = t.withColumn("_run", F.sum("close_dec").over(wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(RUN_DECIMAL))
-    else:
-        t = t.withColumn("_run", F.lit(0).cast(RUN_DECIMAL))
-    stats = t.groupBy(*KEY, "_chunk").agg(F.max("_rn").alias("_n"), F.max_by("_run", "_rn").alias("_sum"))
-    before = Window.partitionBy(*KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.select(
-        *KEY,
-        "_chunk",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
-        F.coalesce(F.sum("_sum").over(before), F.lit(0)).cast(RUN_DECIMAL).alias("_s_before"),
-    )
-    t = t.join(stats, [*KEY, "_chunk"])
-    return t.withColumn("_g", F.col("_n_before") + F.col("_rn")).withColumn(
-        "_S", (F.col("_s_before") + F.col("_run")).cast(RUN_DECIMAL)
-    ).drop("_n_before", "_s_before", "_run", "_rn", "_chunk")
+    t = t.join(stats, [*KEY, "_chunk"]).withColumn("_g", F.col("_n_before") + F.col("_rn"))
+    if running_sum:
+        t = t.withColumn("_S", (F.col("_s_before") + F.col("_run")).cast(RUN_DECIMAL))
+    return t.drop("_n_before", "_s_before", "_run", "_rn", "_chunk")
+
+
+def with_context_blocks(t: DataFrame, block_ticks: int, context: int) -> DataFrame:
+    """Cut positions ``_g`` into blocks of ``block_ticks`` and copy the last ``context``
+    ticks of every block into the next one (flagged ``_ctx``), so a pass partitioned
+    by block sees the history it needs. Adds ``_blk`` and ``_ctx``."""
+    if context >= block_ticks:
+        raise ValueError("the carried context must be shorter than a block")
+    blk = F.coalesce(F.floor((F.col("_g") - 1) / block_ticks).cast("long"), F.lit(0).cast("long"))
+    tail = F.pmod(F.col("_g") - 1, F.lit(block_ticks)) >= block_ticks - context
+    own = F.struct(blk.alias("_blk"), F.lit(False).alias("_ctx"))
+    nxt = F.struct((blk + 1).alias("_blk"), F.lit(True).alias("_ctx"))
+    return t.select("*", F.inline(F.when(tail, F.array(own, nxt)).otherwise(F.array(own))))
 
 
 def rolling_sma(
@@ -67,14 +84,7 @@ def rolling_sma(
     ticks of a block are copied into the next block as context, so ``lag`` finds the
     running total just before each window inside one block.
     """
-    if window >= block_ticks:
-        raise ValueError("window must be shorter than a block")
-    t = with_positions(ticks, chunk_seconds)
-    blk = F.floor((F.col("_g") - 1) / block_ticks).cast("long")
-    tail = F.pmod(F.col("_g") - 1, F.lit(block_ticks)) >= block_ticks - window
-    own = F.struct(blk.alias("_blk"), F.lit(False).alias("_ctx"))
-    nxt = F.struct((blk + 1).alias("_blk"), F.lit(True).alias("_ctx"))
-    t = t.select("*", F.inline(F.when(tail, F.array(own, nxt)).otherwise(F.array(own))))
+    t = with_context_blocks(with_positions(ticks, chunk_seconds), block_ticks, window)
     wb = Window.partitionBy(*KEY, "_blk").orderBy("_g")
     t = t.withColumn("_prev", F.lag("_S", window).over(wb)).where(~F.col("_ctx"))
     wsum = F.when(F.col("_g") <= window, F.col("_S")).otherwise((F.col("_S") - F.col("_prev")).cast(RUN_DECIMAL))
@@ -117,35 +127,31 @@ def rolling_ema(ticks: DataFrame, span: int = EMA_SPAN, chunk_seconds: int = CHU
     """Exponential moving average of the close (first value = first close; then
     ema += a (close - ema) with a = 2 / (span + 1)), with ``B`` when close > ema.
 
-    The recurrence is linear, so it is evaluated without a sequential scan: positions
-    are cut into blocks of K ticks; inside a block the average started from zero is
-    d^r * sum(a x_i d^-r_i) (d = 1 - a, r the rank in the block, K small enough that
-    d^-K stays far from overflow); a block's starting value combines the end values of
-    the few previous blocks, because d^K is so small that older blocks are below
-    double precision. Everything runs as JVM window functions.
+    The recurrence is evaluated without a sequential scan. A tick's weight decays as
+    d^age (d = 1 - a), so ticks older than C = 40 / -ln(d) positions (about 4,000 for
+    span 200) contribute less than 1e-17 relative: each block of K positions carries
+    the previous C ticks as context and is evaluated from zero at the context start as
+    d^r * sum(a x_i d^-r_i), r counted from the block start (K + C keeps d^-r far from
+    overflow). The key's first block starts from the first close instead. Everything
+    runs as JVM window functions, two passes over the ticks.
     """
     a = _alpha(span)
     d = 1.0 - a
     neg_ln_d = -math.log(d)
-    k = int(min(1 << 16, math.floor(300.0 / neg_ln_d)))
-    carried = max(1, math.ceil(46.0 / (k * neg_ln_d)) + 1)  # d^(K * carried) < 1e-20
+    context = int(math.ceil(40.0 / neg_ln_d))
+    block = max(int(math.floor(300.0 / neg_ln_d)), 2 * context)
     t = with_positions(ticks.select(*KEY, "topic", "partition", "offset", "ts", "close"), chunk_seconds, running_sum=False)
-    t = t.withColumn("_b", F.coalesce(F.floor((F.col("_g") - 1) / k).cast("long"), F.lit(0).cast("long")))
-    t = t.withColumn("_r", F.col("_g") - F.col("_b") * k)
-    wb = Window.partitionBy(*KEY, "_b").orderBy("_r").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    weighted = F.lit(a) * F.col("close") * F.pow(F.lit(d), -F.col("_r"))
-    t = t.withColumn("_local", F.pow(F.lit(d), F.col("_r")) * F.sum(weighted).over(wb))
-    blocks = t.groupBy(*KEY, "_b").agg(F.max_by("_local", "_r").alias("_L"), F.min_by("close", "_r").alias("_x0"))
-    wk = Window.partitionBy(*KEY).orderBy("_b")
-    first_close = F.first("_x0").over(wk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start = first_close * F.pow(F.lit(d), F.col("_b") * k)
-    for j in range(1, carried + 1):
-        start = start + F.coalesce(F.lag("_L", j).over(wk), F.lit(0.0)) * F.lit(d ** ((j - 1) * k))
-    starts = blocks.select(*KEY, "_b", start.alias("_E"))
-    out = t.join(starts, [*KEY, "_b"])
-    ema = F.col("_E") * F.pow(F.lit(d), F.col("_r")) + F.col("_local")
+    t = with_context_blocks(t, block, context)
+    w = Window.partitionBy(*KEY, "_blk").orderBy("_g")
+    r = F.col("_g") - F.col("_start") + 1
+    t = t.withColumn("_start", F.min("_g").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    weighted = F.lit(a) * F.col("close") * F.pow(F.lit(d), -r)
+    local = F.pow(F.lit(d), r) * F.sum(weighted).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = F.first("close").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    from_first = F.when(F.col("_blk") == 0, first * F.pow(F.lit(d), r)).otherwise(F.lit(0.0))
     return (
-        out.withColumn("ema", ema)
+        t.withColumn("ema", local + from_first)
+        .where(~F.col("_ctx"))
         .withColumn("signal", F.when(F.col("close") > F.col("ema"), "B").otherwise("S"))
-        .drop("_b", "_r", "_local", "_E", "_g")
+        .drop("_blk", "_ctx", "_start", "_g")
     )

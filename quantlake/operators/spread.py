@@ -40,15 +40,16 @@ def cross_provider_spread(ticks: DataFrame, grid: DataFrame, chunk_seconds: int
     )
     rows = probes.unionByName(quotes)
     order = [F.col("ts"), F.col("provider"), F.col("partition"), F.col("offset"), F.col("topic")]
-    within = Window.partitionBy("symbol", "other_provider", "_chunk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    rows = rows.withColumn("_in_chunk", F.last("_quote", ignorenulls=True).over(within))
 
-    # Latest quote of each chunk, carried forward to later chunks of the same (symbol, q).
+    # Latest quote of each chunk (a map-side combined aggregate of the quotes), carried
+    # forward to later chunks of the same (symbol, q).
     per_chunk = rows.groupBy("symbol", "other_provider", "_chunk").agg(
         F.max_by("_quote", F.when(F.col("_quote").isNotNull(), F.struct(*order))).alias("_last")
     )
+    within = Window.partitionBy("symbol", "other_provider", "_chunk").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    rows = rows.withColumn("_in_chunk", F.last("_quote", ignorenulls=True).over(within))
     earlier = Window.partitionBy("symbol", "other_provider").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(
         "symbol", "other_provider", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")
