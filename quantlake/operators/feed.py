@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.functions.ticker import market_of_topic, parse_ticker, provider_of_topic, topic_of, usable
+from quantlake.functions.ticker import integer_text, market_of_topic, parse_ticker, provider_of_topic, topic_of, usable
 
 # Largest subscription grid that is broadcast to the record scan; larger grids are
 # shuffle-joined instead.
@@ -75,7 +75,10 @@ def subscribed_ticks(records: DataFrame, grid: DataFrame, number_text: bool = Fa
 
     Columns: provider, symbol (of the message), topic, partition, offset, ts (record
     time), datetime, percentage, close, close_dec (exact). With ``number_text`` also
-    ``close_text`` and ``percentage_text``: the numbers as the message wrote them.
+    ``close_int`` and ``percentage_int`` (the digits of integer-valued fields, NULL when
+    the message wrote a fraction or exponent) and ``close_num`` / ``percentage_num``
+    (the doubles read from the message tokens, keeping the sign of a negative zero),
+    for printing numbers as the message wrote them.
     Repeated messages stay.
     """
     subscribed = decode(subscribe(records, grid)).where(usable(F.col("t")))
@@ -96,7 +99,13 @@ def subscribed_ticks(records: DataFrame, grid: DataFrame, number_text: bool = Fa
         F.col("t.close_dec").alias("close_dec"),
     ]
     if number_text:
-        cols += [F.to_json(F.col("t.close_v")).alias("close_text"), F.to_json(F.col("t.percentage_v")).alias("percentage_text")]
+        text = F.col("value").cast("string")
+        cols += [
+            integer_text(F.col("t.close_v")).alias("close_int"),
+            integer_text(F.col("t.percentage_v")).alias("percentage_int"),
+            F.get_json_object(text, "$.close").try_cast("double").alias("close_num"),
+            F.when(F.col("t.percentage").isNotNull(), F.get_json_object(text, "$.percentage").try_cast("double")).alias("percentage_num"),
+        ]
     return ticks.select(*cols)
 
 

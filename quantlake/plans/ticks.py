@@ -47,17 +47,15 @@ def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact JSON payload per subscribed tick: symbol, close, datetime, percentage.
-
-    Numbers are written from the message's own JSON values, so they keep their text.
-    """
-    t = feed.subscribed_ticks(records(spark, data_dir), grid(spark, data_dir), number_text=True)
+    """Compact JSON payload per subscribed tick: symbol, close, datetime, percentage
+    (a missing or non-numeric percentage and a non-string datetime are written as null)."""
+    t = feed.subscribed_ticks(records(spark, data_dir), grid(spark, data_dir))
     payload = F.to_json(
         F.struct(
             F.col("symbol").alias("symbol"),
-            F.parse_json(F.col("close_text")).alias("close"),
+            F.col("close").alias("close"),
             F.col("datetime").alias("datetime"),
-            F.try_parse_json(F.col("percentage_text")).alias("percentage"),
+            F.col("percentage").alias("percentage"),
         ),
         {"ignoreNullFields": "false"},
     )
@@ -106,12 +104,15 @@ def latest_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The line the live consumer prints per tick, numbers as the message wrote them,
-    also written to a text sink in tick order."""
+    """The line the live consumer prints per tick, also written to a text sink in tick
+    order. Numbers print as the consumer prints a parsed JSON value: integers as
+    written, other numbers as their shortest round-trip text."""
     s = _signals(spark, data_dir, number_text=True)
+    close = F.coalesce(F.col("close_int"), shortest_text(F.col("close_num")))
+    pct = F.coalesce(F.col("percentage_int"), shortest_text(F.col("percentage_num")))
     line = F.concat(
         F.col("provider"), F.lit(" - "), F.col("symbol"), F.lit(" - "), or_none(F.col("datetime")), F.lit(" - "),
-        or_none(F.col("percentage_text")), F.lit("% - "), F.col("close_text"),
+        or_none(pct), F.lit("% - "), close,
         F.lit(" - Signal: "), F.col("signal"),
     )
     report = s.select("topic", "partition", "offset", line.alias("line"))
