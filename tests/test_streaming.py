@@ -92,3 +92,24 @@ def test_board_stream_equals_batch(spark, data_root):
     got = streams.stream_latest_prices(spark, data_dir)
     want = ticks.latest_price_board(spark, data_dir)
     assert_same_rows(got.select(*want.columns).toPandas(), want.toPandas())
+
+
+def test_feed_counts_each_path_and_line_once(spark, data_root, workdir):
+    """A snapshot file landed twice, in two micro-batches, is read once."""
+    from quantlake.streaming import feed as feed_stream
+    from quantlake.streaming.sources import table_stream
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    polls = read_table(spark, data_dir, "ticker_polls")
+    source = os.path.join(workdir, "polls")
+    polls.write.parquet(source)
+    polls.limit(100).write.mode("append").parquet(source)  # the same lines land again
+    stream = spark.readStream.schema(feed_stream.POLL_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    q = feed_stream.start_ticker_feed(stream, f"{workdir}/feed", f"{workdir}/ck", trigger_seconds=1)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = feed_stream.read_feed(spark, f"{workdir}/feed")
+    want = streams.ingest_tick_feed(spark, data_dir)
+    assert_same_rows(got.toPandas(), want.toPandas())
