@@ -2,7 +2,7 @@
 
 The landed rows carry their file path; the lake view derives coin and year label from
 it (see ``quantlake.sources.landing``). Parameters default to those of the batch
-jobs: the seven reference coins, year 2022 for correlation, five percent and one day
+jobs: seven major coins (BNB, BTC, DOGE, ETH, SOL, USDC, XRP), year 2022 for correlation, five percent and one day
 for anomaly counts.
 """
 
@@ -19,7 +19,8 @@ from quantlake.sources.sinks import write_text_lines
 from quantlake.sources.staging import stage
 from quantlake.sources.tables import read_table
 
-REFERENCE_COINS = ["BNB", "BTC", "DOGE", "ETH", "SOL", "USDC", "XRP"]
+# Coins the correlation job compares by default.
+DEFAULT_COINS = ["BNB", "BTC", "DOGE", "ETH", "SOL", "USDC", "XRP"]
 
 
 def landed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,7 @@ def daily_mean_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_mean_close(lake(spark, data_dir))
 
 
-def union_coin_panel(spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = REFERENCE_COINS) -> DataFrame:
+def union_coin_panel(spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = DEFAULT_COINS) -> DataFrame:
     return correlation.coin_panel(lake(spark, data_dir), year, coins)
 
 
@@ -171,7 +172,7 @@ def coin_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_coin_series(spark: SparkSession, data_dir: str, coin: str = "ETH", year: int = 2022) -> DataFrame:
-    return correlation.select_coin_series(correlation.coin_panel(lake(spark, data_dir), year, REFERENCE_COINS), coin)
+    return correlation.select_coin_series(correlation.coin_panel(lake(spark, data_dir), year, DEFAULT_COINS), coin)
 
 
 def align_coin_pair(spark: SparkSession, data_dir: str, year: int = 2022, coin_a: str = "BTC", coin_b: str = "ETH") -> DataFrame:
@@ -187,7 +188,7 @@ def _staged_daily(spark: SparkSession, data_dir: str, year: int | None = None, c
     return stage(daily.daily_mean_close(rows), "daily-close")
 
 
-def pairwise_correlation(spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = REFERENCE_COINS) -> DataFrame:
+def pairwise_correlation(spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = DEFAULT_COINS) -> DataFrame:
     """The correlation job: every pair of the listed coins with data in ``year``."""
     return correlation.correlation_from_daily(_staged_daily(spark, data_dir, year, coins)).drop("year")
 
@@ -197,7 +198,7 @@ def correlation_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_report_lines(
-    spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = REFERENCE_COINS, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = DEFAULT_COINS, out_dir: str | None = None
 ) -> DataFrame:
     """The lines the correlation job prints, one per pair, also written to a text sink."""
     c = pairwise_correlation(spark, data_dir, year, coins)

@@ -126,11 +126,11 @@ SELECT coin, year, date,
 FROM lake WHERE timestamp IS NOT NULL GROUP BY coin, year, date
 """
 
-_REFERENCE_COINS = "('BNB', 'BTC', 'DOGE', 'ETH', 'SOL', 'USDC', 'XRP')"
+_DEFAULT_COINS = "('BNB', 'BTC', 'DOGE', 'ETH', 'SOL', 'USDC', 'XRP')"
 
 UNION_COIN_PANEL_SQL = f"""
 SELECT coin, date, daily_close FROM ({DAILY_MEAN_CLOSE_SQL})
-WHERE year = 2022 AND coin IN {_REFERENCE_COINS}
+WHERE year = 2022 AND coin IN {_DEFAULT_COINS}
 """
 
 SELECT_COIN_SERIES_SQL = f"SELECT date, daily_close AS ETH_close FROM ({UNION_COIN_PANEL_SQL}) WHERE coin = 'ETH'"
@@ -174,7 +174,7 @@ FROM p LEFT JOIN m USING (year, coin_a, coin_b)
 
 CORRELATION_ALL_YEARS_SQL = _correlation_sql("TRUE")
 PAIRWISE_CORRELATION_SQL = (
-    f"SELECT coin_a, coin_b, n_days, correlation FROM ({_correlation_sql(f'year = 2022 AND coin IN {_REFERENCE_COINS}')})"
+    f"SELECT coin_a, coin_b, n_days, correlation FROM ({_correlation_sql(f'year = 2022 AND coin IN {_DEFAULT_COINS}')})"
 )
 
 DISCOVER_CANDLE_FILES_SQL = LAKE_CTE.replace(", lake AS", ", unused AS") + """

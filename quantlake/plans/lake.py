@@ -11,10 +11,11 @@ from quantlake.sources.lake import ingest_landed_candles, scan_lake, try_scan_co
 from quantlake.sources.landing import lake_rows
 from quantlake.sources.tables import read_table
 
-REFERENCE_COINS = ["BNB", "BTC", "DOGE", "ETH", "SOL", "USDC", "XRP"]
+# Coins the ingest loads by default.
+DEFAULT_COINS = ["BNB", "BTC", "DOGE", "ETH", "SOL", "USDC", "XRP"]
 
 
-def ingest_all_coins(spark: SparkSession, landing_root: str, lake_root: str, coins: list[str] = REFERENCE_COINS) -> DataFrame:
+def ingest_all_coins(spark: SparkSession, landing_root: str, lake_root: str, coins: list[str] = DEFAULT_COINS) -> DataFrame:
     """Ingest every landed CSV file of the listed coins, then read the lake back."""
     use_utc(spark)
     ingest_landed_candles(spark, landing_root, lake_root, coins=coins)
