@@ -16,13 +16,18 @@ from quantlake.operators import feed, signals, spread
 from quantlake.session import scratch_path
 from quantlake.sources.sinks import write_table, write_text_lines
 from quantlake.sources.staging import stage
-from quantlake.sources.tables import read_table
+from quantlake.sources.tables import read_table, spread_if_undersplit
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tick_messages")
 
 
+def records_for_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records about to be JSON-decoded, spread over all cores if the table is under-split."""
+    return spread_if_undersplit(records(spark, data_dir))
+
+
 def grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.subscription_grid(read_table(spark, data_dir, "subscriptions"))
 
@@ -31,7 +36,7 @@ def ticks(spark: SparkSession, data_dir: str, number_text: bool = False) -> Data
     """Usable subscribed ticks (see ``quantlake.operators.feed.subscribed_ticks``),
     decoded once and staged: the signal and spread passes read the narrow typed
     table instead of parsing every message again."""
-    return stage(feed.subscribed_ticks(records(spark, data_dir), grid(spark, data_dir), number_text), "ticks")
+    return stage(feed.subscribed_ticks(records_for_decoding(spark, data_dir), grid(spark, data_dir), number_text), "ticks")
 
 
 def subscription_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +48,13 @@ def subscribe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.decode_ticks(records(spark, data_dir))
+    return feed.decode_ticks(records_for_decoding(spark, data_dir))
 
 
 def encode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact JSON payload per subscribed tick: symbol, close, datetime, percentage
     (a missing or non-numeric percentage and a non-string datetime are written as null)."""
-    t = feed.subscribed_ticks(records(spark, data_dir), grid(spark, data_dir))
+    t = feed.subscribed_ticks(records_for_decoding(spark, data_dir), grid(spark, data_dir))
     payload = F.to_json(
         F.struct(
             F.col("symbol").alias("symbol"),
@@ -64,14 +69,14 @@ def encode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_ticks(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Unusable records with their reason, appended to a quarantine table and returned."""
-    rejects = feed.quarantine_bad_ticks(records(spark, data_dir), grid(spark, data_dir))
+    rejects = feed.quarantine_bad_ticks(records_for_decoding(spark, data_dir), grid(spark, data_dir))
     target = quarantine_dir or scratch_path(spark, "quarantine")
     write_table(rejects, target)
     return spark.read.parquet(target)
 
 
 def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.tick_quality_report(records(spark, data_dir))
+    return feed.tick_quality_report(records_for_decoding(spark, data_dir))
 
 
 def tick_topics(spark: SparkSession, data_dir: str) -> DataFrame:
