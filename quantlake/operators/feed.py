@@ -10,6 +10,8 @@ feed.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +35,29 @@ def subscription_grid(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def sized_broadcast(small: DataFrame, max_rows: int = GRID_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``small`` only after checking its row count; otherwise leave the join
-    to a shuffle (and to adaptive execution)."""
-    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
+_BOUNDED: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
+
+def _has_at_most(df: DataFrame, max_rows: int) -> bool:
+    try:
+        known = _BOUNDED.get(df)
+    except TypeError:
+        known = None
+    if known is None:
+        known = df.limit(max_rows + 1).count() <= max_rows
+        try:
+            _BOUNDED[df] = known
+        except TypeError:
+            pass
+    return known
+
+
+def sized_broadcast(small: DataFrame, max_rows: int = GRID_BROADCAST_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
+    """Broadcast ``small`` only after checking its row count (or that of ``bound_by``,
+    a table it is derived from with no more rows, such as the subscription grid);
+    otherwise leave the join to a shuffle and adaptive execution. The check runs once
+    per checked DataFrame."""
+    return F.broadcast(small) if _has_at_most(bound_by if bound_by is not None else small, max_rows) else small
 
 
 def grid_topics(grid: DataFrame) -> DataFrame:
@@ -45,7 +66,7 @@ def grid_topics(grid: DataFrame) -> DataFrame:
 
 def subscribe(records: DataFrame, grid: DataFrame) -> DataFrame:
     """Every record of the grid's topics, unchanged, tagged with the grid's provider."""
-    topics = sized_broadcast(grid_topics(grid))
+    topics = sized_broadcast(grid_topics(grid), bound_by=grid)
     return records.join(topics, "topic").select("provider", "topic", "partition", "offset", "timestamp", "key", "value")
 
 
@@ -82,7 +103,7 @@ def subscribed_ticks(records: DataFrame, grid: DataFrame, number_text: bool = Fa
     Repeated messages stay.
     """
     subscribed = decode(subscribe(records, grid)).where(usable(F.col("t")))
-    listed = sized_broadcast(grid.select("provider", F.col("symbol").alias("_sym")))
+    listed = sized_broadcast(grid.select("provider", F.col("symbol").alias("_sym")), bound_by=grid)
     ticks = subscribed.join(
         listed, (subscribed["provider"] == listed["provider"]) & (F.col("t.symbol") == F.col("_sym")), "left_semi"
     )
@@ -115,8 +136,8 @@ QUARANTINE_REASONS = ["null_value", "bad_json", "no_symbol", "no_close", "unsubs
 def quarantine_bad_ticks(records: DataFrame, grid: DataFrame) -> DataFrame:
     """Records the signal consumer cannot use, each with the first reason that applies."""
     d = decode(records)
-    topics = sized_broadcast(grid.select(F.col("topic").alias("_topic")).distinct())
-    listed = sized_broadcast(grid.select(F.col("provider").alias("_prov"), F.col("symbol").alias("_sym")).distinct())
+    topics = sized_broadcast(grid.select(F.col("topic").alias("_topic")).distinct(), bound_by=grid)
+    listed = sized_broadcast(grid.select(F.col("provider").alias("_prov"), F.col("symbol").alias("_sym")).distinct(), bound_by=grid)
     d = d.join(topics, d["topic"] == topics["_topic"], "left")
     d = d.join(
         listed,

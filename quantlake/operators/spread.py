@@ -29,7 +29,7 @@ def cross_provider_spread(ticks: DataFrame, grid: DataFrame, chunk_seconds: int
     base = ticks.select("symbol", "provider", "topic", "partition", "offset", "ts", "close", "percentage").withColumn(
         "_chunk", chunk
     )
-    others = sized_broadcast(grid.select("symbol", F.col("provider").alias("other_provider")).distinct())
+    others = sized_broadcast(grid.select("symbol", F.col("provider").alias("other_provider")).distinct(), bound_by=grid)
     probes = (
         base.join(others, "symbol")
         .where(F.col("other_provider") != F.col("provider"))
