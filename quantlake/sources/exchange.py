@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quantlake.session import ship_package
+
 MINUTE_MS = 60_000
 PAGE_LIMIT = 500
 
@@ -83,6 +85,7 @@ def fetch_pages(
     """Fetch every run of ``runs`` (exchange, symbol, year, since_ms, end_ms) and return
     the page log with a unique ``page_id``. Failed requests are retried at most
     ``max_retries`` times; ``tasks`` caps how many runs hit the exchange at once."""
+    ship_package(runs.sparkSession)
     spread = runs.repartition(tasks or max(1, runs.rdd.getNumPartitions()), "exchange", "symbol", "year")
     pages = spread.mapInPandas(_run_pages(fetcher, max_retries, limit, timeframe, pause_seconds), PAGE_SCHEMA)
     return pages.withColumn("page_id", F.monotonically_increasing_id()).select("page_id", *PAGE_SCHEMA.names)
