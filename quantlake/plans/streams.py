@@ -16,7 +16,7 @@ from quantlake.sources.tables import read_table
 from quantlake.streaming import feed as feed_stream
 from quantlake.streaming import signals as signal_stream
 from quantlake.streaming import spread as spread_stream
-from quantlake.streaming.sources import RECORD_SCHEMA, record_file_stream, run_available, table_stream
+from quantlake.streaming.sources import RECORD_SCHEMA, run_available, table_stream
 
 
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The paged history fetch against a fake exchange (all candles are made up)."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from quantlake.operators import backfill

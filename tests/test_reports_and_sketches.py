@@ -4,7 +4,6 @@ import bisect
 import json
 import os
 
-import duckdb
 import pytest
 
 from quantlake.plans import candles, ticks

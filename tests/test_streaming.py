@@ -97,7 +97,6 @@ def test_board_stream_equals_batch(spark, data_root):
 def test_feed_counts_each_path_and_line_once(spark, data_root, workdir):
     """A snapshot file landed twice, in two micro-batches, is read once."""
     from quantlake.streaming import feed as feed_stream
-    from quantlake.streaming.sources import table_stream
 
     data_dir = os.path.join(data_root, "sf0.01")
     polls = read_table(spark, data_dir, "ticker_polls")
