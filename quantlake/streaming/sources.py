@@ -37,9 +37,14 @@ def record_file_stream(
 
 
 def record_kafka_stream(
-    spark: SparkSession, bootstrap_servers: str, topics: list[str], max_offsets_per_trigger: int | None = None
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topics: list[str],
+    max_offsets_per_trigger: int | None = None,
+    starting_offsets: str = "earliest",
 ) -> DataFrame:
-    """Broker records read from Kafka, from the earliest offset on first start.
+    """Broker records read from Kafka, from the earliest offset on first start, or from
+    a consumer group's positions (``quantlake.operators.feed.kafka_starting_offsets``).
 
     Needs the Kafka connector on the classpath; positions are kept in the query's
     checkpoint, so a restart resumes where the previous run stopped."""
@@ -48,7 +53,7 @@ def record_kafka_stream(
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
-        .option("startingOffsets", "earliest")
+        .option("startingOffsets", starting_offsets)
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)

@@ -1,5 +1,6 @@
 """Hand-built cases with known answers."""
 
+import json
 import math
 
 import pandas as pd
@@ -167,3 +168,10 @@ def test_report_lines_render_shortest_text(spark, data_root):
             assert text.startswith(f"Maximum Price in the Year: {r.max_price_date} with $")
             value = text.rsplit("$", 1)[1]
             assert float(value) == r.max_price and "e" not in value.lower() and "." in value
+
+
+def test_kafka_starting_offsets_from_positions(spark):
+    positions = spark.createDataFrame(
+        [("a_XY", 0, 5), ("a_XY", 1, 7), ("b_XY", 0, 0)], "topic string, partition int, start_offset long"
+    )
+    assert json.loads(feed.kafka_starting_offsets(positions)) == {"a_XY": {"0": 5, "1": 7}, "b_XY": {"0": 0}}
