@@ -2,9 +2,10 @@
 
 A message is parsed once into a VARIANT (inside a generator, so the optimizer cannot
 copy the parse into every filter and projection that reads a field); fields are then
-type-checked the way the signal consumer needs them: ``symbol`` must be a JSON string and ``close`` a JSON
-number (integers count; strings, booleans and null do not). Closes are also kept as
-exact decimals so that buy/sell decisions are never flipped by binary rounding.
+type-checked the way the signal consumer needs them: ``symbol`` must be a JSON string
+and ``close`` a JSON number (integers count; strings, booleans and null do not). Closes
+are also kept as exact decimals so that buy/sell decisions are never flipped by binary
+rounding.
 """
 
 from __future__ import annotations

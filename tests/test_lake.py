@@ -76,3 +76,16 @@ def test_scan_prunes_and_missing_partition_is_empty(spark, workdir):
     assert df.count() == 5
     assert try_scan_coin_year(spark, out, "AAA", 2018).count() == 0
     assert try_scan_coin_year(spark, os.path.join(workdir, "no-lake"), "AAA", 2020).count() == 0
+
+
+def test_analyses_run_on_the_partitioned_lake(spark, data_root, workdir):
+    """The same summary from the Parquet lake as from the landed rows."""
+    from quantlake.operators import summary
+    from quantlake.plans import candles
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    out = os.path.join(workdir, "lake")
+    lake.build_lake(spark, data_dir, out)
+    from_lake = summary.yearly_summary(scan_lake(spark, out, ["BTC", "ETH"], [2021, 2022]))
+    from_rows = candles.yearly_summary(spark, data_dir).where(F.col("coin").isin("BTC", "ETH") & F.col("year").isin(2021, 2022))
+    assert sorted(map(tuple, from_lake.collect())) == sorted(map(tuple, from_rows.collect()))

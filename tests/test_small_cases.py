@@ -175,3 +175,12 @@ def test_kafka_starting_offsets_from_positions(spark):
         [("a_XY", 0, 5), ("a_XY", 1, 7), ("b_XY", 0, 0)], "topic string, partition int, start_offset long"
     )
     assert json.loads(feed.kafka_starting_offsets(positions)) == {"a_XY": {"0": 5, "1": 7}, "b_XY": {"0": 0}}
+
+
+def test_timeframe_aliases_and_fallback_warning(caplog):
+    from quantlake.functions.time import timeframe_seconds
+
+    assert [timeframe_seconds(n) for n in ["5min", "15min", "30min", "5m", "3h"]] == [300, 900, 1800, 300, 10800]
+    with caplog.at_level("WARNING"):
+        assert timeframe_seconds("2w") == 86400
+    assert "unknown timeframe" in caplog.text
