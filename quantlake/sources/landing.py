@@ -61,20 +61,27 @@ def lake_rows(landed: DataFrame, coins: list[str] | None = None) -> DataFrame:
     return rows
 
 
-def read_landed_csv(spark: SparkSession, landing_root: str) -> DataFrame:
+def read_landed_csv(spark: SparkSession, landing_root: str, infer_types: bool = False) -> DataFrame:
     """Read every ``*.csv`` file below ``landing_root`` with the fixed schema.
 
     Returns the candle columns plus ``file_path`` (the file's full path). Unparseable
-    cells become NULL instead of failing the read.
+    cells become NULL instead of failing the read. ``infer_types`` infers the column
+    types from the files instead (an extra pass over the data) and then casts them to
+    the fixed types.
     """
-    return (
-        spark.read.schema(CANDLE_CSV_SCHEMA)
-        .option("header", True)
+    reader = spark.read if infer_types else spark.read.schema(CANDLE_CSV_SCHEMA)
+    if infer_types:
+        reader = reader.option("inferSchema", True)
+    df = (
+        reader.option("header", True)
         .option("mode", "PERMISSIVE")
         .option("timestampFormat", CSV_TIME_FORMAT)
         .option("timeZone", "UTC")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
         .csv(landing_root)
-        .select(F.col("_metadata.file_path").alias("file_path"), *CANDLE_COLUMNS)
+    )
+    return df.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in CANDLE_CSV_SCHEMA.fields],
     )

@@ -89,3 +89,13 @@ def test_analyses_run_on_the_partitioned_lake(spark, data_root, workdir):
     from_lake = summary.yearly_summary(scan_lake(spark, out, ["BTC", "ETH"], [2021, 2022]))
     from_rows = candles.yearly_summary(spark, data_dir).where(F.col("coin").isin("BTC", "ETH") & F.col("year").isin(2021, 2022))
     assert sorted(map(tuple, from_lake.collect())) == sorted(map(tuple, from_rows.collect()))
+
+
+def test_inferred_and_fixed_schemas_read_the_same(spark, workdir):
+    from quantlake.sources.landing import read_landed_csv
+
+    landing = os.path.join(workdir, "landing")
+    _write(landing, "candles/AAA/AAAUSDT_2020.csv", ["2020-05-01 00:00:00,1,2,0.5,1.5,10", "2020-05-01 00:01:00,1,2,0.5,1.75,11"])
+    fixed = sorted(map(tuple, read_landed_csv(spark, landing).collect()))
+    inferred = sorted(map(tuple, read_landed_csv(spark, landing, infer_types=True).collect()))
+    assert fixed == inferred and len(fixed) == 2
