@@ -8,6 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quantlake.session import use_utc
 
+# Default bounds on one micro-batch. A stateful consumer sorts each market's rows of a
+# micro-batch in one task, so a catch-up over a long backlog must come in slices.
+MAX_FILES_PER_TRIGGER = 64
+MAX_OFFSETS_PER_TRIGGER = 5_000_000
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -21,7 +26,7 @@ RECORD_SCHEMA = T.StructType(
 
 
 def record_file_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Broker records landed as Parquet files with Kafka's columns, read as a stream.
 
@@ -40,7 +45,7 @@ def record_kafka_stream(
     spark: SparkSession,
     bootstrap_servers: str,
     topics: list[str],
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
     starting_offsets: str = "earliest",
 ) -> DataFrame:
     """Broker records read from Kafka, from the earliest offset on first start, or from
@@ -60,7 +65,9 @@ def record_kafka_stream(
     return reader.load().select(*RECORD_SCHEMA.names)
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Stream the Parquet table ``{name}.parquet`` of a table folder."""
     use_utc(spark)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
