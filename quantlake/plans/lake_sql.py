@@ -4,10 +4,4 @@ from quantlake.plans.candles_sql import LAKE_CTE
 
 _COLUMNS = "coin, year, timestamp, open, high, low, close, volume"
 
-INGEST_ALL_COINS_SQL = LAKE_CTE + f"""
-SELECT {_COLUMNS} FROM lake WHERE coin IN ('BNB', 'BTC', 'DOGE', 'ETH', 'SOL', 'USDC', 'XRP')
-"""
-
-REINGEST_COIN_YEAR_SQL = LAKE_CTE + f" SELECT {_COLUMNS} FROM lake"
-
 SCAN_COIN_YEAR_SQL = LAKE_CTE + f" SELECT {_COLUMNS} FROM lake WHERE coin = 'SOL' AND year = 2020"
