@@ -29,10 +29,10 @@ def test_summary_reads_only_the_columns_it_needs(spark, data_root):
 
 
 def test_tick_decode_skips_unsubscribed_topics_before_parsing(spark, data_root):
-
     from quantlake.operators import feed
 
-    t = feed.subscribed_ticks(ticks.records(spark, os.path.join(data_root, "sf0.001")), ticks.grid(spark, os.path.join(data_root, "sf0.001")))
+    data_dir = os.path.join(data_root, "sf0.001")
+    t = feed.subscribed_ticks(ticks.records(spark, data_dir), ticks.grid(spark, data_dir))
     plan = t._jdf.queryExecution().executedPlan().toString()
     join_at = plan.find("BroadcastHashJoin [topic")
     parse_at = plan.find("parseJson")
