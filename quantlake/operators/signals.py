@@ -33,14 +33,22 @@ def _chunk(ts_col: str = "ts", seconds: int = CHUNK_SECONDS):
     return F.coalesce(F.floor(F.unix_micros(F.col(ts_col)) / F.lit(seconds * 1_000_000)).cast("long"), F.lit(0).cast("long"))
 
 
-def with_positions(ticks: DataFrame, chunk_seconds: int = CHUNK_SECONDS, running_sum: bool = True) -> DataFrame:
+def with_positions(
+    ticks: DataFrame, chunk_seconds: int = CHUNK_SECONDS, running_sum: bool = True, range_chunks: int | None = None
+) -> DataFrame:
     """Add ``_g`` (1-based position of the tick within its key) and, with
     ``running_sum``, ``_S`` (exact running total of ``close_dec`` up to the tick).
 
-    Per-chunk counts and sums come from a map-side combined aggregate of the ticks,
-    not from the ranked rows, so only the ranking pass shuffles the full tick table.
+    Ticks are ranked inside chunks: by default record-time chunks of ``chunk_seconds``.
+    With ``range_chunks`` the ticks are first range-partitioned by key and full order
+    into that many contiguous, sampled-to-balance ranges, which also splits a burst of
+    one market sharing a single timestamp (one more shuffle of the ticks). Per-chunk
+    counts and sums come from a map-side combined aggregate, not from the ranked rows.
     """
-    t = ticks.withColumn("_chunk", _chunk("ts", chunk_seconds))
+    if range_chunks:
+        t = ticks.repartitionByRange(range_chunks, *KEY, *ORDER).withColumn("_chunk", F.spark_partition_id().cast("long"))
+    else:
+        t = ticks.withColumn("_chunk", _chunk("ts", chunk_seconds))
     per_chunk = [F.count(F.lit(1)).alias("_n")]
     if running_sum:
         per_chunk.append(F.sum("close_dec").alias("_sum"))
@@ -75,7 +83,11 @@ def with_context_blocks(t: DataFrame, block_ticks: int, context: int) -> DataFra
 
 
 def rolling_sma(
-    ticks: DataFrame, window: int = WINDOW_TICKS, chunk_seconds: int = CHUNK_SECONDS, block_ticks: int = BLOCK_TICKS
+    ticks: DataFrame,
+    window: int = WINDOW_TICKS,
+    chunk_seconds: int = CHUNK_SECONDS,
+    block_ticks: int = BLOCK_TICKS,
+    range_chunks: int | None = None,
 ) -> DataFrame:
     """Mean close of each tick and the ``window - 1`` ticks before it, with the exact
     window sum (``_wsum``) and window length (``n_window``).
@@ -84,7 +96,7 @@ def rolling_sma(
     ticks of a block are copied into the next block as context, so ``lag`` finds the
     running total just before each window inside one block.
     """
-    t = with_context_blocks(with_positions(ticks, chunk_seconds), block_ticks, window)
+    t = with_context_blocks(with_positions(ticks, chunk_seconds, range_chunks=range_chunks), block_ticks, window)
     wb = Window.partitionBy(*KEY, "_blk").orderBy("_g")
     t = t.withColumn("_prev", F.lag("_S", window).over(wb)).where(~F.col("_ctx"))
     wsum = F.when(F.col("_g") <= window, F.col("_S")).otherwise((F.col("_S") - F.col("_prev")).cast(RUN_DECIMAL))
@@ -123,7 +135,9 @@ def _alpha(span: int) -> float:
     return 2.0 / (span + 1.0)
 
 
-def rolling_ema(ticks: DataFrame, span: int = EMA_SPAN, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def rolling_ema(
+    ticks: DataFrame, span: int = EMA_SPAN, chunk_seconds: int = CHUNK_SECONDS, range_chunks: int | None = None
+) -> DataFrame:
     """Exponential moving average of the close (first value = first close; then
     ema += a (close - ema) with a = 2 / (span + 1)), with ``B`` when close > ema.
 
@@ -140,7 +154,9 @@ def rolling_ema(ticks: DataFrame, span: int = EMA_SPAN, chunk_seconds: int = CHU
     neg_ln_d = -math.log(d)
     context = int(math.ceil(40.0 / neg_ln_d))
     block = max(int(math.floor(300.0 / neg_ln_d)), 2 * context)
-    t = with_positions(ticks.select(*KEY, "topic", "partition", "offset", "ts", "close"), chunk_seconds, running_sum=False)
+    t = with_positions(
+        ticks.select(*KEY, "topic", "partition", "offset", "ts", "close"), chunk_seconds, running_sum=False, range_chunks=range_chunks
+    )
     t = with_context_blocks(t, block, context)
     w = Window.partitionBy(*KEY, "_blk").orderBy("_g")
     r = F.col("_g") - F.col("_start") + 1

@@ -184,3 +184,36 @@ def test_timeframe_aliases_and_fallback_warning(caplog):
     with caplog.at_level("WARNING"):
         assert timeframe_seconds("2w") == 86400
     assert "unknown timeframe" in caplog.text
+
+
+@pytest.mark.parametrize("range_chunks", [None, 5])
+def test_burst_sharing_one_timestamp(spark, range_chunks):
+    """Many ticks of one market with the same record time (made-up burst)."""
+    closes = [100 + (i * 7919) % 97 / 10 for i in range(900)]
+    rows = [("p_XY", i, 0 if 100 <= i < 800 else i, _tick("X/Y", c)) for i, c in enumerate(closes)]
+    grid = feed.subscription_grid(subscriptions(spark, [("p", ["X/Y"], True)]))
+    t = feed.subscribed_ticks(records(spark, rows), grid)
+    got = signals.sma_signal(signals.rolling_sma(t, block_ticks=256, range_chunks=range_chunks)).toPandas()
+    order = sorted(range(900), key=lambda i: (0 if 100 <= i < 800 else i, i))
+    expected = pd.Series([closes[i] for i in order]).rolling(200, min_periods=1).mean()
+    got = got.set_index("offset").loc[order]
+    assert (abs(got["sma"].to_numpy() - expected.to_numpy()) <= 1e-9 * expected.to_numpy()).all()
+    ema = signals.rolling_ema(t, span=10, range_chunks=range_chunks).toPandas().set_index("offset").loc[order]
+    e, want = None, []
+    for i in order:
+        e = closes[i] if e is None else e + (2 / 11) * (closes[i] - e)
+        want.append(e)
+    assert max(abs(a - b) / b for a, b in zip(ema["ema"], want)) < 1e-12
+
+
+
+def test_range_chunks_equal_time_chunks(spark, data_root):
+    import os
+
+    from quantlake.plans import ticks
+
+    t = ticks.ticks(spark, os.path.join(data_root, "sf0.01"))
+    keys = ["topic", "partition", "offset"]
+    a = signals.sma_signal(signals.rolling_sma(t)).select(*keys, "n_window", "signal", "_wsum").orderBy(*keys).collect()
+    b = signals.sma_signal(signals.rolling_sma(t, range_chunks=6)).select(*keys, "n_window", "signal", "_wsum").orderBy(*keys).collect()
+    assert a == b
