@@ -24,6 +24,7 @@ DEFAULT_COINS = ["BNB", "BTC", "DOGE", "ETH", "SOL", "USDC", "XRP"]
 
 
 def landed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed candle rows (one per CSV data line, with its file path)."""
     return read_table(spark, data_dir, "candle_csv")
 
 
@@ -36,27 +37,33 @@ def lake(spark: SparkSession, data_dir: str, coins: list[str] | None = None) ->
 
 
 def daily_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest, lowest and population deviation of the close per coin, year label and UTC date."""
     return daily.daily_price_stats(lake(spark, data_dir))
 
 
 def daily_max_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's highest close, the previous date's, and the absolute change between them."""
     d = daily.daily_max_change(daily.daily_price_stats(lake(spark, data_dir)))
     return d.select("coin", "year", "date", "max_price", "prev_max_price", "daily_change")
 
 
 def max_price_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and year label, the date with the highest daily maximum close."""
     return summary.max_price_day(daily.daily_price_stats(lake(spark, data_dir)))
 
 
 def min_price_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and year label, the date with the lowest daily minimum close."""
     return summary.min_price_day(daily.daily_price_stats(lake(spark, data_dir)))
 
 
 def max_change_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and year label, the date whose daily maximum moved most from the previous date."""
     return summary.max_change_day(daily.daily_max_change(daily.daily_price_stats(lake(spark, data_dir))))
 
 
 def max_volatility_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and year label, the date with the highest population deviation of close."""
     return summary.max_volatility_day(daily.daily_price_stats(lake(spark, data_dir)))
 
 
@@ -99,18 +106,22 @@ def summary_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def timeframe_bucket(spark: SparkSession, data_dir: str, timeframe: str = "3h") -> DataFrame:
+    """Every timed lake row with the width and start of its bucket of ``timeframe``."""
     return inventory.timeframe_bucket(lake(spark, data_dir), timeframe)
 
 
 def resample_mean_close(spark: SparkSession, data_dir: str, timeframe: str = "1h") -> DataFrame:
+    """Mean close and row count per coin, year label and bucket of ``timeframe``."""
     return anomalies.resample_mean_close(lake(spark, data_dir), timeframe)
 
 
 def bucket_returns(spark: SparkSession, data_dir: str, timeframe: str = "1h") -> DataFrame:
+    """Per bucket: mean close, the previous bucket's, and the return between them."""
     return anomalies.bucket_returns(lake(spark, data_dir), timeframe)
 
 
 def return_anomalies(spark: SparkSession, data_dir: str, timeframe: str = "1h", anomaly_percent: float = 2.0) -> DataFrame:
+    """The buckets whose return is beyond ``anomaly_percent`` percent either way."""
     return anomalies.return_anomalies(anomalies.bucket_returns(lake(spark, data_dir), timeframe), anomaly_percent)
 
 
@@ -145,10 +156,12 @@ def anomaly_report_lines(
 
 
 def anomaly_count_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly counts per coin and year for every timeframe and a set of thresholds."""
     return anomalies.anomaly_count_grid(lake(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact count and approximate 50/90/99 % quantiles of hourly |return| per coin and year."""
     return anomalies.approx_return_quantiles(anomalies.bucket_returns(lake(spark, data_dir), "1h"))
 
 
@@ -156,26 +169,32 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_mean_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean close and row count per coin, year label and UTC date."""
     return daily.daily_mean_close(lake(spark, data_dir))
 
 
 def union_coin_panel(spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = DEFAULT_COINS) -> DataFrame:
+    """Long panel (coin, date, daily_close) of the listed coins for one year label."""
     return correlation.coin_panel(lake(spark, data_dir), year, coins)
 
 
 def distinct_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (year label, coin) pairs with at least one timed row with a close."""
     return correlation.distinct_coins(lake(spark, data_dir))
 
 
 def coin_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unordered pair of different coins sharing a year label."""
     return correlation.coin_pairs(correlation.distinct_coins(lake(spark, data_dir)))
 
 
 def select_coin_series(spark: SparkSession, data_dir: str, coin: str = "ETH", year: int = 2022) -> DataFrame:
+    """One coin's daily mean series from the panel, named ``{coin}_close``."""
     return correlation.select_coin_series(correlation.coin_panel(lake(spark, data_dir), year, DEFAULT_COINS), coin)
 
 
 def align_coin_pair(spark: SparkSession, data_dir: str, year: int = 2022, coin_a: str = "BTC", coin_b: str = "ETH") -> DataFrame:
+    """Two coins' daily mean series on the dates both have, for one year label."""
     return correlation.align_coin_pair(correlation.coin_panel(lake(spark, data_dir), year, [coin_a, coin_b]), coin_a, coin_b)
 
 
@@ -194,6 +213,7 @@ def pairwise_correlation(spark: SparkSession, data_dir: str, year: int = 2022, c
 
 
 def correlation_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of daily mean close for every coin pair of every year label."""
     return correlation.correlation_from_daily(_staged_daily(spark, data_dir))
 
 
@@ -215,21 +235,26 @@ def correlation_report_lines(
 
 
 def discover_candle_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files an ingest reads, with coin, year label and row count."""
     return inventory.discover_candle_files(landed_candles(spark, data_dir))
 
 
 def candle_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: ingestibility, year label and counts of the defects found."""
     return inventory.candle_file_audit(landed_candles(spark, data_dir))
 
 
 def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and year partition: files, rows, time coverage and defects."""
     return inventory.lake_inventory(landed_candles(spark, data_dir))
 
 
 def time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lake row with epoch seconds, day text, second text and UTC date."""
     return inventory.with_time_keys(lake(spark, data_dir))
 
 
 def preview_candles(spark: SparkSession, data_dir: str, coin: str = "BTC", year: int = 2021) -> DataFrame:
+    """The 20 earliest candles of one coin and year label, in time order."""
     rows = lake(spark, data_dir).where((F.col("coin") == coin) & (F.col("year") == year))
     return inventory.preview_candles(rows)

@@ -20,6 +20,7 @@ from quantlake.sources.tables import read_table, spread_if_undersplit
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broker records of ticker messages."""
     return read_table(spark, data_dir, "tick_messages")
 
 
@@ -29,6 +30,7 @@ def records_for_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enabled (provider, symbol, topic) subscriptions."""
     return feed.subscription_grid(read_table(spark, data_dir, "subscriptions"))
 
 
@@ -40,14 +42,17 @@ def ticks(spark: SparkSession, data_dir: str, number_text: bool = False) -> Data
 
 
 def subscription_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider and market pairs the consumers read, with their topic names."""
     return grid(spark, data_dir)
 
 
 def subscribe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the subscribed topics, unchanged, with the grid's provider."""
     return feed.subscribe(records(spark, data_dir), grid(spark, data_dir))
 
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed tick rows of every record with a string symbol and a numeric close."""
     return feed.decode_ticks(records_for_decoding(spark, data_dir))
 
 
@@ -76,14 +81,17 @@ def quarantine_bad_ticks(spark: SparkSession, data_dir: str, quarantine_dir: str
 
 
 def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: damaged, repeated and mislabelled messages."""
     return feed.tick_quality_report(records_for_decoding(spark, data_dir))
 
 
 def tick_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: volumes, partitions, time coverage and whether it is subscribed."""
     return feed.tick_topics(records(spark, data_dir), grid(spark, data_dir))
 
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each feed consumer group resumes on each subscribed topic partition."""
     return feed.group_start_positions(
         records(spark, data_dir), grid(spark, data_dir), read_table(spark, data_dir, "consumer_commits")
     )
@@ -94,15 +102,18 @@ def _signals(spark: SparkSession, data_dir: str, number_text: bool = False) -> D
 
 
 def rolling_sma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tick: window length and 200-tick moving average of the close."""
     s = signals.rolling_sma(ticks(spark, data_dir))
     return s.select("provider", "symbol", "topic", "partition", "offset", "ts", "close", "n_window", "sma")
 
 
 def sma_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tick: moving average and the exact buy/sell flag."""
     return _signals(spark, data_dir).select(*signals.SIGNAL_COLUMNS)
 
 
 def latest_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and market: close, datetime and signal of the last tick."""
     return signals.latest_per_key(
         _signals(spark, data_dir), ["close", "datetime", "signal", "ts", "topic", "partition", "offset"]
     )
@@ -140,19 +151,23 @@ def resume_signals_from_commits(spark: SparkSession, data_dir: str, commits_dir:
 
 
 def rolling_ema_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tick: 200-period exponential average of the close and its buy/sell flag."""
     e = signals.rolling_ema(ticks(spark, data_dir))
     return e.select("provider", "symbol", "topic", "partition", "offset", "ts", "close", "ema", "signal")
 
 
 def cross_provider_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tick and other provider: the gap to that provider's latest quote."""
     return spread.cross_provider_spread(ticks(spark, data_dir), grid(spark, data_dir))
 
 
 def spread_alerts(spark: SparkSession, data_dir: str, min_gap_pct: float = 0.1, max_age_seconds: float = 60.0) -> DataFrame:
+    """Gaps of at least ``min_gap_pct`` percent against quotes at most ``max_age_seconds`` old."""
     return spread.spread_alerts(cross_provider_spread(spark, data_dir), min_gap_pct, max_age_seconds)
 
 
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market: count, approximate median and 95th percentile of gap / close."""
     return spread.approx_spread_quantiles(cross_provider_spread(spark, data_dir))
 
 
