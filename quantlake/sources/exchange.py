@@ -89,3 +89,11 @@ def fetch_pages(
     spread = runs.repartition(tasks or max(1, runs.rdd.getNumPartitions()), "exchange", "symbol", "year")
     pages = spread.mapInPandas(_run_pages(fetcher, max_retries, limit, timeframe, pause_seconds), PAGE_SCHEMA)
     return pages.withColumn("page_id", F.monotonically_increasing_id()).select("page_id", *PAGE_SCHEMA.names)
+
+
+def fetch_into_log(runs: DataFrame, fetcher: Fetcher, log_dir: str, **options) -> DataFrame:
+    """Fetch ``runs`` once and append the pages to the page log at ``log_dir``; returns
+    the whole log read back. Writing first means the exchange is called once per page
+    request, however often the log is read afterwards."""
+    fetch_pages(runs, fetcher, **options).write.mode("append").parquet(log_dir)
+    return runs.sparkSession.read.parquet(log_dir)

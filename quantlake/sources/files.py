@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 _DEST = "_dest"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

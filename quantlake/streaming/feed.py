@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from quantlake.functions.ticker import parse_ticker, topic_of, usable
 from quantlake.session import use_utc
+from quantlake.sources.files import path_exists
 
 POLL_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("line", T.StringType())])
 FEED_COLUMNS = ["provider", "symbol", "topic", "exchange_ts", "datetime", "close", "percentage", "line"]
@@ -63,17 +64,11 @@ def accepted_lines(polls: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def append_new_lines(batch: DataFrame, feed_dir: str) -> None:
     """Append a micro-batch of accepted rows, skipping (path, line) already in the table."""
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(["path", "line_md5"])
-    if _exists(spark, feed_dir):
+    if path_exists(spark, feed_dir):
         days = [r.day for r in fresh.select("day").distinct().collect()]  # a handful of dates
         seen = spark.read.parquet(feed_dir).where(F.col("day").isin(days)).select("path", "line_md5")
         fresh = fresh.join(seen, ["path", "line_md5"], "left_anti")

@@ -71,3 +71,21 @@ def test_gap_leaves_missing_minutes(spark):
     pages = spark.createDataFrame(pages.collect(), pages.schema)
     cov = backfill.backfill_coverage(pages, backfill.backfill_candles(pages)).first()
     assert cov.missing_minutes == 30 and cov.failed == 0
+
+
+def test_resume_from_log_fetches_only_what_is_missing(spark, workdir):
+    """A first pass where one market fails; the resume fetches only that market."""
+    log_dir = f"{workdir}/pages"
+    ranges = spark.createDataFrame(
+        [("venue", s, 2021, Y2022 - 1300 * MIN, Y2022) for s in ["A/B", "C/D"]],
+        "exchange string, symbol string, year int, start_ms long, end_ms long",
+    )
+    first = backfill.resume_backfill(ranges, log_dir, fake_exchange(always_fail="C/D"), max_retries=1)
+    assert first.where(F.col("symbol") == "A/B").count() == 3
+    second = backfill.resume_backfill(ranges, log_dir, fake_exchange(), max_retries=1)
+    per_symbol = {r.symbol: r["count"] for r in second.groupBy("symbol").count().collect()}
+    assert per_symbol["A/B"] == 3  # finished run not fetched again
+    candles = {r.symbol: r["count"] for r in backfill.backfill_candles(second).groupBy("symbol").count().collect()}
+    # A/B started late in the year; C/D never had a page, so it resumed at January 1.
+    assert candles == {"A/B": 1300, "C/D": (Y2022 - Y2021) // MIN}
+    assert backfill.pending_runs(second).count() == 0
