@@ -23,23 +23,34 @@ def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.subscription_grid(read_table(spark, data_dir, "subscriptions"))
 
 
-def _append(df: DataFrame, sink: str, checkpoint: str):
-    return (
-        df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start()
-    )
+def _append(df: DataFrame, sink: str, checkpoint: str, trigger_seconds: int | None = None):
+    writer = df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
+    if trigger_seconds:
+        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+    return writer.trigger(availableNow=True).start()
 
 
 def run_sma_consumer(
-    spark: SparkSession, records: DataFrame, grid: DataFrame, sink: str, quarantine: str, checkpoint: str
-) -> None:
-    """The live signal consumer over all available records: signal rows appended to
-    ``sink``; unusable records, with their reason, to ``quarantine``. Both queries keep
-    their progress (and the signal state) under ``checkpoint``."""
-    signals = _append(signal_stream.sma_signal_stream(records, grid), sink, f"{checkpoint}/signals")
-    rejects = _append(feed.quarantine_bad_ticks(records, grid), quarantine, f"{checkpoint}/quarantine")
+    spark: SparkSession,
+    records: DataFrame,
+    grid: DataFrame,
+    sink: str,
+    quarantine: str,
+    checkpoint: str,
+    trigger_seconds: int | None = None,
+):
+    """The live signal consumer: signal rows appended to ``sink``; unusable records, with
+    their reason, to ``quarantine``. Both queries keep their progress (and the signal
+    state) under ``checkpoint``. Without ``trigger_seconds`` it consumes everything
+    available and returns; with it, it keeps running on that trigger and the two started
+    queries are returned."""
+    signals = _append(signal_stream.sma_signal_stream(records, grid), sink, f"{checkpoint}/signals", trigger_seconds)
+    rejects = _append(feed.quarantine_bad_ticks(records, grid), quarantine, f"{checkpoint}/quarantine", trigger_seconds)
+    if trigger_seconds:
+        return signals, rejects
     run_available(signals)
     run_available(rejects)
+    return None
 
 
 def stream_sma_signal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
