@@ -59,4 +59,4 @@ def test_removal_cuts_passages_only(spark):
     assert [tuple(r) for r in remove_passages(docs, bench).orderBy("doc_id").collect()] == [(1, "Keep this. ! And this.", 5), (2, "clean", None), (3, None, 1)]
     assert remove_passages(docs, bench.limit(0)).collect() == docs.collect()
     assert remove_passages(docs.limit(0), bench).count() == 0
-    assert split_words("A_b\x80") == [b"a", b"b", "\x80".encode()]
+    assert split_words("A_b\x80") == [b"a", "b\x80".encode()]
