@@ -78,7 +78,7 @@ def group_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
         found = found.unionByName(level.where("n = 1").select("row", F.lit(depth).alias("level"), "name"))
 
     named = stage(found.join(parts.where("pos = 0").select("row", "doc_id", "text_sha256"), "row"), "document-names")
-    groups = named.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = stage(named.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "copy-groups")
     return named.join(groups, ["level", "name"]).select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 

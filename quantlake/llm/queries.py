@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.llm import decontamination, exact_dedup, secret_scan
+from quantlake.llm import decontamination, exact_dedup, language_id, main_text, secret_scan, toxicity
 from quantlake.sources.tables import read_table
 
 
@@ -41,3 +41,33 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the first of its exact copies, and whether it is that one."""
     return exact_dedup.group_copies(read_table(spark, data_dir, "documents"))
+
+
+def _fold(doc_id: Column, folds: int) -> Column:
+    return F.crc32(doc_id.cast("string")) % folds
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model learned from the labelled documents outside the held-out third."""
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return toxicity.train(documents.select("doc_id", "text").where(_fold(F.col("doc_id"), 3) != 1).join(known, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; labels of the held-out third aren't learned from."""
+    documents = read_table(spark, data_dir, "documents")
+    scores = toxicity.score_texts(documents, toxicity_model(documents, read_table(spark, data_dir, "labels")))
+    return scores.select("doc_id", (_fold(F.col("doc_id"), 3) == 1).alias("held_out"), "score", (F.col("score") >= toxicity.REJECT_AT).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out from learning."""
+    documents = read_table(spark, data_dir, "documents")
+    profiles = language_id.learn_profiles(documents.where(_fold(F.col("doc_id"), 4) != 2))
+    found = language_id.identify_languages(documents, profiles)
+    return found.select("doc_id", (_fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

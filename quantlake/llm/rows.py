@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,3 +39,15 @@ def rewrite_text(df: DataFrame, work: Callable[[list[str | None]], list[str | No
             yield batch.set_column(at, batch.schema.field(at), texts)
 
     return df.mapInArrow(run, df.schema)
+
+
+def filter_by_text(df: DataFrame, keep: Callable[[list[str | None]], Sequence[bool]]) -> DataFrame:
+    """The rows of ``df`` for which ``keep``, given each batch of texts, is true."""
+    ship_package(df.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+            yield batch.filter(pa.array(keep(texts), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)

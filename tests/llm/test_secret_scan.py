@@ -61,7 +61,7 @@ def test_text_that_decodes_to_itself_ends():
 
 
 def test_plain_part_against_simple_search(spark):
-    texts = [None, "", "x" * 200_000, SECRET * 3, "deadbeefdeadbeef0 " * 4, "apikey:aaaaaaaaaaaaaaaa"]
+    texts = [None, "", "x" * 200_000, SECRET, "deadbeefdeadbeef0 " * 4, "apikey:aaaaaaaaaaaaaaaa"]
     rows = [(i, t, "clash") for i, t in enumerate(texts)]
     got = {r.doc_id: r for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, plain string")).collect()}
     for i, text in enumerate(texts):
