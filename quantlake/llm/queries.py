@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.llm import decontamination, exact_dedup, language_id, main_text, secret_scan, toxicity
+from quantlake.llm import decontamination, exact_dedup, language_id, main_text, near_dedup, secret_scan, toxicity
 from quantlake.sources.tables import read_table
 
 
@@ -71,3 +71,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     return main_text.extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the group of near copies it belongs to, and whether it stays."""
+    return near_dedup.group_near_copies(read_table(spark, data_dir, "documents"))
