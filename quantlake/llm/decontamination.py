@@ -59,9 +59,10 @@ class Phrases:
         self.shortest = int(self.lengths.min()) if owners else 0
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
+def suffix_order(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
     """Start positions of the suffixes of ``symbols`` in order, by doubling the compared
-    length. Each 0 counts as a symbol of its own, so comparisons end at separators."""
+    length. Each 0 counts as a symbol of its own, so comparisons end at separators. With
+    ``depth``, suffixes that agree on so many symbols may stand in any order."""
     zeros = symbols == 0
     rank = np.where(zeros, np.cumsum(zeros) - 1, symbols + zeros.sum())
     step, n = 1, len(symbols)
@@ -70,6 +71,8 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
         following[:-step] = rank[step:] + 1
         key = rank * (rank.max() + 2) + following if n > step else rank
         order = np.argsort(key, kind="stable")
+        if depth and 2 * step >= depth:
+            return order
         changed = np.diff(key[order]) != 0
         rank = np.empty(n, np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(changed)])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.llm import decontamination, exact_dedup, language_id, main_text, near_dedup, secret_scan, toxicity
+from quantlake.llm import decontamination, exact_dedup, language_id, main_text, near_dedup, piece_encoding, secret_scan, token_counts, toxicity
 from quantlake.sources.tables import read_table
 
 
@@ -76,3 +78,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the group of near copies it belongs to, and whether it stays."""
     return near_dedup.group_near_copies(read_table(spark, data_dir, "documents"))
+
+
+def vocabulary_path(path: str | None = None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to its text. The model is
+    ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR`` names, unless a path is given."""
+    encoded = piece_encoding.encode_documents(read_table(spark, data_dir, "documents"), vocabulary_path(model_path))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "restored")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The number of tokens of every document under the same model."""
+    return token_counts.count_document_tokens(read_table(spark, data_dir, "documents"), vocabulary_path(model_path))
