@@ -45,7 +45,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     factors = np.full(n, base, np.uint64)
     factors[:1] = 1
     return np.cumprod(factors, dtype=np.uint64)
@@ -68,8 +68,8 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
         gap = (data == 32) | ((data >= 9) & (data <= 13))
         edges = np.diff(np.concatenate([[1], gap, [1]]).astype(np.int8))
         starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), dtype=np.uint64)])
-        words = mix((sums[ends] - sums[starts]) * _powers(_BACK, len(data))[starts]) if len(starts) else np.zeros(0, np.uint64)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * powers(_BASE, len(data)), dtype=np.uint64)])
+        words = mix((sums[ends] - sums[starts]) * powers(_BACK, len(data))[starts]) if len(starts) else np.zeros(0, np.uint64)
         bounds = np.searchsorted(starts, np.cumsum([0, *(len(e) + 1 for e in encoded[first:last])]))
         windows = np.zeros(len(words), np.uint64)
         for k in range(SHINGLE_WORDS):

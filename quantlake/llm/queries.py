@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.llm import decontamination, exact_dedup, language_id, main_text, near_dedup, piece_encoding, secret_scan, token_counts, toxicity
+from quantlake.llm import decontamination, exact_dedup, language_id, main_text, near_dedup, piece_encoding, repeated_passages, secret_scan, token_counts, toxicity
 from quantlake.sources.tables import read_table
 
 
@@ -94,3 +94,10 @@ def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None)
 def document_token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The number of tokens of every document under the same model."""
     return token_counts.count_document_tokens(read_table(spark, data_dir, "documents"), vocabulary_path(model_path))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    found = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
