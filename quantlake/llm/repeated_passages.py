@@ -152,8 +152,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         found = parse([_bytes(t) for t in rows["text"]])
         return {"row": np.array(rows["row"], np.int64)[found.pop("text")], **found}
 
-    parsed = stage(map_batches(docs, phrases, "row long, start long, strings long, trigger long, phrase long"), "phrases")
-    common = parsed.groupBy("trigger").count().where("count > 1")
+    # Parsed twice rather than written: the phrases of all texts take more room than time.
+    parsed = map_batches(docs, phrases, "row long, start long, strings long, trigger long, phrase long")
+    common = stage(parsed.groupBy("trigger").count().where("count > 1").select("trigger"), "common-triggers")
     shared = stage(parsed.join(common, "trigger", "left_semi"), "shared-phrases")
     distinct = stage(shared.groupBy("trigger", "phrase").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "start", "strings")).alias("at")), "distinct-phrases")
     again = shared.join(distinct.where("times > 1").select("trigger", "phrase"), ["trigger", "phrase"]).select("row", "start", "strings")
