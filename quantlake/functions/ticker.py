@@ -38,10 +38,18 @@ def is_string(field: Column) -> Column:
 
 def with_parsed_json(df: DataFrame, value_col: str) -> DataFrame:
     """Add ``_v`` (the message parsed as VARIANT, NULL when not valid JSON) and
-    ``_is_obj`` (the text starts with an object), evaluating the parse once per row."""
+    ``_is_obj`` (the text starts with an object), evaluating the parse once per row.
+
+    The parser stops at the end of the first value. So the text is parsed as the first
+    element of an array, and counts only if the mark put behind it is the second and last.
+    """
     text = F.col(value_col).cast("string")
-    parsed = F.struct(F.try_parse_json(text).alias("_v"), F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)).alias("_is_obj"))
-    return df.select("*", F.inline(F.array(parsed)))
+    framed = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end-of-text"]'))))
+    item = lambda array, i, kind: F.try_variant_get(array, f"$[{i}]", kind)
+    whole = lambda array: (item(array, 1, "string") == "end-of-text") & item(array, 2, "variant").isNull()
+    is_object = F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+    parsed = F.transform(F.array(framed), lambda array: F.struct(F.when(whole(array), item(array, 0, "variant")).alias("_v"), is_object.alias("_is_obj")))
+    return df.select("*", F.inline(parsed))
 
 
 def parse_ticker(df: DataFrame, value_col: str, out: str = "t") -> DataFrame:
@@ -76,7 +84,7 @@ def ticker_fields(v: Column, starts_as_object: Column) -> Column:
         F.when(pct_num, F.variant_get(pct, "$", "double")).alias("percentage"),
         F.when(pct_num, pct).alias("percentage_v"),
         F.when(is_string(dt), F.variant_get(dt, "$", "string")).alias("datetime"),
-        F.when(is_number(ems), F.variant_get(ems, "$", "long")).alias("exchange_ms"),
+        F.when(is_number(ems), F.try_variant_get(ems, "$", "long")).alias("exchange_ms"),
     )
 
 

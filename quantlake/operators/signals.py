@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantlake.sources.staging import stage
+
 KEY = ["provider", "symbol"]
 ORDER = ["ts", "partition", "offset", "topic"]
 WINDOW_TICKS = 200
@@ -46,7 +48,8 @@ def with_positions(
     counts and sums come from a map-side combined aggregate, not from the ranked rows.
     """
     if range_chunks:
-        t = ticks.repartitionByRange(range_chunks, *KEY, *ORDER).withColumn("_chunk", F.spark_partition_id().cast("long"))
+        # Written once: a second run of the partitioning would draw other bounds.
+        t = stage(ticks.repartitionByRange(range_chunks, *KEY, *ORDER).withColumn("_chunk", F.spark_partition_id().cast("long")), "tick-ranges")
     else:
         t = ticks.withColumn("_chunk", _chunk("ts", chunk_seconds))
     per_chunk = [F.count(F.lit(1)).alias("_n")]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -23,6 +24,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC, which every date and text key assumes, and make
     sure Python workers can import this package."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A JSON object may repeat a key; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ship_package(spark)
     return spark
 
@@ -58,11 +61,16 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; set a local one only if none is named."""
+    """The folder that ``spark.checkpoint.dir`` names. Where it is unset, a new local folder
+    serves a session that runs on this machine alone; on a cluster that is an error, since
+    executors wouldn't see each other's files."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise RuntimeError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
         base = tempfile.mkdtemp(prefix="quantlake-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)

@@ -8,6 +8,7 @@ with the Hadoop file system API (a metadata operation, one per destination file)
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can reach."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -36,16 +43,15 @@ def write_csv_per_key(
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
 ) -> None:
     """Write the rows of each distinct ``dest_col`` value to ``{root}/{value}`` as one CSV
-    file with a header. ``dest_col`` is not written as a column.
+    file with a header, in place of an earlier one. ``dest_col`` is not written as a column.
     """
     spark = df.sparkSession
-    staging = f"{root.rstrip('/')}/_staging"
+    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     data = df.withColumnRenamed(dest_col, _DEST).repartition(_DEST)
     if order_by:
         data = data.sortWithinPartitions(_DEST, *order_by)
     (
-        data.write.mode("overwrite")
-        .partitionBy(_DEST)
+        data.write.partitionBy(_DEST)
         .option("header", True)
         .option("timestampFormat", timestamp_format)
         .option("timeZone", "UTC")
@@ -53,6 +59,10 @@ def write_csv_per_key(
     )
     fs, staging_path = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
     for folder in fs.listStatus(staging_path):
         name = folder.getPath().getName()
         if not folder.isDirectory() or not name.startswith(f"{_DEST}="):
@@ -63,7 +73,7 @@ def write_csv_per_key(
         fs.mkdirs(target.getParent())
         if len(parts) != 1:
             raise RuntimeError(f"expected one file for {rel}, found {len(parts)}")
-        fs.rename(parts[0].getPath(), target)
+        files.rename(parts[0].getPath(), target, replace)
     fs.delete(staging_path, True)
 
 

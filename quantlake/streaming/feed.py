@@ -38,6 +38,10 @@ def provider_of_path(path):
     return F.regexp_extract(path, r"landing/tickers/([^/]+)/", 1)
 
 
+# End of the year 9999; epoch milliseconds beyond it are no time.
+LATEST_MS = 253_402_300_799_999
+
+
 def landing_day(path):
     """The landing date folder of a snapshot path, as text (NULL if absent)."""
     day = F.regexp_extract(path, r"landing/tickers/[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
@@ -53,7 +57,7 @@ def accepted_lines(polls: DataFrame) -> DataFrame:
         provider.alias("provider"),
         F.col("t.symbol").alias("symbol"),
         topic_of(provider, F.col("t.symbol")).alias("topic"),
-        F.timestamp_millis(F.col("t.exchange_ms")).alias("exchange_ts"),
+        F.when(F.abs("t.exchange_ms") <= LATEST_MS, F.timestamp_millis(F.col("t.exchange_ms"))).alias("exchange_ts"),
         F.col("t.datetime").alias("datetime"),
         F.col("t.close").alias("close"),
         F.col("t.percentage").alias("percentage"),

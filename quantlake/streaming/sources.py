@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quantlake.session import use_utc
+from quantlake.sources.files import is_folder
 
 # Default bounds on one micro-batch. A stateful consumer sorts each market's rows of a
 # micro-batch in one task, so a catch-up over a long backlog must come in slices.
@@ -68,12 +69,14 @@ def record_kafka_stream(
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Stream the Parquet table ``{name}.parquet`` of a table folder."""
+    """Stream the Parquet table ``{name}.parquet`` of a table folder, a file or a folder of part files."""
     use_utc(spark)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader, path = spark.readStream.schema(schema), f"{data_dir.rstrip('/')}/{name}.parquet"
+    if not is_folder(spark, path):
+        reader, path = reader.option("pathGlobFilter", f"{name}.parquet"), data_dir
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(path)
 
 
 def run_available(query: StreamingQuery) -> None:
