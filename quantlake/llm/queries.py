@@ -15,12 +15,16 @@ def _span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
+def _number_of(kind: str) -> Column:
+    return F.size(F.filter("plain", lambda s: s.kind == kind)).cast("long")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document, plain and encoded: counts by kind and all spans."""
     found = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
     return found.select(
         "doc_id",
-        *(F.size(F.filter("plain", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        *(_number_of(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(_span_list(F.col("plain")), 256).alias("base_sha256"),
         _span_list(F.col("found")).alias("spans"),
     )
