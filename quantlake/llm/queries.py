@@ -55,7 +55,7 @@ def _fold(doc_id: Column, folds: int) -> Column:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model learned from the labelled documents outside the held-out third."""
-    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).hint("merge")
     return toxicity.train(documents.select("doc_id", "text").where(_fold(F.col("doc_id"), 3) != 1).join(known, "doc_id"))
 
 
