@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.functions.text import or_none, shortest_text
-from quantlake.operators import feed, signals, spread
+from quantlake.operators import arbitrage, feed, signals, spread
 from quantlake.session import scratch_path
 from quantlake.sources.sinks import write_table, write_text_lines
 from quantlake.sources.staging import stage
@@ -179,3 +179,11 @@ def spread_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     report = gaps.select("topic", "partition", "offset", "other_provider", line.alias("line"))
     write_text_lines(report, out_dir or scratch_path(spark, "spread-report"), ["topic", "partition", "offset", "other_provider"])
     return report
+
+
+def arbitrage_opportunities(spark: SparkSession, data_dir: str, fee: float = 0.0005, max_age_seconds: int = 60) -> DataFrame:
+    """Every moment at which a market could be bought at one provider and sold at another
+    with profit after fees."""
+    markets = grid(spark, data_dir)
+    quotes = stage(arbitrage.market_quotes(records_for_decoding(spark, data_dir), markets), "quotes")
+    return arbitrage.arbitrage_opportunities(quotes, markets, fee, max_age_seconds)

@@ -21,6 +21,7 @@ CASES = {
     "resume_positions": (ticks.resume_positions, sql.RESUME_POSITIONS_SQL),
     "resume_signals_from_commits": (ticks.resume_signals_from_commits, sql.RESUME_SIGNALS_FROM_COMMITS_SQL),
     "cross_provider_spread": (ticks.cross_provider_spread, sql.CROSS_PROVIDER_SPREAD_SQL),
+    "arbitrage_opportunities": (ticks.arbitrage_opportunities, sql.ARBITRAGE_OPPORTUNITIES_SQL),
     "spread_alerts": (ticks.spread_alerts, sql.SPREAD_ALERTS_SQL),
 }
 
