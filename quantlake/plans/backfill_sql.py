@@ -73,3 +73,11 @@ SELECT k.exchange, k.symbol, k.year,
   (SELECT max(volatility) FROM d2 x WHERE x.exchange = k.exchange AND x.symbol = k.symbol AND x.year = k.year) AS max_volatility
 FROM keys k
 """
+
+EXCHANGE_GAP_HISTORY_SQL = f"""
+WITH c AS (SELECT * FROM ({BACKFILL_CANDLES_SQL}) WHERE close > 0), g AS (
+  SELECT a.symbol, year(a.timestamp)::INT AS year, a.exchange AS exchange_a, b.exchange AS exchange_b, abs(a.close - b.close) / least(a.close, b.close) * 100 AS gap
+  FROM c a JOIN c b ON a.symbol = b.symbol AND a.timestamp = b.timestamp AND a.exchange < b.exchange
+)
+SELECT symbol, year, exchange_a, exchange_b, count(*) AS minutes, avg(gap) AS mean_gap_pct, max(gap) AS max_gap_pct, count(*) FILTER (gap > 0.1) AS minutes_over FROM g GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.functions.text import or_none, shortest_text
-from quantlake.operators import arbitrage, feed, signals, spread
+from quantlake.operators import arbitrage, feed, signals, spread, tick_candles
 from quantlake.session import scratch_path
 from quantlake.sources.sinks import write_table, write_text_lines
 from quantlake.sources.staging import stage
@@ -187,3 +187,12 @@ def arbitrage_opportunities(spark: SparkSession, data_dir: str, fee: float = 0.0
     markets = grid(spark, data_dir)
     quotes = stage(arbitrage.market_quotes(records_for_decoding(spark, data_dir), markets), "quotes")
     return arbitrage.arbitrage_opportunities(quotes, markets, fee, max_age_seconds)
+
+
+def candles_from_ticks(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """One-minute candles of the live feed, written to a lake partitioned by coin and year,
+    where they replace the coin-years they belong to. A fresh shared folder is the default."""
+    root = lake_root or scratch_path(spark, "tick-candles")
+    candles = tick_candles.candles_from_ticks(ticks(spark, data_dir)).hint("rebalance", "coin", "year")
+    candles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("coin", "year").parquet(root)
+    return spark.read.schema(candles.schema).parquet(root).select("provider", "symbol", "timestamp", "open", "high", "low", "close", "ticks")

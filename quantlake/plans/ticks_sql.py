@@ -162,3 +162,9 @@ SELECT symbol, topic, "partition", "offset", ts, buy_provider, sell_provider, as
        CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN least(a, b) END AS quantity, 100 * (bid * 0.9995 / (ask * 1.0005) - 1) AS profit_pct
 FROM trades WHERE ask > 0 AND 100 * (bid * 0.9995 / (ask * 1.0005) - 1) > 0
 """
+
+CANDLES_FROM_TICKS_SQL = TICKS_CTE + """
+SELECT provider, symbol, date_trunc('minute', ts) AS timestamp, arg_min(close, (ts, "partition", "offset")) AS open, max(close) AS high, min(close) AS low,
+       arg_max(close, (ts, "partition", "offset")) AS close, count(*) AS ticks
+FROM ticks WHERE topic = provider || '_' || replace(symbol, '/', '') GROUP BY ALL
+"""

@@ -22,6 +22,7 @@ CASES = {
     "resume_signals_from_commits": (ticks.resume_signals_from_commits, sql.RESUME_SIGNALS_FROM_COMMITS_SQL),
     "cross_provider_spread": (ticks.cross_provider_spread, sql.CROSS_PROVIDER_SPREAD_SQL),
     "arbitrage_opportunities": (ticks.arbitrage_opportunities, sql.ARBITRAGE_OPPORTUNITIES_SQL),
+    "candles_from_ticks": (ticks.candles_from_ticks, sql.CANDLES_FROM_TICKS_SQL),
     "spread_alerts": (ticks.spread_alerts, sql.SPREAD_ALERTS_SQL),
 }
 
