@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Exact decimal type of a close: 12 integer digits, 18 fractional digits.
-CLOSE_DECIMAL = "decimal(30,18)"
+# Exact decimal type of a close: 20 integer digits, 18 fractional digits.
+CLOSE_DECIMAL = "decimal(38,18)"
 
 _NUMERIC_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 

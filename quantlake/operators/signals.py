@@ -2,10 +2,11 @@
 
 Ticks of a (provider, symbol) key are ordered by record time, then partition, offset
 and topic. A key can hold a large share of all ticks, so no window here is
-partitioned by the key alone: ticks are first cut into time chunks, ranked inside
-each chunk, and the per-chunk counts and sums (a small table) give every tick its
-global position and running total. Window sums are differences of exact decimal
-running totals, so a buy signal ("B") is decided exactly: close x n > window sum.
+partitioned by the key alone: ticks are first cut into time chunks and ranked inside
+each chunk, and the per-chunk counts (a small table) give every tick its position in
+the key. Averages are then taken in blocks of positions. Window sums are differences
+of exact decimal totals of a block, so a buy signal ("B") is decided exactly:
+close x n > window sum.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ CHUNK_SECONDS = 300
 # Ticks per block of the second pass; each block carries the previous window as context.
 BLOCK_TICKS = 1 << 16
 
-RUN_DECIMAL = "decimal(36,18)"
+# Closes are split into multiples of this unit and an exact rest below it.
+CLOSE_UNIT = 10**12
+REST_DECIMAL = "decimal(30,18)"
 SIGNAL_COLUMNS = [*KEY, "topic", "partition", "offset", "ts", "datetime", "percentage", "close", "sma", "signal"]
 
 
@@ -35,41 +38,31 @@ def _chunk(ts_col: str = "ts", seconds: int = CHUNK_SECONDS):
     return F.coalesce(F.floor(F.unix_micros(F.col(ts_col)) / F.lit(seconds * 1_000_000)).cast("long"), F.lit(0).cast("long"))
 
 
-def with_positions(
-    ticks: DataFrame, chunk_seconds: int = CHUNK_SECONDS, running_sum: bool = True, range_chunks: int | None = None
-) -> DataFrame:
-    """Add ``_g`` (1-based position of the tick within its key) and, with
-    ``running_sum``, ``_S`` (exact running total of ``close_dec`` up to the tick).
+def with_positions(ticks: DataFrame, chunk_seconds: int = CHUNK_SECONDS, range_chunks: int | None = None) -> DataFrame:
+    """Add ``_g``, the 1-based position of the tick within its key.
 
     Ticks are ranked inside chunks: by default record-time chunks of ``chunk_seconds``.
     With ``range_chunks`` the ticks are first range-partitioned by key and full order
     into that many contiguous, sampled-to-balance ranges, which also splits a burst of
     one market sharing a single timestamp (one more shuffle of the ticks). Per-chunk
-    counts and sums come from a map-side combined aggregate, not from the ranked rows.
+    counts come from a map-side combined aggregate, not from the ranked rows.
     """
     if range_chunks:
         # Written once: a second run of the partitioning would draw other bounds.
         t = stage(ticks.repartitionByRange(range_chunks, *KEY, *ORDER).withColumn("_chunk", F.spark_partition_id().cast("long")), "tick-ranges")
     else:
         t = ticks.withColumn("_chunk", _chunk("ts", chunk_seconds))
-    per_chunk = [F.count(F.lit(1)).alias("_n")]
-    if running_sum:
-        per_chunk.append(F.sum("close_dec").alias("_sum"))
-    stats = t.groupBy(*KEY, "_chunk").agg(*per_chunk)
     before = Window.partitionBy(*KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before")]
-    if running_sum:
-        prefix.append(F.coalesce(F.sum("_sum").over(before), F.lit(0)).cast(RUN_DECIMAL).alias("_s_before"))
-    stats = stats.select(*KEY, "_chunk", *prefix)
+    counts = t.groupBy(*KEY, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.select(*KEY, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"))
+    rank = F.row_number().over(Window.partitionBy(*KEY, "_chunk").orderBy(*ORDER))
+    return t.withColumn("_rn", rank).join(counts, [*KEY, "_chunk"]).withColumn("_g", F.col("_n_before") + F.col("_rn")).drop("_n_before", "_rn", "_chunk")
+
 
-    wc = Window.partitionBy(*KEY, "_chunk").orderBy(*ORDER)
-    t = t.withColumn("_rn", F.row_number().over(wc))
-    if running_sum:
-        t = t.withColumn("_run", F.sum("close_dec").over(wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(RUN_DECIMAL))
-    t = t.join(stats, [*KEY, "_chunk"]).withColumn("_g", F.col("_n_before") + F.col("_rn"))
-    if running_sum:
-        t = t.withColumn("_S", (F.col("_s_before") + F.col("_run")).cast(RUN_DECIMAL))
-    return t.drop("_n_before", "_s_before", "_run", "_rn", "_chunk")
+def last_ticks(ticks: DataFrame, count: int) -> DataFrame:
+    """The last ``count`` ticks of each key. Spark drops most others before the shuffle."""
+    newest_first = Window.partitionBy(*KEY).orderBy(*[F.col(c).desc() for c in ORDER])
+    return ticks.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") <= count).drop("_rn")
 
 
 def with_context_blocks(t: DataFrame, block_ticks: int, context: int) -> DataFrame:
@@ -92,32 +85,43 @@ def rolling_sma(
     block_ticks: int = BLOCK_TICKS,
     range_chunks: int | None = None,
 ) -> DataFrame:
-    """Mean close of each tick and the ``window - 1`` ticks before it, with the exact
-    window sum (``_wsum``) and window length (``n_window``).
+    """Mean close (``sma``) of each tick and the ``window - 1`` ticks before it, the window's
+    length (``n_window``) and whether the close is above the mean (``above``).
 
-    Second pass: positions are cut into blocks of ``block_ticks``; the last ``window``
-    ticks of a block are copied into the next block as context, so ``lag`` finds the
-    running total just before each window inside one block.
+    Positions are cut into blocks of ``block_ticks``; the last ``window`` ticks of a block
+    are copied into the next block as context, so ``lag`` finds the running total just
+    before each window inside one block. Totals are exact for closes below 10^20 with up
+    to 18 decimals; larger closes count as doubles.
     """
-    t = with_context_blocks(with_positions(ticks, chunk_seconds, range_chunks=range_chunks), block_ticks, window)
-    wb = Window.partitionBy(*KEY, "_blk").orderBy("_g")
-    t = t.withColumn("_prev", F.lag("_S", window).over(wb)).where(~F.col("_ctx"))
-    wsum = F.when(F.col("_g") <= window, F.col("_S")).otherwise((F.col("_S") - F.col("_prev")).cast(RUN_DECIMAL))
+    t = with_context_blocks(with_positions(ticks, chunk_seconds, range_chunks), block_ticks, window)
+    unit = F.lit(CLOSE_UNIT).cast("decimal(13,0)")
+    small = F.abs("close") < CLOSE_UNIT
+    rest = F.when(small, F.col("close_dec")).otherwise(F.coalesce(F.col("close_dec") % unit, F.lit(0))).cast(REST_DECIMAL)
+    units = F.when(small, 0.0).otherwise(F.coalesce((F.col("close_dec") - F.col("close_dec") % unit).cast("double"), F.col("close")) / CLOSE_UNIT)
+    t = t.withColumn("_rest", rest).withColumn("_units", units)
+
+    block = Window.partitionBy(*KEY, "_blk").orderBy("_g")
+    to_here = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for part in ["_rest", "_units"]:
+        t = t.withColumn(f"{part}_total", F.sum(part).over(to_here))
+    for part in ["_rest", "_units"]:
+        t = t.withColumn(f"{part}_sum", F.col(f"{part}_total") - F.coalesce(F.lag(f"{part}_total", window).over(block), F.lit(0)))
     n = F.least(F.col("_g"), F.lit(window)).cast("int")
+    rest_above = F.col("_rest") * n.cast(f"decimal({len(str(window))},0)") - F.col("_rest_sum")
+    units_above = F.col("_units") * n - F.col("_units_sum")
     return (
-        t.withColumn("_wsum", wsum)
+        t.where(~F.col("_ctx"))
         .withColumn("n_window", n)
-        .withColumn("sma", F.col("_wsum").cast("double") / F.col("n_window"))
-        .drop("_blk", "_ctx", "_prev", "_S", "_g")
+        .withColumn("sma", (F.col("_units_sum") * CLOSE_UNIT + F.col("_rest_sum").cast("double")) / n)
+        .withColumn("above", F.when(units_above == 0, rest_above > 0).otherwise(units_above * CLOSE_UNIT + rest_above.cast("double") > 0))
+        .select(*ticks.columns, "n_window", "sma", "above")
     )
 
 
-def sma_signal(sma: DataFrame, window: int = WINDOW_TICKS) -> DataFrame:
+def sma_signal(sma: DataFrame) -> DataFrame:
     """``B`` when the close is strictly above its moving average, else ``S``; decided on
     exact decimals, so equal prices always give ``S``."""
-    digits = len(str(window))
-    above = F.col("close_dec") * F.col("n_window").cast(f"decimal({digits},0)") > F.col("_wsum")
-    return sma.withColumn("signal", F.when(above, "B").otherwise("S"))
+    return sma.withColumn("signal", F.when(F.col("above"), "B").otherwise("S"))
 
 
 def latest_per_key(signals: DataFrame, columns: list[str]) -> DataFrame:
@@ -144,33 +148,34 @@ def rolling_ema(
     """Exponential moving average of the close (first value = first close; then
     ema += a (close - ema) with a = 2 / (span + 1)), with ``B`` when close > ema.
 
-    The recurrence is evaluated without a sequential scan. A tick's weight decays as
-    d^age (d = 1 - a), so ticks older than C = 40 / -ln(d) positions (about 4,000 for
-    span 200) contribute less than 1e-17 relative: each block of K positions carries
-    the previous C ticks as context and is evaluated from zero at the context start as
-    d^r * sum(a x_i d^-r_i), r counted from the block start (K + C keeps d^-r far from
-    overflow). The key's first block starts from the first close instead. Everything
-    runs as JVM window functions, two passes over the ticks.
+    The recurrence is evaluated without a sequential scan. With d = 1 - a, the r-th tick of
+    a block of positions has the average d^r * (carry + sum(a x_i d^-i)), where the carry is
+    the average at the end of the block before. A block's length makes d^length e^-100, so
+    powers stay far from overflow, and a carry is the sum of what the last seven blocks
+    and the first close left: anything older is below the smallest double.
     """
     a = _alpha(span)
     d = 1.0 - a
-    neg_ln_d = -math.log(d)
-    context = int(math.ceil(40.0 / neg_ln_d))
-    block = max(int(math.floor(300.0 / neg_ln_d)), 2 * context)
-    t = with_positions(
-        ticks.select(*KEY, "topic", "partition", "offset", "ts", "close"), chunk_seconds, running_sum=False, range_chunks=range_chunks
+    length = math.ceil(-100.0 / math.log(d))
+    t = with_positions(ticks.select(*KEY, "topic", "partition", "offset", "ts", "close"), chunk_seconds, range_chunks)
+    t = t.withColumn("_blk", F.floor((F.col("_g") - 1) / length)).withColumn("_r", F.col("_g") - F.col("_blk") * length)
+    power = lambda exponent: F.pow(F.lit(d), exponent)
+
+    blocks = t.groupBy(*KEY, "_blk").agg(
+        F.sum(a * F.col("close") * power(length - F.col("_r"))).alias("_left"), F.max(F.when(F.col("_g") == 1, F.col("close"))).alias("_first")
     )
-    t = with_context_blocks(t, block, context)
-    w = Window.partitionBy(*KEY, "_blk").orderBy("_g")
-    r = F.col("_g") - F.col("_start") + 1
-    t = t.withColumn("_start", F.min("_g").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    weighted = F.lit(a) * F.col("close") * F.pow(F.lit(d), -r)
-    local = F.pow(F.lit(d), r) * F.sum(weighted).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    first = F.first("close").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    from_first = F.when(F.col("_blk") == 0, first * F.pow(F.lit(d), r)).otherwise(F.lit(0.0))
+    by_key = Window.partitionBy(*KEY).orderBy("_blk")
+    carry = F.first("_first").over(by_key) * power(F.col("_blk") * length)
+    for back in range(1, 8):
+        carry += F.coalesce(F.lag("_left", back).over(by_key), F.lit(0.0)) * d ** (length * (back - 1))
+    carries = blocks.select(*KEY, "_blk", carry.alias("_carry"))
+
+    to_here = Window.partitionBy(*KEY, "_blk").orderBy("_g").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_block = F.sum(a * F.col("close") * power(-F.col("_r"))).over(to_here)
     return (
-        t.withColumn("ema", local + from_first)
-        .where(~F.col("_ctx"))
+        t.withColumn("_in_block", in_block)
+        .join(carries, [*KEY, "_blk"])
+        .withColumn("ema", power(F.col("_r")) * (F.col("_carry") + F.col("_in_block")))
         .withColumn("signal", F.when(F.col("close") > F.col("ema"), "B").otherwise("S"))
-        .drop("_blk", "_ctx", "_start", "_g")
+        .drop("_blk", "_r", "_g", "_in_block", "_carry")
     )

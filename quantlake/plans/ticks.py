@@ -114,8 +114,9 @@ def sma_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and market: close, datetime and signal of the last tick."""
+    recent = signals.last_ticks(ticks(spark, data_dir), signals.WINDOW_TICKS)
     return signals.latest_per_key(
-        _signals(spark, data_dir), ["close", "datetime", "signal", "ts", "topic", "partition", "offset"]
+        signals.sma_signal(signals.rolling_sma(recent)), ["close", "datetime", "signal", "ts", "topic", "partition", "offset"]
     )
 
 

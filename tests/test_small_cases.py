@@ -91,6 +91,19 @@ def test_ramp_ends_at_104_5(spark):
     assert out["n_window"].iloc[-1] == 200 and out["n_window"].iloc[0] == 1
 
 
+def test_very_large_closes_count_in_full(spark):
+    out = _signals(spark, [1.5, 1500000000000.5, 1500000000000.5, 2.5, 1e25, 3.5, 4.5], window=2)
+    assert out["sma"].tolist() == [1.5, 750000000001.0, 1500000000000.5, 750000000001.5, 5e24, 5e24, 4.0]
+    assert out["signal"].tolist() == ["S", "B", "S", "S", "B", "S", "B"]
+
+
+def test_a_huge_early_price_stays_in_the_ema(spark):
+    rows = [("p_XY", i, i, _tick("X/Y", 1e30 if i == 0 else 5.0)) for i in range(6000)]
+    t = feed.subscribed_ticks(records(spark, rows), feed.subscription_grid(subscriptions(spark, [("p", ["X/Y"], True)])))
+    last = signals.rolling_ema(t).where("offset = 5999").first().ema
+    assert math.isclose(last, 5 + (199 / 201) ** 5999 * 1e30, rel_tol=1e-9)
+
+
 def test_flat_prices_never_buy(spark):
     out = _signals(spark, [0.1] * 300)
     assert (out["signal"] == "S").all()
@@ -214,6 +227,6 @@ def test_range_chunks_equal_time_chunks(spark, data_root):
 
     t = ticks.ticks(spark, os.path.join(data_root, "sf0.01"))
     keys = ["topic", "partition", "offset"]
-    a = signals.sma_signal(signals.rolling_sma(t)).select(*keys, "n_window", "signal", "_wsum").orderBy(*keys).collect()
-    b = signals.sma_signal(signals.rolling_sma(t, range_chunks=6)).select(*keys, "n_window", "signal", "_wsum").orderBy(*keys).collect()
+    a = signals.sma_signal(signals.rolling_sma(t)).select(*keys, "n_window", "signal", "sma").orderBy(*keys).collect()
+    b = signals.sma_signal(signals.rolling_sma(t, range_chunks=6)).select(*keys, "n_window", "signal", "sma").orderBy(*keys).collect()
     assert a == b
