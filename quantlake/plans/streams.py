@@ -16,6 +16,7 @@ from quantlake.sources.tables import read_table
 from quantlake.streaming import feed as feed_stream
 from quantlake.streaming import signals as signal_stream
 from quantlake.streaming import spread as spread_stream
+from quantlake.streaming.history import current_rows
 from quantlake.streaming.sources import RECORD_SCHEMA, run_available, table_stream
 
 
@@ -34,17 +35,17 @@ def run_sma_consumer(
     spark: SparkSession,
     records: DataFrame,
     grid: DataFrame,
-    sink: str,
+    folder: str,
     quarantine: str,
     checkpoint: str,
     trigger_seconds: int | None = None,
 ):
-    """The live signal consumer: signal rows appended to ``sink``; unusable records, with
-    their reason, to ``quarantine``. Both queries keep their progress (and the signal
-    state) under ``checkpoint``. Without ``trigger_seconds`` it consumes everything
-    available and returns; with it, it keeps running on that trigger and the two started
-    queries are returned."""
-    signals = _append(signal_stream.sma_signal_stream(records, grid), sink, f"{checkpoint}/signals", trigger_seconds)
+    """The live signal consumer: signal rows and the ticks they come from are kept under
+    ``folder`` (read them with ``signal_rows``); unusable records, with their reason, go to
+    ``quarantine``. Both queries keep their progress under ``checkpoint``. Without
+    ``trigger_seconds`` it consumes everything available and returns; with it, it keeps
+    running on that trigger and the two started queries are returned."""
+    signals = signal_stream.start_sma_signals(records, grid, folder, f"{checkpoint}/signals", trigger_seconds=trigger_seconds)
     rejects = _append(feed.quarantine_bad_ticks(records, grid), quarantine, f"{checkpoint}/quarantine", trigger_seconds)
     if trigger_seconds:
         return signals, rejects
@@ -53,17 +54,23 @@ def run_sma_consumer(
     return None
 
 
+def signal_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The signal of each tick that ``run_sma_consumer`` has consumed."""
+    return current_rows(spark, folder, signal_stream.SIGNAL_SCHEMA)
+
+
 def stream_sma_signal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The live signal consumer over all records: moving average and buy/sell flag per tick."""
     work = work_dir or scratch_path(spark, "sma-stream")
     records = table_stream(spark, data_dir, "tick_messages", RECORD_SCHEMA)
     run_sma_consumer(spark, records, _grid(spark, data_dir), f"{work}/signals", f"{work}/quarantine", f"{work}/checkpoint")
-    return spark.read.schema(signal_stream.SIGNAL_SCHEMA).parquet(f"{work}/signals")
+    return signal_rows(spark, f"{work}/signals")
 
 
 def run_board(spark: SparkSession, signal_dir: str, board_dir: str, checkpoint: str) -> None:
-    """Maintain the latest-price board from a signal sink read as a stream; each trigger
-    rewrites the keyed board table (one row per provider and market)."""
-    signals = spark.readStream.schema(signal_stream.SIGNAL_SCHEMA).parquet(signal_dir)
+    """Maintain the latest-price board from the signal consumer's folder read as a stream; each
+    trigger rewrites the keyed board table (one row per provider and market)."""
+    signals = spark.readStream.schema(f"{signal_stream.SIGNAL_SCHEMA}, batch long").parquet(f"{signal_dir}/rows")
 
     def write_board(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(board_dir)
@@ -76,6 +83,7 @@ def run_board(spark: SparkSession, signal_dir: str, board_dir: str, checkpoint:
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board of latest prices, maintained from the live signals."""
     work = scratch_path(spark, "board-stream")
     stream_sma_signal(spark, data_dir, work)
     run_board(spark, f"{work}/signals", f"{work}/board", f"{work}/checkpoint/board")
@@ -83,19 +91,19 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ema_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live signals against an exponential average."""
     work = scratch_path(spark, "ema-stream")
     records = table_stream(spark, data_dir, "tick_messages", RECORD_SCHEMA)
-    q = _append(signal_stream.ema_signal_stream(records, _grid(spark, data_dir)), f"{work}/signals", f"{work}/checkpoint")
-    run_available(q)
-    return spark.read.schema(signal_stream.EMA_SCHEMA).parquet(f"{work}/signals")
+    run_available(signal_stream.start_ema_signals(records, _grid(spark, data_dir), f"{work}/signals", f"{work}/checkpoint"))
+    return current_rows(spark, f"{work}/signals", signal_stream.EMA_SCHEMA)
 
 
 def stream_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live price gaps between providers."""
     work = scratch_path(spark, "spread-stream")
     records = table_stream(spark, data_dir, "tick_messages", RECORD_SCHEMA)
-    q = _append(spread_stream.spread_stream(records, _grid(spark, data_dir)), f"{work}/spread", f"{work}/checkpoint")
-    run_available(q)
-    return spark.read.schema(spread_stream.SPREAD_SCHEMA).parquet(f"{work}/spread")
+    run_available(spread_stream.start_spread(records, _grid(spark, data_dir), f"{work}/spread", f"{work}/checkpoint"))
+    return current_rows(spark, f"{work}/spread", spread_stream.SPREAD_SCHEMA, spread_stream.GROUP)
 
 
 def _run_feed(spark: SparkSession, data_dir: str, work: str, trigger_seconds: int) -> str:

@@ -29,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those it lies in, unless it exists."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

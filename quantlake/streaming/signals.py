@@ -1,132 +1,44 @@
-"""The live signal consumers on a record stream.
+"""The live signal consumers on a record stream, and the board of latest prices.
 
-Per (provider, symbol) the state holds the last 199 closes as exact decimal text (the
-SMA consumer) or the running average and tick count (the EMA variant). Within a
-micro-batch a key's ticks are processed in (record time, partition, offset, topic)
-order; across micro-batches in arrival order, so the stream equals the batch job when
-records arrive in time order. Unusable records do not stop the stream: the quarantine
-query writes them aside with their reason.
+They give the rows of the batch jobs, whatever the micro-batches and the order of arrival
+(see ``quantlake.streaming.history``).
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator
-from decimal import Decimal
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from quantlake.operators import feed
-from quantlake.operators.signals import EMA_SPAN, KEY, ORDER, WINDOW_TICKS, _alpha
+from quantlake.operators.signals import EMA_SPAN, KEY, ORDER, SIGNAL_COLUMNS, WINDOW_TICKS, rolling_ema, rolling_sma, sma_signal
+from quantlake.streaming import history
 
-SCALE = 10**18  # closes are exact decimals with 18 fractional digits
+_TICK = "provider string, symbol string, topic string, partition int, offset long, ts timestamp"
+SIGNAL_SCHEMA = f"{_TICK}, datetime string, percentage double, close double, sma double, signal string"
+EMA_SCHEMA = f"{_TICK}, close double, ema double, signal string"
 
-SIGNAL_SCHEMA = T.StructType(
-    [
-        T.StructField("provider", T.StringType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("datetime", T.StringType()),
-        T.StructField("percentage", T.DoubleType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("sma", T.DoubleType()),
-        T.StructField("signal", T.StringType()),
-    ]
-)
-SMA_STATE = T.StructType([T.StructField("closes", T.ArrayType(T.StringType()))])
 
-EMA_SCHEMA = T.StructType(
-    [f for f in SIGNAL_SCHEMA.fields if f.name not in ("datetime", "percentage", "sma", "signal")]
-    + [T.StructField("ema", T.DoubleType()), T.StructField("signal", T.StringType())]
-)
-EMA_STATE = T.StructType([T.StructField("ema", T.DoubleType()), T.StructField("ticks", T.LongType())])
+def start_sma_signals(records: DataFrame, grid: DataFrame, folder: str, checkpoint: str, window: int = WINDOW_TICKS, trigger_seconds: int | None = None) -> StreamingQuery:
+    """Per tick: moving average and exact buy/sell flag, kept under ``folder``."""
+    compute = lambda ticks: sma_signal(rolling_sma(ticks, window)).select(*SIGNAL_COLUMNS)
+    return history.start(feed.subscribed_ticks(records, grid), compute, window, folder, checkpoint, trigger_seconds=trigger_seconds)
 
 
-def _scaled(d) -> int:
-    return int(Decimal(d).scaleb(18).to_integral_value())
-
-
-def _ordered(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    return batch.sort_values(ORDER, kind="mergesort").reset_index(drop=True)
-
-
-def sma_state_fn(window: int = WINDOW_TICKS):
-    def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        closes = deque((_scaled(c) for c in state.get[0]) if state.exists else (), maxlen=window)
-        total = sum(closes)
-        batch = _ordered(pdfs)
-        smas, signals = [], []
-        for c in batch["close_dec"]:
-            x = _scaled(c)
-            if len(closes) == window:
-                total -= closes[0]
-            closes.append(x)
-            total += x
-            n = len(closes)
-            smas.append(total / (n * SCALE))
-            signals.append("B" if x * n > total else "S")
-        tail = list(closes)[-(window - 1) :] if window > 1 else []
-        state.update(([str(Decimal(v).scaleb(-18)) for v in tail],))
-        batch["sma"] = smas
-        batch["signal"] = signals
-        yield batch[SIGNAL_SCHEMA.names]
-
-    return run
-
-
-def usable_subscribed(records: DataFrame, grid: DataFrame) -> DataFrame:
-    """Subscribed usable ticks of a record stream (a stream-static join to the grid)."""
-    return feed.subscribed_ticks(records, grid)
-
-
-def sma_signal_stream(records: DataFrame, grid: DataFrame, window: int = WINDOW_TICKS) -> DataFrame:
-    """Per tick: 200-tick SMA and exact buy/sell flag, with the window kept as state."""
-    ticks = usable_subscribed(records, grid)
-    return ticks.groupBy(*KEY).applyInPandasWithState(
-        sma_state_fn(window), SIGNAL_SCHEMA, SMA_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def ema_state_fn(span: int = EMA_SPAN):
-    alpha = _alpha(span)
-
-    def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ema, ticks = state.get if state.exists else (None, 0)
-        batch = _ordered(pdfs)
-        out = []
-        for x in batch["close"].to_numpy(dtype="float64"):
-            ema = x if ema is None else ema + alpha * (x - ema)
-            ticks += 1
-            out.append(ema)
-        state.update((ema, ticks))
-        batch["ema"] = out
-        batch["signal"] = ["B" if c > e else "S" for c, e in zip(batch["close"], out)]
-        yield batch[EMA_SCHEMA.names]
-
-    return run
-
-
-def ema_signal_stream(records: DataFrame, grid: DataFrame, span: int = EMA_SPAN) -> DataFrame:
-    """Per tick: the exponential average of the close and its buy/sell flag."""
-    ticks = usable_subscribed(records, grid)
-    return ticks.groupBy(*KEY).applyInPandasWithState(
-        ema_state_fn(span), EMA_SCHEMA, EMA_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def start_ema_signals(records: DataFrame, grid: DataFrame, folder: str, checkpoint: str, span: int = EMA_SPAN, trigger_seconds: int | None = None) -> StreamingQuery:
+    """Per tick: exponential average of the close and its buy/sell flag, kept under ``folder``.
+    The average looks back on so many ticks that older ones weigh less than e^-100."""
+    look_back = math.ceil(50 * (span + 1))
+    compute = lambda ticks: rolling_ema(ticks, span).select(*KEY, "topic", "partition", "offset", "ts", "close", "ema", "signal")
+    return history.start(feed.subscribed_ticks(records, grid), compute, look_back, folder, checkpoint, trigger_seconds=trigger_seconds)
 
 
 def board_stream(signals: DataFrame) -> DataFrame:
-    """Latest close, datetime and signal per key; a later-arriving but earlier-ordered
-    tick never replaces a later one (max by order)."""
+    """Latest close, datetime and signal per key from a stream of signal rows with their
+    ``batch``; a later-arriving but earlier-ordered tick never replaces a later one, and of a
+    tick's rows the newest counts."""
     values = ["close", "datetime", "signal", "ts", "topic", "partition", "offset"]
-    order = F.struct(*[F.col(c) for c in ORDER])
-    return signals.groupBy(*KEY).agg(F.max_by(F.struct(*values), order).alias("_last")).select(
-        *KEY, *[F.col(f"_last.{c}").alias(c) for c in values]
-    )
+    order = F.struct(*ORDER, "batch")
+    return signals.groupBy(*KEY).agg(F.max_by(F.struct(*values), order).alias("_last")).select(*KEY, *[f"_last.{c}" for c in values])

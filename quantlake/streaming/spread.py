@@ -1,85 +1,24 @@
-"""Live cross-provider price gaps.
-
-State per symbol: each provider's latest quote (close, record time, percentage and its
-order key). Each arriving tick, in (record time, provider, partition, offset) order
-within a micro-batch, is compared with the other providers' quotes held at that
-moment and then becomes its provider's quote. A late tick never replaces a quote that
-is later in that order.
-"""
+"""Live cross-provider price gaps: the rows of the batch job, whatever the micro-batches and
+the order of arrival (see ``quantlake.streaming.history``)."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from quantlake.operators import feed
+from quantlake.operators.spread import cross_provider_spread
+from quantlake.streaming import history
 
-SPREAD_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("provider", T.StringType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("other_provider", T.StringType()),
-        T.StructField("other_close", T.DoubleType()),
-        T.StructField("other_ts", T.TimestampType()),
-        T.StructField("gap", T.DoubleType()),
-        T.StructField("pct_gap", T.DoubleType()),
-    ]
+SPREAD_SCHEMA = (
+    "symbol string, provider string, topic string, partition int, offset long, ts timestamp, close double, "
+    "other_provider string, other_close double, other_ts timestamp, gap double, pct_gap double"
 )
-QUOTE = T.StructType(
-    [
-        T.StructField("provider", T.StringType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("percentage", T.DoubleType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("topic", T.StringType()),
-    ]
-)
-SPREAD_STATE = T.StructType([T.StructField("quotes", T.ArrayType(QUOTE))])
-
-ORDER = ["ts", "provider", "partition", "offset", "topic"]
-
-
-def _order_key(q):
-    return (pd.Timestamp(q["ts"]), q["provider"], q["partition"], q["offset"], q["topic"])
-
-
-def _spread_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    quotes = {}
-    if state.exists:
-        for q in state.get[0]:
-            q = q.asDict() if hasattr(q, "asDict") else dict(q)
-            quotes[q["provider"]] = q
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values(ORDER, kind="mergesort")
-    out = []
-    for t in batch.itertuples(index=False):
-        for other, q in quotes.items():
-            if other == t.provider:
-                continue
-            pct = None if pd.isna(t.percentage) or q["percentage"] is None or pd.isna(q["percentage"]) else abs(t.percentage - q["percentage"])
-            out.append((t.symbol, t.provider, t.topic, t.partition, t.offset, t.ts, t.close, other, q["close"], q["ts"], abs(t.close - q["close"]), pct))
-        mine = {"provider": t.provider, "close": t.close, "ts": t.ts, "percentage": None if pd.isna(t.percentage) else t.percentage,
-                "partition": t.partition, "offset": t.offset, "topic": t.topic}
-        held = quotes.get(t.provider)
-        if held is None or _order_key(mine) > _order_key(held):
-            quotes[t.provider] = mine
-    state.update(([tuple(q[f] for f in QUOTE.names) for q in quotes.values()],))
-    yield pd.DataFrame(out, columns=SPREAD_SCHEMA.names)
+# A tick of one provider changes the rows of all others that quote the symbol.
+GROUP = ["symbol"]
 
 
-def spread_stream(records: DataFrame, grid: DataFrame) -> DataFrame:
+def start_spread(records: DataFrame, grid: DataFrame, folder: str, checkpoint: str, trigger_seconds: int | None = None) -> StreamingQuery:
     """Per tick and other provider with a quote: the absolute close and percentage gaps."""
-    ticks = feed.subscribed_ticks(records, grid).select("symbol", *ORDER, "close", "percentage")
-    return ticks.groupBy("symbol").applyInPandasWithState(
-        _spread_fn, SPREAD_SCHEMA, SPREAD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    ticks = feed.subscribed_ticks(records, grid)
+    return history.start(ticks, lambda t: cross_provider_spread(t, grid), 1, folder, checkpoint, GROUP, trigger_seconds)

@@ -5,11 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quantlake.operators import feed, signals, spread
+from quantlake.operators import feed
 from quantlake.plans import streams, ticks
 from quantlake.sources.tables import read_table
 from quantlake.streaming import signals as signal_stream
 from quantlake.streaming import spread as spread_stream
+from quantlake.streaming.history import current_rows
 from quantlake.streaming.sources import record_file_stream, run_available
 from tests.compare import assert_same_rows
 
@@ -17,81 +18,50 @@ KEYS = ["topic", "partition", "offset"]
 
 
 @pytest.fixture(scope="module")
-def landed(spark, data_root, tmp_path_factory):
-    """sf0.01 records landed as four files in time order (one micro-batch each)."""
-    data_dir = os.path.join(data_root, "sf0.01")
-    folder = str(tmp_path_factory.mktemp("records"))
-    records = read_table(spark, data_dir, "tick_messages")
-    edges = ["2024-03-01", "2024-03-07", "2024-03-11", "2024-03-14", "2024-04-01"]
-    for lo, hi in zip(edges, edges[1:]):
-        part = records.where((F.col("timestamp") >= F.to_timestamp(F.lit(lo))) & (F.col("timestamp") < F.to_timestamp(F.lit(hi))))
-        part.coalesce(1).write.mode("append").parquet(folder)
-    return data_dir, folder
-
-
-def _run(spark, stream_df, out):
-    q = (
-        stream_df.writeStream.format("parquet").option("path", f"{out}/sink").option("checkpointLocation", f"{out}/ck")
-        .trigger(availableNow=True).start()
-    )
-    run_available(q)
-    return spark.read.parquet(f"{out}/sink")
-
-
-def test_sma_stream_equals_batch(spark, landed, workdir):
-    data_dir, folder = landed
-    grid = ticks.grid(spark, data_dir)
-    got = _run(spark, signal_stream.sma_signal_stream(record_file_stream(spark, folder, max_files_per_trigger=1), grid), workdir)
-    want = ticks.sma_signal(spark, data_dir)
-    assert_same_rows(got.orderBy(*KEYS).toPandas(), want.orderBy(*KEYS).toPandas())
-
-
-def test_ema_stream_equals_batch(spark, landed, workdir):
-    data_dir, folder = landed
-    grid = ticks.grid(spark, data_dir)
-    got = _run(spark, signal_stream.ema_signal_stream(record_file_stream(spark, folder, max_files_per_trigger=1), grid), workdir)
-    want = ticks.rolling_ema_signal(spark, data_dir)
-    g = got.select(*KEYS, "ema", "signal").toPandas().merge(want.select(*KEYS, "ema", "close", "signal").toPandas(), on=KEYS)
-    assert len(g) == want.count() == got.count()
-    close_enough = (g["ema_x"] - g["ema_y"]).abs() <= 1e-9 * g["ema_y"].abs()
-    assert close_enough.all()
-    borderline = (g["close"] - g["ema_y"]).abs() <= 1e-9 * g["ema_y"].abs()
-    assert ((g["signal_x"] == g["signal_y"]) | borderline).all()
-
-
-def test_spread_stream_equals_batch(spark, landed, workdir):
-    data_dir, folder = landed
-    grid = ticks.grid(spark, data_dir)
-    got = _run(spark, spread_stream.spread_stream(record_file_stream(spark, folder, max_files_per_trigger=1), grid), workdir)
-    want = ticks.cross_provider_spread(spark, data_dir)
-    cols = spread.SPREAD_COLUMNS
-    assert_same_rows(got.select(*cols).toPandas(), want.select(*cols).toPandas())
-
-
-def test_restart_continues_windows(spark, landed, workdir):
-    """Two runs sharing a checkpoint equal one uninterrupted run."""
-    data_dir, folder = landed
-    grid = ticks.grid(spark, data_dir)
-    source = f"{workdir}/source"
-    files = sorted((f for f in os.listdir(folder) if f.endswith(".parquet")), key=lambda f: os.path.getmtime(os.path.join(folder, f)))
-    paths = (f"{workdir}/signals", f"{workdir}/quarantine", f"{workdir}/ck")
-    os.makedirs(source)
-    for i, name in enumerate(files):
-        os.link(os.path.join(folder, name), os.path.join(source, name))
-        if i in (1, len(files) - 1):
-            streams.run_sma_consumer(spark, record_file_stream(spark, source), grid, *paths)
-    got = spark.read.schema(signal_stream.SIGNAL_SCHEMA).parquet(paths[0])
-    want = ticks.sma_signal(spark, data_dir)
-    assert_same_rows(got.toPandas(), want.toPandas())
-    rejected = spark.read.parquet(paths[1])
-    assert rejected.count() == feed.quarantine_bad_ticks(ticks.records(spark, data_dir), grid).count()
+def scattered(spark, data_root, tmp_path_factory):
+    """A table folder whose records lie in four files in no order of time."""
+    data_dir, folder = os.path.join(data_root, "sf0.01"), str(tmp_path_factory.mktemp("records"))
+    read_table(spark, data_dir, "tick_messages").repartition(4, F.hash("offset", "topic")).write.parquet(f"{folder}/tick_messages.parquet")
+    read_table(spark, data_dir, "subscriptions").write.parquet(f"{folder}/subscriptions.parquet")
+    return folder
 
 
-def test_board_stream_equals_batch(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
-    got = streams.stream_latest_prices(spark, data_dir)
-    want = ticks.latest_price_board(spark, data_dir)
-    assert_same_rows(got.select(*want.columns).toPandas(), want.toPandas())
+def _one_file_at_a_time(spark, folder):
+    return record_file_stream(spark, f"{folder}/tick_messages.parquet", max_files_per_trigger=1)
+
+
+def test_signals_and_board_of_scattered_records_equal_batch_across_a_restart(spark, scattered, workdir):
+    grid = ticks.grid(spark, scattered)
+    files = sorted(f for f in os.listdir(f"{scattered}/tick_messages.parquet") if f.endswith(".parquet"))
+    source, paths = f"{workdir}/source", (f"{workdir}/signals", f"{workdir}/quarantine", f"{workdir}/ck")
+    os.makedirs(source)
+    for part in (files[:2], files[2:]):
+        for name in part:
+            os.link(f"{scattered}/tick_messages.parquet/{name}", f"{source}/{name}")
+        streams.run_sma_consumer(spark, record_file_stream(spark, source, max_files_per_trigger=1), grid, *paths)
+        streams.run_board(spark, paths[0], f"{workdir}/board", f"{workdir}/ck/board")
+    assert_same_rows(streams.signal_rows(spark, paths[0]).toPandas(), ticks.sma_signal(spark, scattered).toPandas())
+    board = ticks.latest_price_board(spark, scattered)
+    assert_same_rows(spark.read.parquet(f"{workdir}/board").select(*board.columns).toPandas(), board.toPandas())
+    assert spark.read.parquet(paths[1]).count() == feed.quarantine_bad_ticks(ticks.records(spark, scattered), grid).count()
+
+
+def test_ema_of_scattered_records_equals_batch(spark, scattered, workdir):
+    run_available(signal_stream.start_ema_signals(_one_file_at_a_time(spark, scattered), ticks.grid(spark, scattered), f"{workdir}/ema", f"{workdir}/ck"))
+    got = current_rows(spark, f"{workdir}/ema", signal_stream.EMA_SCHEMA).toPandas()
+    want = ticks.rolling_ema_signal(spark, scattered).toPandas()
+    both = got.merge(want, on=KEYS)
+    assert len(both) == len(want) == len(got)
+    assert ((both["ema_x"] - both["ema_y"]).abs() <= 1e-9 * both["ema_y"].abs()).all()
+    borderline = (both["close_y"] - both["ema_y"]).abs() <= 1e-9 * both["ema_y"].abs()
+    assert ((both["signal_x"] == both["signal_y"]) | borderline).all()
+
+
+def test_spread_of_scattered_records_equals_batch(spark, scattered, workdir):
+    grid = ticks.grid(spark, scattered)
+    run_available(spread_stream.start_spread(_one_file_at_a_time(spark, scattered), grid, f"{workdir}/spread", f"{workdir}/ck"))
+    got = current_rows(spark, f"{workdir}/spread", spread_stream.SPREAD_SCHEMA, spread_stream.GROUP)
+    assert_same_rows(got.toPandas(), ticks.cross_provider_spread(spark, scattered).select(*got.columns).toPandas())
 
 
 def test_feed_counts_each_path_and_line_once(spark, data_root, workdir):
