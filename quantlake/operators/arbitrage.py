@@ -59,3 +59,14 @@ def arbitrage_opportunities(quotes: DataFrame, grid: DataFrame, fee: float = 0.0
     return pairs.select("symbol", "topic", "partition", "offset", "ts", F.inline(trades)).where("profit_pct > 0").select(
         "symbol", "topic", "partition", "offset", "ts", "buy_provider", "sell_provider", "ask", "bid", "quantity", "profit_pct"
     )
+
+
+def arbitrage_alerts(opportunities: DataFrame, quiet_seconds: int = 60) -> DataFrame:
+    """One row per spell of opportunities to buy a market at one provider and sell it at
+    another. A spell ends when none comes for ``quiet_seconds``; one that still goes on is
+    shown as far as it is known."""
+    # Sessions that only touch are merged, so each lasts a microsecond less.
+    spell = F.session_window("ts", f"{quiet_seconds * 1_000_000 - 1} microseconds")
+    return opportunities.groupBy("symbol", "buy_provider", "sell_provider", spell).agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("opportunities"), F.max("profit_pct").alias("best_profit_pct")
+    ).drop("session_window")

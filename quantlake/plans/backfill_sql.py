@@ -81,3 +81,14 @@ WITH c AS (SELECT * FROM ({BACKFILL_CANDLES_SQL}) WHERE close > 0), g AS (
 )
 SELECT symbol, year, exchange_a, exchange_b, count(*) AS minutes, avg(gap) AS mean_gap_pct, max(gap) AS max_gap_pct, count(*) FILTER (gap > 0.1) AS minutes_over FROM g GROUP BY ALL
 """
+
+SIGNAL_BACKTEST_SQL = f"""
+WITH c AS (SELECT exchange, symbol, timestamp, close, close::VARCHAR::DECIMAL(30, 18) AS d FROM ({BACKFILL_CANDLES_SQL}) WHERE close > 0), s AS (
+  SELECT *, d * count(*) OVER w > sum(d) OVER w AS above FROM c WINDOW w AS (PARTITION BY exchange, symbol ORDER BY timestamp ROWS 199 PRECEDING)
+), steps AS (
+  SELECT exchange, symbol, year(timestamp)::INT AS year, close / lag(close) OVER w AS ratio, lag(above) OVER w AS held, lag(above, 2, false) OVER w AS held_before
+  FROM s WINDOW w AS (PARTITION BY exchange, symbol ORDER BY timestamp)
+)
+SELECT exchange, symbol, year, count(*) AS steps, count(*) FILTER (held AND NOT held_before) AS buys, product(ratio) AS hold_growth, product(CASE WHEN held THEN ratio ELSE 1 END) AS signal_growth
+FROM steps WHERE ratio IS NOT NULL GROUP BY ALL
+"""

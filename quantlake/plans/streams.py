@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantlake.operators import feed
+from quantlake.operators.arbitrage import arbitrage_alerts
 from quantlake.session import scratch_path
 from quantlake.sources.tables import read_table
+from quantlake.streaming import arbitrage as arbitrage_stream
 from quantlake.streaming import feed as feed_stream
 from quantlake.streaming import signals as signal_stream
 from quantlake.streaming import spread as spread_stream
@@ -106,6 +108,16 @@ def stream_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(spark, f"{work}/spread", spread_stream.SPREAD_SCHEMA, spread_stream.GROUP)
 
 
+def stream_arbitrage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live arbitrage detector: one alert for each spell in which a market can be bought
+    at one provider and sold at another with profit. An alert shows from the micro-batch on
+    that holds its first opportunity."""
+    work = scratch_path(spark, "arbitrage-stream")
+    records = table_stream(spark, data_dir, "tick_messages", RECORD_SCHEMA)
+    run_available(arbitrage_stream.start_opportunities(records, _grid(spark, data_dir), f"{work}/opportunities", f"{work}/checkpoint"))
+    return arbitrage_alerts(current_rows(spark, f"{work}/opportunities", arbitrage_stream.OPPORTUNITY_SCHEMA, arbitrage_stream.GROUP))
+
+
 def _run_feed(spark: SparkSession, data_dir: str, work: str, trigger_seconds: int) -> str:
     polls = table_stream(spark, data_dir, "ticker_polls", feed_stream.POLL_SCHEMA)
     q = feed_stream.start_ticker_feed(polls, f"{work}/feed", f"{work}/checkpoint/feed", trigger_seconds)

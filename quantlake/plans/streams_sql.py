@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the ticker-feed jobs over ``ticker_polls``."""
 
+from quantlake.plans.ticks_sql import ARBITRAGE_OPPORTUNITIES_SQL
+
 _NUMBER = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
 
 INGEST_TICK_FEED_SQL = f"""
@@ -17,3 +19,13 @@ FROM j WHERE json_type(j, '$.symbol') = 'VARCHAR' AND json_type(j, '$.close') IN
 """
 
 PUBLISH_TICKS_SQL = f"SELECT topic, encode(symbol) AS key, encode(line) AS value FROM ({INGEST_TICK_FEED_SQL})"
+
+ARBITRAGE_ALERTS_SQL = f"""
+WITH o AS (SELECT * FROM ({ARBITRAGE_OPPORTUNITIES_SQL})), first AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w >= INTERVAL 60 SECOND, true)::INT AS begins FROM o WINDOW w AS (PARTITION BY symbol, buy_provider, sell_provider ORDER BY ts)
+), spells AS (
+  SELECT *, sum(begins) OVER (PARTITION BY symbol, buy_provider, sell_provider ORDER BY ts) AS spell FROM first
+)
+SELECT symbol, buy_provider, sell_provider, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS opportunities, max(profit_pct) AS best_profit_pct
+FROM spells GROUP BY symbol, buy_provider, sell_provider, spell
+"""
