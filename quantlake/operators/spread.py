@@ -41,17 +41,18 @@ def cross_provider_spread(ticks: DataFrame, grid: DataFrame, chunk_seconds: int
     rows = probes.unionByName(quotes)
     order = [F.col("ts"), F.col("provider"), F.col("partition"), F.col("offset"), F.col("topic")]
 
-    # Latest quote of each chunk (a map-side combined aggregate of the quotes), carried
-    # forward to later chunks of the same (symbol, q).
-    per_chunk = rows.groupBy("symbol", "other_provider", "_chunk").agg(
-        F.max_by("_quote", F.when(F.col("_quote").isNotNull(), F.struct(*order))).alias("_last")
-    )
     within = Window.partitionBy("symbol", "other_provider", "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     rows = rows.withColumn("_in_chunk", F.last("_quote", ignorenulls=True).over(within))
+
+    # Each provider's latest quote of a chunk, carried to the later chunks of the symbol.
+    latest = base.groupBy("symbol", "provider", "_chunk").agg(
+        F.max_by(F.struct("close", "ts", "percentage"), F.struct("ts", "partition", "offset", "topic")).alias("_last")
+    )
+    chunks = latest.select("symbol", "_chunk").distinct().join(others, "symbol")
     earlier = Window.partitionBy("symbol", "other_provider").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(
+    carry = chunks.join(latest.withColumnRenamed("provider", "other_provider"), ["symbol", "other_provider", "_chunk"], "left").select(
         "symbol", "other_provider", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")
     )
     probed = rows.where(F.col("other_provider") != F.col("provider")).join(carry, ["symbol", "other_provider", "_chunk"], "left")

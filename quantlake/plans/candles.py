@@ -98,8 +98,7 @@ def summary_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None
         ]
     )
     report = s.select("coin", "year", F.inline(lines))
-    write_text_lines(report, out_dir or scratch_path(spark, "summary-report"), ["coin", "year", "line_no"])
-    return report
+    return write_text_lines(report, out_dir or scratch_path(spark, "summary-report"), ["coin", "year", "line_no"])
 
 
 # --- anomalies -----------------------------------------------------------------------
@@ -151,8 +150,7 @@ def anomaly_report_lines(
     report = counts.select(
         "coin", "year", F.concat(F.lit("Number of anomalies detected: "), F.col("anomalies").cast("string")).alias("line")
     )
-    write_text_lines(report, out_dir or scratch_path(spark, "anomaly-report"), ["coin", "year"])
-    return report
+    return write_text_lines(report, out_dir or scratch_path(spark, "anomaly-report"), ["coin", "year"])
 
 
 def anomaly_count_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,8 +225,7 @@ def correlation_report_lines(
         or_none(shortest_text(F.col("correlation"))),
     )
     report = c.select("coin_a", "coin_b", line.alias("line"))
-    write_text_lines(report, out_dir or scratch_path(spark, "correlation-report"), ["coin_a", "coin_b"])
-    return report
+    return write_text_lines(report, out_dir or scratch_path(spark, "correlation-report"), ["coin_a", "coin_b"])
 
 
 # --- lake inventory and row keys -----------------------------------------------------

@@ -32,8 +32,9 @@ def reingest_coin_year(spark: SparkSession, landing_root: str, lake_root: str, c
 
 
 def build_lake(spark: SparkSession, data_dir: str, lake_root: str) -> None:
-    """Write the lake from the landed candle rows of ``data_dir``."""
-    write_lake(lake_rows(read_table(spark, data_dir, "candle_csv")), lake_root)
+    """Write the lake from the landed candle rows of ``data_dir``. They lie in no order, so rows
+    of a coin and year are brought together first, in few files and not one from every task."""
+    write_lake(lake_rows(read_table(spark, data_dir, "candle_csv")).hint("rebalance", "coin", "year"), lake_root)
 
 
 def scan_coin_year(

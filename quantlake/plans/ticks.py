@@ -133,8 +133,7 @@ def signal_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None
         F.lit(" - Signal: "), F.col("signal"),
     )
     report = s.select("topic", "partition", "offset", line.alias("line"))
-    write_text_lines(report, out_dir or scratch_path(spark, "signal-report"), ["topic", "partition", "offset"])
-    return report
+    return write_text_lines(report, out_dir or scratch_path(spark, "signal-report"), ["topic", "partition", "offset"])
 
 
 def resume_signals_from_commits(spark: SparkSession, data_dir: str, commits_dir: str | None = None) -> DataFrame:
@@ -144,9 +143,10 @@ def resume_signals_from_commits(spark: SparkSession, data_dir: str, commits_dir:
     starts = feed.group_start_positions(
         records(spark, data_dir), grid(spark, data_dir), read_table(spark, data_dir, "consumer_commits")
     ).select("group_id", "topic", "partition", "start_offset")
+    starts = stage(starts, "start-positions")
     s = _signals(spark, data_dir)
     s = s.join(feed.sized_broadcast(starts), ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
-    out = s.select("group_id", "provider", "symbol", "topic", "partition", "offset", "ts", "close", "sma", "signal")
+    out = stage(s.select("group_id", "provider", "symbol", "topic", "partition", "offset", "ts", "close", "sma", "signal"), "resumed-signals")
     write_table(feed.next_commits(out), commits_dir or scratch_path(spark, "consumer-commits"))
     return out.drop("group_id")
 
@@ -178,8 +178,7 @@ def spread_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     gaps = cross_provider_spread(spark, data_dir)
     line = F.concat(F.lit("Difference for "), F.col("symbol"), F.lit(": "), shortest_text(F.col("gap")))
     report = gaps.select("topic", "partition", "offset", "other_provider", line.alias("line"))
-    write_text_lines(report, out_dir or scratch_path(spark, "spread-report"), ["topic", "partition", "offset", "other_provider"])
-    return report
+    return write_text_lines(report, out_dir or scratch_path(spark, "spread-report"), ["topic", "partition", "offset", "other_provider"])
 
 
 def arbitrage_opportunities(spark: SparkSession, data_dir: str, fee: float = 0.0005, max_age_seconds: int = 60) -> DataFrame:

@@ -37,3 +37,13 @@ def test_tick_decode_skips_unsubscribed_topics_before_parsing(spark, data_root):
     join_at = plan.find("BroadcastHashJoin [topic")
     parse_at = plan.find("parseJson")
     assert 0 <= parse_at < join_at  # printed top-down: the parse sits above the topic join
+
+
+def test_backfilled_candles_are_not_sorted(spark, data_root):
+    plan = backfill.backfill_candles(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_board_keeps_last_ticks_before_the_shuffle(spark, data_root):
+    plan = ticks.latest_price_board(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
