@@ -44,31 +44,29 @@ Fetcher = Callable[[str, str, str, int, int], list]
 
 
 def _run_pages(fetcher: Fetcher, max_retries: int, limit: int, timeframe: str, pause_seconds: float):
+    def request(r, cursor: int) -> Iterator[tuple[str | None, list | None]]:
+        """The error of each failed attempt, then the rows of the one that worked, if any did."""
+        for attempt in range(max_retries + 1):
+            try:
+                page = fetcher(r.exchange, r.symbol, timeframe, cursor, limit)
+                yield None, [[None if v is None else float(v) for v in row] for row in page]
+                return
+            except Exception as err:  # logged, then tried again
+                yield f"{type(err).__name__}: {err}", None
+                if pause_seconds:
+                    time.sleep(pause_seconds * (attempt + 1))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for runs in batches:
-            for r in runs.itertuples(index=False):
-                out = []
-                cursor, end = int(r.since_ms), int(r.end_ms)
-                while cursor < end:
-                    rows, error = None, None
-                    for attempt in range(max_retries + 1):
-                        try:
-                            rows = [list(map(lambda v: None if v is None else float(v), row)) for row in fetcher(r.exchange, r.symbol, timeframe, cursor, limit)]
-                            error = None
-                            break
-                        except Exception as err:  # a failed request is logged, then retried
-                            error = f"{type(err).__name__}: {err}"
-                            out.append((r.exchange, r.symbol, timeframe, int(r.year), cursor, dt.datetime.now(dt.timezone.utc), error, None))
-                            if pause_seconds:
-                                time.sleep(pause_seconds * (attempt + 1))
-                    if error is not None:
-                        break  # retries exhausted: the run stops; a resume continues from this cursor
-                    out.append((r.exchange, r.symbol, timeframe, int(r.year), cursor, dt.datetime.now(dt.timezone.utc), None, rows))
-                    if not rows:
-                        break
-                    cursor = int(rows[-1][0]) + MINUTE_MS
-                if out:
-                    yield pd.DataFrame(out, columns=PAGE_SCHEMA.names)
+        for r in (r for runs in batches for r in runs.itertuples(index=False)):
+            cursor, following = None, int(r.since_ms)
+            # Without a page that leads on, the run stops; a resume continues from its cursor.
+            while following < int(r.end_ms) and (cursor is None or following > cursor):
+                cursor = following
+                for error, rows in request(r, cursor):
+                    page = (r.exchange, r.symbol, timeframe, int(r.year), cursor, dt.datetime.now(dt.timezone.utc), error, rows)
+                    yield pd.DataFrame([page], columns=PAGE_SCHEMA.names)
+                    if rows:
+                        following = int(rows[-1][0]) + MINUTE_MS
 
     return run
 
@@ -88,7 +86,8 @@ def fetch_pages(
     ship_package(runs.sparkSession)
     spread = runs.repartition(tasks or max(1, runs.rdd.getNumPartitions()), "exchange", "symbol", "year")
     pages = spread.mapInPandas(_run_pages(fetcher, max_retries, limit, timeframe, pause_seconds), PAGE_SCHEMA)
-    return pages.withColumn("page_id", F.monotonically_increasing_id()).select("page_id", *PAGE_SCHEMA.names)
+    # Made of what tells requests apart, so that ids of later fetches into the same log differ.
+    return pages.withColumn("page_id", F.xxhash64("exchange", "symbol", "timeframe", "year", "since_ms", "fetched_at")).select("page_id", *PAGE_SCHEMA.names)
 
 
 def fetch_into_log(runs: DataFrame, fetcher: Fetcher, log_dir: str, **options) -> DataFrame:

@@ -89,3 +89,8 @@ def test_resume_from_log_fetches_only_what_is_missing(spark, workdir):
     # A/B started late in the year; C/D never had a page, so it resumed at January 1.
     assert candles == {"A/B": 1300, "C/D": (Y2022 - Y2021) // MIN}
     assert backfill.pending_runs(second).count() == 0
+
+
+def test_a_page_that_leads_nowhere_ends_the_run(spark):
+    stuck = lambda exchange, symbol, timeframe, since, limit: [[float(since - 5 * MIN), 1.0, 1.0, 1.0, 1.0, 1.0]]
+    assert fetch_pages(_runs(spark, ["A/B"]), stuck).count() == 1
