@@ -1,7 +1,6 @@
 """Structured Streaming versions of the live consumers.
 
 Sources are broker records (Kafka, or offline a folder of files with Kafka's
-columns) and landed ticker snapshot files. Per-key state (the last 200 closes, the
-running EMA, each provider's latest quote) lives in Spark's checkpointed state store,
-so a restarted query continues exactly where the previous run stopped.
+columns) and landed ticker snapshot files. The consumers keep the ticks they have read as a
+log by day, from which a restarted query continues exactly where the previous run stopped.
 """

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quantlake.session import use_utc
 from quantlake.sources.files import is_folder
 
-# Default bounds on one micro-batch. A stateful consumer sorts each market's rows of a
-# micro-batch in one task, so a catch-up over a long backlog must come in slices.
+# Default bounds on one micro-batch, so that a catch-up over a long backlog comes in slices and
+# a failure repeats only one of them. Results don't depend on them.
 MAX_FILES_PER_TRIGGER = 64
 MAX_OFFSETS_PER_TRIGGER = 5_000_000
 
@@ -31,8 +31,7 @@ def record_file_stream(
 ) -> DataFrame:
     """Broker records landed as Parquet files with Kafka's columns, read as a stream.
 
-    ``max_files_per_trigger`` bounds each micro-batch (and so the rows a stateful key
-    handles at once)."""
+    ``max_files_per_trigger`` bounds each micro-batch."""
     use_utc(spark)
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if file_glob:
