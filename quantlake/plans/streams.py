@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quantlake.operators import feed
 from quantlake.operators.arbitrage import arbitrage_alerts
 from quantlake.session import scratch_path
+from quantlake.sources.files import make_folder
 from quantlake.sources.tables import read_table
 from quantlake.streaming import arbitrage as arbitrage_stream
 from quantlake.streaming import feed as feed_stream
@@ -72,6 +73,7 @@ def stream_sma_signal(spark: SparkSession, data_dir: str, work_dir: str | None =
 def run_board(spark: SparkSession, signal_dir: str, board_dir: str, checkpoint: str) -> None:
     """Maintain the latest-price board from the signal consumer's folder read as a stream; each
     trigger rewrites the keyed board table (one row per provider and market)."""
+    make_folder(spark, board_dir)
     signals = spark.readStream.schema(f"{signal_stream.SIGNAL_SCHEMA}, batch long").parquet(f"{signal_dir}/rows")
 
     def write_board(batch: DataFrame, _epoch: int) -> None:
@@ -89,7 +91,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "board-stream")
     stream_sma_signal(spark, data_dir, work)
     run_board(spark, f"{work}/signals", f"{work}/board", f"{work}/checkpoint/board")
-    return spark.read.parquet(f"{work}/board")
+    return spark.read.schema(signal_stream.BOARD_SCHEMA).parquet(f"{work}/board")
 
 
 def stream_ema_signal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from quantlake.streaming import history
 _TICK = "provider string, symbol string, topic string, partition int, offset long, ts timestamp"
 SIGNAL_SCHEMA = f"{_TICK}, datetime string, percentage double, close double, sma double, signal string"
 EMA_SCHEMA = f"{_TICK}, close double, ema double, signal string"
+BOARD_SCHEMA = "provider string, symbol string, close double, datetime string, signal string, ts timestamp, topic string, partition int, offset long"
 
 
 def start_sma_signals(records: DataFrame, grid: DataFrame, folder: str, checkpoint: str, window: int = WINDOW_TICKS, trigger_seconds: int | None = None) -> StreamingQuery:

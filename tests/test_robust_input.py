@@ -65,3 +65,10 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_dir(Session)
+
+
+def test_streams_accept_an_empty_table(spark, sf001, workdir):
+    spark.read.parquet(f"{sf001}/tick_messages.parquet").where("false").write.parquet(f"{workdir}/tick_messages.parquet")
+    spark.read.parquet(f"{sf001}/subscriptions.parquet").write.parquet(f"{workdir}/subscriptions.parquet")
+    assert streams.stream_spread(spark, workdir).count() == 0
+    assert streams.stream_latest_prices(spark, workdir).count() == 0
