@@ -14,11 +14,13 @@ counts don't include.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake.llm.letters import BITS, letter_chunks, ngram_keys
@@ -31,9 +33,8 @@ DISCOUNT = 0.75
 CHANCE = 4.0
 #: Share of either model that comes from the common distribution.
 BACKOFF = 0.01
-#: A sequence is counted on its own only if it makes up this share of a class's counts;
-#: so the model holds at most two sequences per such share, whatever the corpus's size.
-MIN_SHARE = 2.0**-20
+#: Sequences that are gathered and broadcast at a time; a model has as many blocks as it needs.
+BLOCK_NGRAMS = 1 << 20
 #: Width of the classes of evidence in which labelled texts are counted for the curve.
 EVIDENCE_STEP = 0.001
 REJECT_AT = 0.7
@@ -52,47 +53,72 @@ def kneser_ney(keys: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
     return (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * lower) / total
 
 
-def settled(ordinary: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The counts of either class, moved towards their common share by what chance explains."""
-    both = ordinary + toxic
-    share = toxic.sum() / max(1, both.sum())
-    surplus = toxic - both * share
-    chance = 0.5 + CHANCE * np.sqrt(both * share * (1 - share))
-    surplus = np.sign(surplus) * np.maximum(np.abs(surplus) - chance, 0)
-    return both * (1 - share) - surplus, both * share + surplus
+def last_symbol_shares(ngrams: DataFrame, order: int) -> DataFrame:
+    """``ngram, p``: what ``kneser_ney`` gives for ``ngrams`` (``ngram``, ``n``), for any number
+    of them. Only pairs of symbols, whose number the alphabet bounds, leave the cluster."""
+    if order <= 2:
+        found = ngrams.toArrow()
+        keys, counts = (found[c].to_numpy().astype(np.int64) for c in ("ngram", "n"))
+        return ngrams.sparkSession.createDataFrame(pa.table({"ngram": keys, "p": kneser_ney(keys, counts, order) if len(keys) else np.zeros(0)}))
+    shorter = _without_first(order)
+    lower = last_symbol_shares(ngrams.groupBy(shorter.alias("ngram")).agg(F.count(F.lit(1)).alias("n")), order - 1)
+    context = Window.partitionBy(F.shiftright("ngram", BITS))
+    counted = ngrams.select("ngram", "n", F.sum("n").over(context).alias("total"), F.count(F.lit(1)).over(context).alias("kinds"), shorter.alias("shorter"))
+    p = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("lower")) / F.col("total")
+    return counted.join(lower.select(F.col("ngram").alias("shorter"), F.col("p").alias("lower")), "shorter").select("ngram", p.alias("p"))
+
+
+def _without_first(order: int) -> Column:
+    return F.col("ngram").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1))
+
+
+def likelihood_ratios(counts: DataFrame, ordinary: int, toxic: int) -> DataFrame:
+    """``ngram, ratio``: the log-likelihood ratio of every sequence in ``counts`` (``ngram``,
+    ``ordinary``, ``toxic``) whose counts differ by more than chance explains. All others have
+    a ratio of 0. ``ordinary`` and ``toxic`` are the sums of the counts."""
+    share, both = toxic / (ordinary + toxic), F.col("ordinary") + F.col("toxic")
+    surplus = F.col("toxic") - both * share
+    chance = 0.5 + CHANCE * F.sqrt(both * (share * (1 - share)))
+    context = F.sum(both).over(Window.partitionBy(F.shiftright("ngram", BITS)))
+    telling = counts.select("ngram", both.alias("both"), context.alias("context"), (F.signum(surplus) * (F.abs(surplus) - chance)).alias("surplus"), (F.abs(surplus) > chance).alias("telling")).where("telling")
+    shorter = last_symbol_shares(counts.groupBy(_without_first(ORDER).alias("ngram")).agg(F.count(F.lit(1)).alias("n")), ORDER - 1)
+    shared = BACKOFF * F.col("context") / (ordinary + toxic) * F.col("p")
+    log = lambda part, sign, total: F.log((1 - BACKOFF) * (F.col("both") * part + sign * F.col("surplus")) / total + shared)
+    joined = telling.withColumn("shorter", _without_first(ORDER)).join(shorter.select(F.col("ngram").alias("shorter"), "p"), "shorter")
+    return joined.select("ngram", (log(share, 1, toxic) - log(1 - share, -1, ordinary)).alias("ratio"))
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios of the sequences in ``ngrams``; all others have none."""
+    """Log-likelihood ratios of letter sequences, in broadcast blocks; all others have none."""
 
-    ngrams: pd.Index
-    ratios: np.ndarray
+    blocks: list[Broadcast] = field(default_factory=list)
     slope: float = 0.0
     offset: float = 0.0
 
     @classmethod
-    def from_counts(cls, keys: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-        if not ordinary.sum() or not toxic.sum():
-            return cls(pd.Index(np.zeros(0, np.int64)), np.zeros(0))
-        shorter, to, extensions = np.unique(keys & ((1 << BITS * (ORDER - 1)) - 1), return_inverse=True, return_counts=True)
-        at = np.unique(keys >> BITS, return_inverse=True)[1]
-        both = ordinary + toxic
-        shared = np.bincount(at, both)[at] / both.sum() * kneser_ney(shorter, extensions, ORDER - 1)[to]
-        logs = [np.log((1 - BACKOFF) * counts / total + BACKOFF * shared) for counts, total in zip(settled(ordinary, toxic), (ordinary.sum(), toxic.sum()))]
-        ratios = logs[1] - logs[0]
-        telling = np.abs(ratios) > 1e-6
-        return cls(pd.Index(keys[telling]), ratios[telling])
+    def from_counts(cls, counts: DataFrame, block_ngrams: int = BLOCK_NGRAMS) -> ToxicityModel:
+        ordinary, toxic = counts.agg(F.coalesce(F.sum("ordinary"), F.lit(0)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+        if not ordinary or not toxic:
+            return cls()
+        ratios, model = stage(likelihood_ratios(counts, ordinary, toxic), "letter-ratios"), cls()
+        number = -(-ratios.count() // block_ngrams)
+        for i in range(number):
+            block = ratios.where(F.pmod(F.xxhash64("ngram"), F.lit(number)) == i).toArrow()
+            model.blocks.append(counts.sparkSession.sparkContext.broadcast((pd.Index(block["ngram"].to_numpy()), block["ratio"].to_numpy())))
+        return model
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
         """Mean log-likelihood ratio per symbol of each text; 0 for a text without letters."""
         out = np.zeros(len(texts))
-        if not len(self.ngrams):
+        if not self.blocks:
             return out
         for first, codes, offsets in letter_chunks(texts):
             keys = ngram_keys(codes, ORDER)
-            found = self.ngrams.get_indexer(keys)
-            ratio = np.where(found < 0, 0.0, self.ratios[found])
+            ratio = np.zeros(len(keys))
+            for ngrams, ratios in (block.value for block in self.blocks):
+                found = ngrams.get_indexer(keys)
+                ratio += np.where(found < 0, 0.0, ratios[found]) if len(ratios) else 0.0
             ratio[offsets[:-1]] = 0.0
             sums, sizes = np.add.reduceat(ratio, offsets[:-1]), np.diff(offsets) - 1
             out[first : first + len(sums)] = np.where(sizes > 1, sums / np.maximum(sizes, 1), 0.0)
@@ -142,12 +168,9 @@ def train(labelled: DataFrame) -> ToxicityModel:
         return {k: np.concatenate(v) if v else [] for k, v in found.items()}
 
     counts = stage(map_batches(rows.where(~held), count, "ngram long, ordinary long, toxic long").groupBy("ngram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "letter-counts")
-    totals = counts.agg(F.coalesce(F.sum("ordinary"), F.lit(0)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    frequent = counts.where((F.col("ordinary") > totals[0] * MIN_SHARE) | (F.col("toxic") > totals[1] * MIN_SHARE)).toPandas().sort_values("ngram")
-    model = ToxicityModel.from_counts(*(frequent[c].to_numpy(np.int64) for c in ("ngram", "ordinary", "toxic")))
+    model = ToxicityModel.from_counts(counts)
 
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-    measured = map_batches(rows.where(held), lambda r: {"evidence": shared.value.evidence(r["text"]), "toxic": r["toxic"]}, "evidence double, toxic int")
+    measured = map_batches(rows.where(held), lambda r: {"evidence": model.evidence(r["text"]), "toxic": r["toxic"]}, "evidence double, toxic int")
     classes = measured.groupBy(F.round(F.col("evidence") / EVIDENCE_STEP).alias("class"), "toxic").count().toPandas()
     model.slope, model.offset = fit_curve(classes["class"].to_numpy(float) * EVIDENCE_STEP, classes["toxic"].to_numpy(float), classes["count"].to_numpy(float))
     return model
@@ -155,12 +178,10 @@ def train(labelled: DataFrame) -> ToxicityModel:
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, from 0 to 1, for every row of ``docs``; a null text counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", "text"), lambda r: {"doc_id": r["doc_id"], "score": shared.value.score(r["text"])}, f"doc_id {kind}, score double")
+    return map_batches(docs.select("doc_id", "text"), lambda r: {"doc_id": r["doc_id"], "score": model.score(r["text"])}, f"doc_id {kind}, score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECT_AT) -> DataFrame:
     """The rows of ``docs`` whose text scores below ``threshold``, all columns unchanged."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return filter_by_text(docs, lambda texts: shared.value.score(texts) < threshold)
+    return filter_by_text(docs, lambda texts: model.score(texts) < threshold)

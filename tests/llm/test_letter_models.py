@@ -7,7 +7,7 @@ import pytest
 
 from quantlake.llm.language_id import identify_languages, learn_profiles, ranked, word_ngrams
 from quantlake.llm.letters import letter_chunks
-from quantlake.llm.toxicity import drop_toxic, kneser_ney, score_texts, train
+from quantlake.llm.toxicity import ToxicityModel, drop_toxic, kneser_ney, score_texts, train
 
 SYLLABLES = {"aa": "ka lo mi tu ren sho".split(), "bb": "gri ster wun ach eb lo".split()}
 
@@ -63,6 +63,31 @@ def test_toxic_texts_are_found(spark, labelled):
     assert drop_toxic(odd, model).columns == odd.columns
 
 
+def test_expressions_rare_among_many_toxic_texts_count(spark):
+    rows = [(i << 12 | 97, 80_000, 20_000) for i in range(1, 1001)] + [(5 << 24, 0, 8), (6 << 24, 8, 2)]
+    model = ToxicityModel.from_counts(spark.createDataFrame(rows, "ngram long, ordinary long, toxic long"))
+    (ngrams, ratios), = (block.value for block in model.blocks)
+    assert ngrams.tolist() == [5 << 24] and ratios[0] > 0
+
+
+def test_ratios_equal_a_direct_computation(spark):
+    rng = np.random.default_rng(5)
+    keys = np.unique(sum(rng.integers(1, 5, 900) << (12 * i) for i in range(5)))
+    ordinary, toxic = rng.integers(0, 60, len(keys)), rng.integers(1, 30, len(keys))
+    counts = spark.createDataFrame([tuple(map(int, r)) for r in zip(keys, ordinary, toxic)], "ngram long, ordinary long, toxic long")
+    shorter, to, n = np.unique(keys & (1 << 48) - 1, return_inverse=True, return_counts=True)
+    at, both, share = np.unique(keys >> 12, return_inverse=True)[1], ordinary + toxic, toxic.sum() / (ordinary + toxic).sum()
+    shared = np.bincount(at, both)[at] / both.sum() * kneser_ney(shorter, n, 4)[to]
+    surplus = toxic - both * share
+    surplus = np.sign(surplus) * np.maximum(np.abs(surplus) - 0.5 - 4 * np.sqrt(both * share * (1 - share)), 0)
+    want = np.log(0.99 * (both * share + surplus) / toxic.sum() + 0.01 * shared) - np.log(0.99 * (both * (1 - share) - surplus) / ordinary.sum() + 0.01 * shared)
+    for size in (10, 1000):
+        model = ToxicityModel.from_counts(counts, size)
+        got = {k: r for block in model.blocks for k, r in zip(*block.value)}
+        assert set(got) == set(keys[surplus != 0]) and len(got) > 20
+        assert np.allclose([got[k] for k in keys[surplus != 0]], want[surplus != 0])
+
+
 def test_without_labels_every_score_is_even(labelled):
     model = train(labelled.limit(0))
     assert {r.score for r in score_texts(labelled.limit(3), model).collect()} == {0.5}
