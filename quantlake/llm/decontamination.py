@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.llm.rows import map_batches, rewrite_text
+from quantlake.llm.rows import map_batches, rewrite_column
 
 WINDOW_WORDS = 10
 #: Bytes of benchmark text searched at a time; bounds what is broadcast.
@@ -231,15 +231,22 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS,
 
 def remove_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``; rows without one, and all
-    other columns, are unchanged."""
-    for block in phrase_blocks(items, width, block_bytes):
-
-        def clean(texts: list[str | None], block: Broadcast = block) -> list[str | None]:
-            out = list(texts)
-            for i, runs in enumerate(search_texts(texts, block.value)[1]):
-                for start, end in reversed(word_spans(texts[i], runs) if runs else []):
-                    out[i] = out[i][:start] + out[i][end:]
-            return out
-
-        docs = rewrite_text(docs, clean)
-    return docs
+    other columns, are unchanged. All passages are found in the text as given, then cut at once."""
+    runs = "runs" + "_" * max(map(len, docs.columns))
+    docs = docs.withColumn(runs, F.expr("cast(array() as array<struct<first:int,last:int>>)"))
+    blocks = list(phrase_blocks(items, width, block_bytes))
+
+    def search(texts: list[str | None], known: list[list[dict]], block: Broadcast) -> list[list[tuple[int, int]]]:
+        return [merge_runs(new + [(r["first"], r["last"]) for r in old]) for new, old in zip(search_texts(texts, block.value)[1], known)]
+
+    for block in blocks[:-1]:
+        docs = rewrite_column(docs, runs, lambda texts, known, block=block: [[{"first": a, "last": b} for a, b in found] for found in search(texts, known, block)], "text", runs)
+
+    def clean(texts: list[str | None], known: list[list[dict]], block: Broadcast = blocks[-1]) -> list[str | None]:
+        out = list(texts)
+        for i, found in enumerate(search(texts, known, block)):
+            for start, end in reversed(word_spans(texts[i], found) if found else []):
+                out[i] = out[i][:start] + out[i][end:]
+        return out
+
+    return rewrite_column(docs, "text", clean, "text", runs).drop(runs)

@@ -28,15 +28,15 @@ def map_batches(df: DataFrame, work: Callable[[dict[str, list]], dict[str, list]
     return df.mapInArrow(run, schema)
 
 
-def rewrite_text(df: DataFrame, work: Callable[[list[str | None]], list[str | None]]) -> DataFrame:
-    """``df`` with column ``text`` replaced by what ``work`` makes of each batch of texts."""
+def rewrite_column(df: DataFrame, column: str, work: Callable[..., list], *inputs: str) -> DataFrame:
+    """``df`` with ``column`` replaced by what ``work`` makes of each batch of the ``inputs``."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index("text")
-            texts = pa.array(work(batch.column(at).to_pylist()), batch.schema.field(at).type)
-            yield batch.set_column(at, batch.schema.field(at), texts)
+            at = batch.schema.get_field_index(column)
+            values = pa.array(work(*(batch.column(batch.schema.get_field_index(i)).to_pylist() for i in inputs)), batch.schema.field(at).type)
+            yield batch.set_column(at, batch.schema.field(at), values)
 
     return df.mapInArrow(run, df.schema)
 

@@ -60,3 +60,10 @@ def test_removal_cuts_passages_only(spark):
     assert remove_passages(docs, bench.limit(0)).collect() == docs.collect()
     assert remove_passages(docs.limit(0), bench).count() == 0
     assert split_words("A_b\x80") == [b"a", "b\x80".encode()]
+
+
+def test_overlapping_passages_of_different_blocks_are_cut_whole(spark):
+    docs = spark.createDataFrame([(1, "x a b c d e f g h y"), (2, "p q a b c d r s")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "a b c d e"), (2, "d e f g h"), (3, "a b c d"), (4, "p q r s")], "item_id long, text string").coalesce(1)
+    for block in (1, 10**6):
+        assert [r.text for r in remove_passages(docs, bench, 4, block).orderBy("doc_id").collect()] == ["x  y", "p q  r s"]
