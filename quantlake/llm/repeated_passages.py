@@ -29,6 +29,8 @@ from quantlake.sources.staging import stage
 
 MIN_BYTES = 200
 TRIGGER_BYTES = 24
+#: Bits of a place in a block, which holds up to two times ``BLOCK_BYTES`` and some overlap.
+PLACE_BITS = 21
 #: Bytes parsed at a time; longer texts are parsed in overlapping blocks.
 BLOCK_BYTES = 1 << 19
 #: Phrases with one short string that a task compares together; more are dealt out in pairs of parts.
@@ -71,12 +73,12 @@ def parse(texts: list[bytes]) -> dict[str, np.ndarray]:
         back = powers(_BACK, len(data))
         short = mix((sums[TRIGGER_BYTES:] - sums[:-TRIGGER_BYTES]) * back[: len(data) - TRIGGER_BYTES + 1])
         # The place in the low bits makes the first of equal hashes the least one.
-        least = (short & ~np.uint64((1 << 20) - 1)) | np.arange(len(short), dtype=np.uint64)
+        least = (short & ~np.uint64((1 << PLACE_BITS) - 1)) | np.arange(len(short), dtype=np.uint64)
         width, covered = MIN_BYTES - TRIGGER_BYTES + 1, 1
         while covered < width:
             step = min(covered, width - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        at = (least & np.uint64((1 << 20) - 1)).astype(np.int64)
+        at = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
         whole = np.flatnonzero((owner[:n] == owner[MIN_BYTES - 1 :]) & (offset[MIN_BYTES - 1 :] - offset[:n] == MIN_BYTES - 1))
         if not len(whole):
             continue

@@ -51,3 +51,11 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(bytes(r.kept) for r in remove_repeats(docs).collect()) == [b"", b"", b"y" * 150, b"z" * 150]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_end_of_the_fullest_block_is_parsed_like_any_other():
+    size = repeated_passages.BLOCK_BYTES
+    rng = random.Random(6)
+    before, long = rng.randbytes(size - 1), rng.randbytes(size + 199)
+    found, alone = repeated_passages.parse([before, long]), repeated_passages.parse([long])
+    assert found["trigger"][found["text"] == 1].tolist() == alone["trigger"].tolist()
