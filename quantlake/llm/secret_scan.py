@@ -99,14 +99,6 @@ def _escapes(layer: Layer) -> Layer | None:
     return layer.replaced(pieces) if pieces else None
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
-
-
 def _unpacked(data: bytes, limit: int) -> bytes | None:
     """Content of gzip or zlib data; None if it is neither; more than ``limit`` bytes raise OverflowError."""
     if data[:2] != b"\x1f\x8b" and not (len(data) > 2 and data[0] & 15 == 8 and (data[0] << 8 | data[1]) % 31 == 0):
@@ -162,14 +154,14 @@ def find_secrets(text: str | None, max_unpacked: int = MAX_UNPACKED) -> tuple[li
             except OverflowError:
                 found.add(("oversized", *origin))
                 continue
-            decoded = data and _readable(data)
+            # One character a byte: secrets are ASCII, whatever the encoding of the text around them.
+            decoded = data and data.decode("latin-1")
             if decoded and content:
                 follow(Layer(decoded, np.full(len(decoded), origin[0]), np.full(len(decoded), origin[1])))
             elif decoded:
-                # Character i of the decoded text lies in the base64 letters that carry its bytes.
-                width = np.array([len(c.encode()) for c in decoded])
-                last = np.cumsum(width)
-                first = (last - width) * 4 // 3 + m.start()
+                # Byte i of the decoded text lies in the base64 letters that carry it.
+                last = np.arange(1, len(decoded) + 1)
+                first = (last - 1) * 4 // 3 + m.start()
                 final = np.minimum(-(-last * 4 // 3) + m.start(), m.end()) - 1
                 begin = first if layer.begin is None else layer.begin[first]
                 end = final + 1 if layer.end is None else layer.end[final]

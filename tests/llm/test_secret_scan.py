@@ -7,6 +7,8 @@ import re
 import urllib.parse
 import zlib
 
+import pytest
+
 from quantlake.llm.secret_scan import find_secrets, scan_secrets
 
 SECRET = "password = hunter2hunter2"
@@ -56,6 +58,13 @@ def test_oversized_content_is_reported():
     assert find_secrets(blob, max_unpacked=1000)[1] == [("oversized", 0, len(blob))]
 
 
+@pytest.mark.parametrize("around", ["\ufeff", "\u00a0", "\u3000", "\u00ad", "\u200b", "\f", "\0"])
+def test_decoded_text_may_hold_any_character(around):
+    data = f"{around}{SECRET}{around}".encode() + b"\xff\xfe"
+    for packed in (data, gzip.compress(data)):
+        assert [kind for kind, _, _ in spans(base64.b64encode(packed).decode())] == ["assign"]
+
+
 def test_text_that_decodes_to_itself_ends():
     assert spans("%25" * 50 + "%zz" + "\\x5c" * 50) == []
 
