@@ -2,7 +2,9 @@
 
 A worklist starts with the text itself. Every layer is searched for secrets and then for
 encoded content: percent-encoding, backslash escapes, base64 runs and, behind those,
-gzip or zlib data. Each decoded layer goes back on the list until nothing new appears.
+gzip or zlib data. Base64 may be wrapped into lines or follow a name or path without a gap;
+compressed data may have several members or be cut short.
+Each decoded layer goes back on the list until nothing new appears.
 A layer whose text and place were seen before is not followed again, so data that decodes
 to itself ends. Every character of a layer knows the range of the original text it comes
 from, so all findings are spans of the original.
@@ -11,9 +13,9 @@ from, so all findings are spans of the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,6 +33,13 @@ PERCENT = re.compile(rb"%[0-9A-Fa-f]{2}")
 PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\(?:u\{[0-9A-Fa-f]{1,6}\}|u[0-9A-Fa-f]{4}(?:\\u[0-9A-Fa-f]{4})*|U[0-9A-Fa-f]{8}|x[0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A line break, plain or escaped, and a line of nothing but base64 letters.
+NEXT_LINE = re.compile(r"""(?:\r?\n|(?:\\r)?\\n)[ \t]*([A-Za-z0-9+/_-]++={0,2}+)(?![^\s"'\\<,;)}\]])""")
+_STANDARD = str.maketrans("-_", "+/")
+#: The two bytes that begin zlib data, for any window size, or the three of gzip data.
+PACKED = re.compile(b"\x1f\x8b\x08|" + b"|".join(re.escape(bytes([a, b])) for a in range(8, 128, 16) for b in range(256) if (a << 8 | b) % 31 == 0 and not b & 32), re.DOTALL)
+#: Text without any of these holds neither a secret nor encoded content.
+WORTH = re.compile(rb"[A-Za-z0-9+/_.=-]{12}|%[0-9A-Fa-f]{2}|\\[uUx]")
 
 #: A compressed layer that unpacks to more bytes is reported as "oversized", not scanned.
 MAX_UNPACKED = 64 << 20
@@ -53,8 +62,8 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
 class Layer:
     """Decoded text and, for each of its characters, where it begins and ends in the original."""
 
-    def __init__(self, text: str, begin: np.ndarray | None = None, end: np.ndarray | None = None):
-        self.text, self.begin, self.end = text, begin, end
+    def __init__(self, text: str, begin: np.ndarray | None = None, end: np.ndarray | None = None, wrapped: bool = False):
+        self.text, self.begin, self.end, self.wrapped = text, begin, end, wrapped
 
     def span(self, start: int, end: int) -> Span:
         return (start, end) if self.begin is None else (int(self.begin[start]), int(self.end[end - 1]))
@@ -70,7 +79,7 @@ class Layer:
             begins += [begin[at:start], np.full(len(new), a)]
             ends += [end[at:start], np.full(len(new), b)]
             at = stop
-        return Layer("".join(text) + self.text[at:], np.concatenate([*begins, begin[at:]]), np.concatenate([*ends, end[at:]]))
+        return Layer("".join(text) + self.text[at:], np.concatenate([*begins, begin[at:]]), np.concatenate([*ends, end[at:]]), self.wrapped)
 
 
 def _percent(layer: Layer) -> Layer | None:
@@ -99,28 +108,78 @@ def _escapes(layer: Layer) -> Layer | None:
     return layer.replaced(pieces) if pieces else None
 
 
-def _unpacked(data: bytes, limit: int) -> bytes | None:
-    """Content of gzip or zlib data; None if it is neither; more than ``limit`` bytes raise OverflowError."""
-    if data[:2] != b"\x1f\x8b" and not (len(data) > 2 and data[0] & 15 == 8 and (data[0] << 8 | data[1]) % 31 == 0):
-        return None
+def _member(data: memoryview, limit: int) -> tuple[bytes, int]:
+    """Up to ``limit`` bytes of the compressed stream that begins ``data``, and the stream's
+    length; 0 for one that is cut short or damaged, which gives what comes before that."""
+    unpack = zlib.decompressobj(47)
     try:
-        unpack = zlib.decompressobj(47)
-        out = unpack.decompress(data, limit + 1)
+        out = unpack.decompress(data, limit)
+        return out, len(data) - len(unpack.unused_data) if unpack.eof else 0
     except zlib.error:
-        return None
-    if len(out) > limit:
-        raise OverflowError
-    return out if unpack.eof else None
+        unpack, out, size = zlib.decompressobj(47), [], 0
+    try:
+        for i in range(len(data)):
+            out.append(unpack.decompress(data[i : i + 1], limit - size))
+            size += len(out[-1])
+            if size >= limit:
+                break
+    except zlib.error:
+        pass
+    return b"".join(out), 0
+
+
+def _unpacked(data: bytes, limit: int) -> Iterator[tuple[int, bytes]]:
+    """(start, content) of all gzip and zlib data in ``data``; members that follow each other
+    are one content. More than ``limit`` bytes raise OverflowError."""
+    view, at = memoryview(data), 0
+    while found := PACKED.search(data, at):
+        start = at = found.start()
+        content, used = bytearray(), 1
+        while used and PACKED.match(data, at):
+            out, used = _member(view[at:], limit + 1 - len(content))
+            content += out
+            at += used
+            if len(content) > limit:
+                raise OverflowError
+        if content:
+            yield start, bytes(content)
+        at = max(at, start + 1)
+
+
+def _base64_runs(text: str) -> Iterator[tuple[str, np.ndarray, bool]]:
+    """The base64 runs in ``text``, the place of each letter, and if lines were joined to it.
+    Joined lines have one width, except the first and the last. Each line is also a run of its
+    own, since a list of encoded values looks the same."""
+    joined = 0
+    for m in BASE64.finditer(text):
+        yield m[0], np.arange(*m.span()), False
+        if m.start() < joined or m[0][-1] == "=":
+            continue
+        lines, width = [m.span()], None
+        while more := NEXT_LINE.match(text, lines[-1][1]):
+            size = len(more[1])
+            if size > (width := width or size):
+                break
+            lines.append(more.span(1))
+            if size < width or more[1][-1] == "=":
+                break
+        if len(lines) > 1:
+            joined = lines[-1][1]
+            yield "".join(text[a:b] for a, b in lines), np.concatenate([np.arange(a, b) for a, b in lines]), True
 
 
-def _from_base64(text: str) -> bytes | None:
-    body = text.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        return base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-    except binascii.Error:
-        return None
+def _within(finding: tuple[str, int, int], others: set[tuple[str, int, int]]) -> bool:
+    kind, start, end = finding
+    return any(k == kind and a <= start and end <= b for k, a, b in others)
+
+
+def _from_base64(run: str) -> Iterator[tuple[int, bytes]]:
+    """(letters skipped, bytes) of a run, read from each of its first four letters, since a name
+    or path of any length may stand before the data."""
+    body = run.rstrip("=").translate(_STANDARD)
+    for skip in range(4):
+        part = body[skip : len(body) - ((len(body) - skip) % 4 == 1)]
+        yield skip, base64.b64decode(part + "=" * (-len(part) % 4))
 
 
 def find_secrets(text: str | None, max_unpacked: int = MAX_UNPACKED) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -130,13 +189,14 @@ def find_secrets(text: str | None, max_unpacked: int = MAX_UNPACKED) -> tuple[li
     text = text or ""
     plain = sorted(find_plain(text), key=order)
     found, seen, todo = set(plain), {(hash(text), 0, len(text))}, [Layer(text)]
+    across: set[tuple[str, int, int]] = set()
 
     def follow(layer: Layer | None) -> None:
         if layer and layer.text:
             key = (hash(layer.text), *layer.span(0, len(layer.text)))
             if key not in seen:
                 seen.add(key)
-                found.update((kind, *layer.span(a, b)) for kind, a, b in find_plain(layer.text))
+                (across if layer.wrapped else found).update((kind, *layer.span(a, b)) for kind, a, b in find_plain(layer.text))
                 todo.append(layer)
 
     while todo:
@@ -145,27 +205,35 @@ def find_secrets(text: str | None, max_unpacked: int = MAX_UNPACKED) -> tuple[li
             follow(_percent(layer))
         if "\\" in layer.text:
             follow(_escapes(layer))
-        for m in BASE64.finditer(layer.text):
-            data, content = _from_base64(m[0]), None
-            origin = layer.span(m.start(), m.end())
-            try:
-                while data is not None and (more := _unpacked(data, max_unpacked)) is not None and more != data:
-                    data, content = more, True
-            except OverflowError:
-                found.add(("oversized", *origin))
-                continue
-            # One character a byte: secrets are ASCII, whatever the encoding of the text around them.
-            decoded = data and data.decode("latin-1")
-            if decoded and content:
-                follow(Layer(decoded, np.full(len(decoded), origin[0]), np.full(len(decoded), origin[1])))
-            elif decoded:
-                # Byte i of the decoded text lies in the base64 letters that carry it.
-                last = np.arange(1, len(decoded) + 1)
-                first = (last - 1) * 4 // 3 + m.start()
-                final = np.minimum(-(-last * 4 // 3) + m.start(), m.end()) - 1
-                begin = first if layer.begin is None else layer.begin[first]
-                end = final + 1 if layer.end is None else layer.end[final]
-                follow(Layer(decoded, begin, end))
+        for run, places, joined in _base64_runs(layer.text):
+            wrapped = layer.wrapped or joined
+            for skip, data in _from_base64(run):
+                contents: list[tuple[bytes, Span | None]] = [(data, None)]
+                while contents:
+                    content, origin = contents.pop()
+                    try:
+                        for at, more in _unpacked(content, max_unpacked):
+                            inner = origin or layer.span(int(places[skip + at * 4 // 3]), int(places[-1]) + 1)
+                            if (key := ("packed", hash(more), *inner)) not in seen:
+                                seen.add(key)
+                                contents.append((more, inner))
+                    except OverflowError:
+                        found.add(("oversized", *(origin or layer.span(int(places[0]), int(places[-1]) + 1))))
+                    if not WORTH.search(content):
+                        continue
+                    # One character a byte: secrets are ASCII, whatever the encoding of the text around them.
+                    decoded = content.decode("latin-1")
+                    if origin:
+                        follow(Layer(decoded, np.full(len(decoded), origin[0]), np.full(len(decoded), origin[1]), wrapped))
+                    else:
+                        # Byte i of the decoded text lies in the base64 letters that carry it.
+                        last = np.arange(1, len(decoded) + 1)
+                        first = places[skip + (last - 1) * 4 // 3]
+                        final = places[np.minimum(skip - (-last * 4 // 3), len(run)) - 1]
+                        follow(Layer(decoded, first if layer.begin is None else layer.begin[first], final + 1 if layer.end is None else layer.end[final], wrapped))
+    if across:
+        # Of a secret that runs over a line break, the part on one line isn't another one.
+        found = {f for f in found if f in plain or not _within(f, across)} | across
     return plain, sorted(found, key=order)
 
 

@@ -3,7 +3,9 @@ are made up for the test."""
 
 import base64
 import gzip
+import random
 import re
+import textwrap
 import urllib.parse
 import zlib
 
@@ -65,6 +67,38 @@ def test_decoded_text_may_hold_any_character(around):
         assert [kind for kind, _, _ in spans(base64.b64encode(packed).decode())] == ["assign"]
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress])
+@pytest.mark.parametrize("line", ["\n", "\r\n  ", "\\n"])
+def test_wrapped_base64_is_one_run(pack, line):
+    noise = random.Random(1).randbytes(60).hex(" ", 1)
+    data = f"{noise[:45]} {SECRET} {noise}".encode()
+    text = "x: " + line.join(textwrap.wrap(base64.b64encode(pack(data)).decode(), 76)) + " end"
+    (kind, start, end), = spans(text)
+    assert kind == "assign" and 3 <= start < text.index(line) < end <= len(text) - 4
+
+
+def test_encoded_values_on_lines_of_their_own():
+    blob = base64.b64encode(SECRET.encode() + b"!!").decode()
+    found = spans(f"{blob}\n{blob}\n{blob}\n")
+    assert [s[1] // (len(blob) + 1) for s in found] == [0, 1, 2]
+
+
+@pytest.mark.parametrize("name", ["/callback/", "/a/", "v_", "/data-x/"])
+def test_base64_after_a_name_or_path(name):
+    for pack in (bytes, gzip.compress):
+        (kind, start, end), = spans(name + base64.b64encode(pack(SECRET.encode())).decode())
+        assert kind == "assign" and abs(start - len(name)) < 2
+
+
+def test_all_members_and_what_a_cut_stream_holds():
+    members = gzip.compress(b"nothing") + gzip.compress(SECRET.encode())
+    assert [s[0] for s in spans(base64.b64encode(members).decode())] == ["assign"]
+    data = gzip.compress(SECRET.encode() + b" " + random.Random(2).randbytes(3000).hex(" ").encode())
+    damaged = data[:-8] + bytes(8)
+    for part in (data[:2000], damaged):
+        assert [s[0] for s in spans(base64.b64encode(part).decode())] == ["assign"]
+
+
 def test_text_that_decodes_to_itself_ends():
     assert spans("%25" * 50 + "%zz" + "\\x5c" * 50) == []
 
