@@ -5,12 +5,16 @@ sidebars, notices, adverts, forms and reader comments give blank lines instead,
 edge of an article. The lengths of the lines are summed over a sliding window: where the sum
 rises from nothing text surges, where it falls back to nothing it dives. The longest stretch
 between such points is the main text, with the other stretches of the same article.
+
+What looks like a menu or notice by its name may be a wrapper of the whole page: an element
+that holds the largest article or, on a page without any, most of the text is never left out.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,58 +38,148 @@ INLINE = {
     "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Elements that may stand in a head; any other one ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+#: Elements that end when one of these begins, and the elements in which that holds.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "option": {"option"}}
+SCOPES = {"ul", "ol", "menu", "dl", "table", "select", "article", "main", "body"}
+#: Elements that surround an article even if they hold most of a page's text.
+NEVER_MAIN = {"nav", "footer", "menu"}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 
 def _surrounds(name: str, attributes: str) -> bool:
-    if name in HIDDEN or name in AROUND:
+    if name in AROUND:
         return True
     if not attributes or name in ("html", "body", "main", "article"):
         return False
-    return any(word in AROUND_WORDS for value in NAMED.findall(attributes) for word in re.split("[^a-z]+", value.lower()))
+    return any(word in AROUND_WORDS for value in NAMED.findall(attributes) for word in value.strip("\"'").lower().split())
+
+
+class _Page:
+    """The elements of a page, each with the number of its parent, and its text in order."""
+
+    def __init__(self, page: str):
+        self.names, self.parents, self.around = ["html"], [0], [False]
+        #: (element, text), with None for the end of a line.
+        self.pieces: list[tuple[int, str | None]] = []
+        self.open, self.counts, self.hidden = [0], Counter(), 0
+        at = 0
+        while tag := TAG.search(page, at):
+            self._text(page[at : tag.start()])
+            at = tag.end()
+            name, closing = (tag[2] or "").lower(), bool(tag[1])
+            if not name:
+                continue
+            if name in RAW and not closing:
+                end = re.compile(f"</{name}", re.IGNORECASE).search(page, at)
+                at = end.start() if end else len(page)
+            if closing:
+                self._line(name)
+                self._end({name}, set() if name not in INLINE else None)
+            else:
+                self._begin(name, tag[3])
+        self._text(page[at:])
+
+    def _text(self, text: str) -> None:
+        if self.names[self.open[-1]] == "head" and text.strip():
+            self._pop()
+        if text and not self.hidden:
+            self.pieces.append((self.open[-1], text))
+
+    def _line(self, name: str) -> None:
+        if not self.hidden and name not in INLINE:
+            self.pieces.append((self.open[-1], None))
+
+    def _pop(self) -> None:
+        name = self.names[self.open.pop()]
+        self.counts[name] -= 1
+        self.hidden -= name in HIDDEN
+
+    def _end(self, names: set[str], scopes: set[str] | None) -> None:
+        """End the innermost open element of ``names``, unless one of ``scopes`` lies in between,
+        or, for None, anything but inline elements."""
+        if not any(self.counts[n] > 0 for n in names):
+            return
+        for back, element in enumerate(reversed(self.open), 1):
+            name = self.names[element]
+            if name in names:
+                for _ in range(back):
+                    self._pop()
+                return
+            if name in scopes if scopes is not None else name not in INLINE:
+                return
+
+    def _begin(self, name: str, attributes: str) -> None:
+        if self.names[self.open[-1]] == "head" and name not in IN_HEAD:
+            self._pop()
+        if name not in INLINE and name not in HIDDEN:
+            self._end({"p"}, None)
+        if name in ENDS:
+            self._end(ENDS[name], SCOPES)
+        self._line(name)
+        if name == "br" and not self.hidden:
+            self.pieces.append((self.open[-1], " "))
+        if name in VOID or name in ("html", "body"):
+            return
+        self.names.append(name)
+        self.parents.append(self.open[-1])
+        self.around.append(_surrounds(name, attributes))
+        self.open.append(len(self.names) - 1)
+        self.counts[name] += 1
+        self.hidden += name in HIDDEN
+        if self.around[-1] and not self.hidden:
+            self.pieces.append((self.open[-1], ""))
+
+    def left_out(self) -> list[bool]:
+        """By element, whether it is or lies in something that surrounds the main text."""
+        sizes, inside = [0] * len(self.names), self.around[:]
+        for element, text in self.pieces:
+            sizes[element] += len(text.strip()) if text else 0
+        for i in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[i]] += sizes[i]
+        for i in range(1, len(inside)):
+            inside[i] |= inside[self.parents[i]]
+        articles = [i for i, name in enumerate(self.names) if name in ("article", "main")]
+        out = self.around[:]
+        if articles:
+            i = max(articles, key=lambda i: (not inside[i], sizes[i]))
+            while i:
+                out[i], i = False, self.parents[i]
+        else:
+            out = [o and (name in NEVER_MAIN or 2 * size <= sizes[0]) for o, name, size in zip(out, self.names, sizes)]
+        for i in range(1, len(out)):
+            out[i] |= out[self.parents[i]]
+        return out
 
 
 def page_lines(page: str) -> list[tuple[str, int]]:
     """(text, article) of each line; blank lines stand for what surrounds an article.
     ``article`` numbers the outermost article or main element, 0 outside of any."""
+    parsed = _Page(page)
+    out, articles = parsed.left_out(), [0] * len(parsed.names)
+    for i in range(1, len(articles)):
+        articles[i] = articles[parsed.parents[i]] or (i if parsed.names[i] in ("article", "main") else 0)
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    skipped, depth, inside, article, at = "", 0, 0, 0, 0
+    before = 0
 
-    def end_line(blanks: int = 0) -> None:
+    def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, article if inside else 0))
-        lines.extend([("", 0)] * blanks)
-
-    while tag := TAG.search(page, at):
-        if not skipped:
-            parts.append(page[at : tag.start()])
-        at = tag.end()
-        name, closing = (tag[2] or "").lower(), bool(tag[1])
-        if not name:
-            continue
-        if name in RAW and not closing:
-            end = re.compile(f"</{name}", re.IGNORECASE).search(page, at)
-            at = end.start() if end else len(page)
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-        elif not closing and name not in VOID and _surrounds(name, tag[3]):
-            skipped, depth = name, 1
-            end_line(WINDOW_LINES)
-        elif name in ("article", "main"):
-            end_line(0 if inside > 1 or inside and not closing else WINDOW_LINES)
-            article += not closing and not inside
-            inside = max(0, inside + (-1 if closing else 1))
-        elif name == "br":
-            parts.append(" ")
-        elif name not in INLINE:
+            lines.append((text, before))
+
+    for element, text in parsed.pieces:
+        article = -1 if out[element] else articles[element]
+        if article != before:
+            end_line()
+            lines.extend([("", 0)] * WINDOW_LINES)
+            before = article
+        if text is None:
             end_line()
-    if not skipped:
-        parts.append(page[at:])
+        elif article >= 0:
+            parts.append(text)
     end_line()
     return lines
 

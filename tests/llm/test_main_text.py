@@ -23,6 +23,18 @@ def test_odd_pages(page, text):
     assert main_text(page) == text
 
 
+LONG = "A sentence of the article that is long enough to be told from a menu by its length."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout has-sidebar"><p>{LONG}</p></div>', f'<div id="page-with-header"><article><p>{LONG}</p></article></div>',
+    f"<form action=x><nav>Menu</nav><p>{LONG}</p></form>", f'<div class="header"><main><p>{LONG}</p></main></div>',
+    f"<head><title>T</title><body><p>{LONG}</p>", f'<article><p class="notice">Note<p>{LONG}</article>', f'<div><p class="notice">Note<div>{LONG}</div></div>',
+])
+def test_wrappers_and_omitted_end_tags_keep_the_article(page):
+    assert main_text(page) == LONG
+
+
 def test_every_page_has_a_row(spark):
     long = "<article>" + "<p>word</p>" * 50_000 + "</article>"
     pages = spark.createDataFrame([(1, "u", None, "c"), (1, "u", None, "c"), (2, None, long, "c")], "page_id long, url string, html string, text string")
