@@ -3,8 +3,9 @@
 Markup is stripped so that each block element gives a line. Menus, headers, footers,
 sidebars, notices, adverts, forms and reader comments give blank lines instead, as does the
 edge of an article. The lengths of the lines are summed over a sliding window: where the sum
-rises from nothing text surges, where it falls back to nothing it dives. The longest stretch
-between such points is the main text, with the other stretches of the same article.
+rises over a threshold text surges, where it falls below it text dives. The heaviest stretch
+between such points is the main text. If it lies in an article element, the edges of that
+element are the better surge and dive points.
 
 What looks like a menu or notice by its name may be a wrapper of the whole page: an element
 that holds the largest article or, on a page without any, most of the text is never left out.
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 from quantlake.llm.rows import map_batches
 
 WINDOW_LINES = 3
+#: Characters in a window from which on it is running text; on a page without such a window all text is.
+SURGE_CHARS = 80
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.DOTALL)
 #: Elements whose content isn't text of the page.
@@ -189,13 +192,15 @@ def main_text(page: str | None) -> str:
     lines = page_lines(page or "")
     lengths = np.array([len(text) for text, _ in lines] or [0])
     blocks = np.convolve(lengths, np.ones(WINDOW_LINES, np.int64))
-    edges = np.diff(np.concatenate([[0], blocks > 0, [0]]).astype(np.int8))
+    edges = np.diff(np.concatenate([[0], blocks >= (SURGE_CHARS if blocks.max() >= SURGE_CHARS else 1), [0]]).astype(np.int8))
     stretches = list(zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)))
     if not stretches:
         return ""
     surge, dive = max(stretches, key=lambda s: blocks[s[0] : s[1]].sum())
-    owner = next(article for text, article in lines[surge:dive] if text)
-    return "\n".join(text for text, article in lines if text and article == owner)
+    # A window reaches back from its last line, so the last ones begin where the text ends.
+    found = lines[surge : max(surge + 1, dive - WINDOW_LINES + 1)]
+    owner = next((article for text, article in found if article), 0)
+    return "\n".join(text for text, article in (lines if owner else found) if text and article == owner)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def test_wrappers_and_omitted_end_tags_keep_the_article(page):
     assert main_text(page) == LONG
 
 
+def test_menus_in_plain_elements_are_not_main_text():
+    menu = "".join(f"<div>Item {i}</div>" for i in range(9))
+    assert main_text(f"<body>{menu}<div>{LONG}</div><div>Short.</div><div>{LONG}</div>{menu}</body>") == f"{LONG}\nShort.\n{LONG}"
+
+
 def test_every_page_has_a_row(spark):
     long = "<article>" + "<p>word</p>" * 50_000 + "</article>"
     pages = spark.createDataFrame([(1, "u", None, "c"), (1, "u", None, "c"), (2, None, long, "c")], "page_id long, url string, html string, text string")
