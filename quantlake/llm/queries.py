@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.llm import decontamination, exact_dedup, language_id, main_text, near_dedup, piece_encoding, repeated_passages, secret_scan, token_counts, toxicity
+from quantlake.llm import collocations, decontamination, exact_dedup, language_id, main_text, near_dedup, piece_encoding, repeated_passages, secret_scan, token_counts, toxicity
 from quantlake.sources.tables import read_table
 
 
@@ -105,3 +105,8 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"))
