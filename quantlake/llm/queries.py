@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.llm import collocations, decontamination, exact_dedup, language_id, main_text, near_dedup, piece_encoding, repeated_passages, secret_scan, token_counts, toxicity
+from quantlake.llm import collocations, decontamination, exact_dedup, language_id, main_text, near_dedup, piece_encoding, quality, repeated_passages, secret_scan, token_counts, toxicity
 from quantlake.sources.tables import read_table
 
 
@@ -110,3 +110,11 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return collocations.find_collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of every document, and whether it is good enough to train on."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    model = quality.train(documents.select("doc_id", "text").join(known, "doc_id"))
+    return quality.judge_texts(documents, model)
