@@ -13,23 +13,31 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quantlake.llm.rows import map_batches
+from quantlake.session import ship_package
+from quantlake.sources.staging import stage
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 KEEP_AT = 0.5
 #: The classifier learns from about this many labelled texts, chosen by a hash of their ids.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 #: Bits of the hash of an n-gram. Words have the lower half of the features, characters the upper.
 BITS = 16
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
+#: The sample is bounded, so a few tasks hold it, however many read the texts.
+SAMPLE_TASKS = 12
 REPEATED_WINDOW = 8
+FEATURES = "label double, calibrates boolean, places array<int>, values array<double>"
 
 _SYMBOLS = np.array([ord(c) for c in "#*$%&|<>"])
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -110,14 +118,14 @@ class TextChunk:
         """For each text the sum of its features times ``weights``."""
         return sum(self._per_text(owners, weights[features] * share) for owners, features, share in self.ngrams())
 
-    def vectors(self) -> Iterator[tuple[list[int], list[float]]]:
+    def vectors(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The features of each text: places in order, and values."""
         owners, features, shares = (np.concatenate(parts) for parts in zip(*self.ngrams()))
         keys, at = np.unique(owners << BITS | features, return_inverse=True)
         values = np.bincount(at, shares, len(keys))
         edges = np.searchsorted(keys, np.arange(len(self.texts) + 1) << BITS)
         for start, end in zip(edges[:-1], edges[1:]):
-            yield (keys[start:end] & ((1 << BITS) - 1)).tolist(), values[start:end].tolist()
+            yield keys[start:end] & ((1 << BITS) - 1), values[start:end]
 
 
 def text_chunks(texts: list[str | None], size: int = CHUNK_CHARS) -> Iterator[TextChunk]:
@@ -154,28 +162,32 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     sample = known.where(place < int(share * 1_000_000)).withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0)
 
-    def features(rows: dict[str, list]) -> dict[str, list]:
-        places, values = zip(*(vector for chunk in text_chunks(rows["text"]) for vector in chunk.vectors()))
-        return {"label": rows["label"], "calibrates": rows["calibrates"], "places": places, "values": values}
+    target = to_arrow_schema(StructType.fromDDL(FEATURES))
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for chunk in text_chunks(batch.column("text").to_pylist()):
+                part = batch.slice(start, len(chunk.texts))
+                places, values = zip(*chunk.vectors())
+                yield pa.RecordBatch.from_pydict({"label": part.column("label"), "calibrates": part.column("calibrates"), "places": places, "values": values}, schema=target)
+                start += len(chunk.texts)
 
     vector = F.udf(lambda places, values: Vectors.sparse(1 << BITS, places, values), VectorUDT())
-    encoded = map_batches(sample.select("text", "label", "calibrates"), features, "label double, calibrates boolean, places array<int>, values array<double>")
-    rows = encoded.select("label", "calibrates", vector("places", "values").alias("features")).persist()
-    try:
-        learned = rows.where("not calibrates")
-        kinds = [r.label for r in learned.select("label").distinct().collect()]
-        if len(kinds) < 2:
-            return QualityModel(np.zeros(1 << BITS), 0.0, -30.0 if kinds == [0.0] else 30.0)
-        model = LogisticRegression(maxIter=50, regParam=0.01).fit(learned)
-        weights = model.coefficients.toArray()
-        margin = F.udf(lambda f: Vectors.dense([float(f.dot(weights))]), VectorUDT())
-        checked = rows.where("calibrates").select("label", margin("features").alias("features"))
-        if checked.select("label").distinct().count() < 2:
-            return QualityModel(weights, 1.0, model.intercept)
-        line = LogisticRegression(regParam=0.001).fit(checked)
-        return QualityModel(weights, float(line.coefficients[0]), line.intercept)
-    finally:
-        rows.unpersist()
+    ship_package(labelled.sparkSession)
+    encoded = stage(sample.select("text", "label", "calibrates").repartition(SAMPLE_TASKS).mapInArrow(features, FEATURES), "quality-features")
+    rows = encoded.select("label", "calibrates", vector("places", "values").alias("features"))
+    learned = rows.where("not calibrates")
+    kinds = [r.label for r in encoded.where("not calibrates").select("label").distinct().collect()]
+    if len(kinds) < 2:
+        return QualityModel(np.zeros(1 << BITS), 0.0, -30.0 if kinds == [0.0] else 30.0)
+    model = LogisticRegression(maxIter=40, regParam=0.01).fit(learned)
+    weights = model.coefficients.toArray()
+    if encoded.where("calibrates").select("label").distinct().count() < 2:
+        return QualityModel(weights, 1.0, model.intercept)
+    margin = F.udf(lambda places, values: Vectors.dense([float(np.dot(weights[places], values))]), VectorUDT())
+    line = LogisticRegression(regParam=0.001).fit(encoded.where("calibrates").select("label", margin("places", "values").alias("features")))
+    return QualityModel(weights, float(line.coefficients[0]), line.intercept)
 
 
 def judge_texts(docs: DataFrame, model: QualityModel) -> DataFrame:

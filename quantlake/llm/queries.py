@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.llm import collocations, decontamination, exact_dedup, language_id, main_text, near_dedup, piece_encoding, quality, repeated_passages, secret_scan, token_counts, toxicity
+from quantlake.llm import collocations, decontamination, exact_dedup, language_id, main_text, near_dedup, piece_encoding, quality, repeated_passages, secret_scan, token_alignment, token_counts, toxicity
 from quantlake.sources.tables import read_table
 
 
@@ -84,8 +84,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.group_near_copies(read_table(spark, data_dir, "documents"))
 
 
-def vocabulary_path(path: str | None = None) -> str:
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def vocabulary_path(path: str | None = None, name: str = "piece_bpe_32k.model") -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -118,3 +118,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     model = quality.train(documents.select("doc_id", "text").join(known, "doc_id"))
     return quality.judge_texts(documents, model)
+
+
+def token_correspondence(spark: SparkSession, data_dir: str, byte_path: str | None = None, piece_path: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, with a digest of the groups."""
+    paths = vocabulary_path(byte_path, "byte_bpe_50k.json"), vocabulary_path(piece_path)
+    aligned = token_alignment.align_documents(read_table(spark, data_dir, "documents"), *paths)
+    return aligned.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
