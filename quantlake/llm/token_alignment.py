@@ -33,7 +33,7 @@ from quantlake.sources.staging import stage
 #: Pairs that every worker keeps in memory, at about 16 bytes each.
 INDEXED_PAIRS = 1 << 22
 #: Tokens that are aligned at once.
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: How byte-level BPE splits a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
