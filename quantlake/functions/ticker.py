@@ -25,12 +25,6 @@ def is_number(field: Column) -> Column:
     return kind.isin(*_NUMERIC_SCHEMAS) | kind.startswith("DECIMAL")
 
 
-def integer_text(field: Column) -> Column:
-    """The digits of a JSON integer field, NULL for any other value."""
-    kind = F.schema_of_variant(field)
-    return F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.to_json(field))
-
-
 def is_string(field: Column) -> Column:
     """True when a VARIANT field holds a JSON string."""
     return F.schema_of_variant(field) == F.lit("STRING")

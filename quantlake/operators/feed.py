@@ -15,7 +15,7 @@ import weakref
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.functions.ticker import integer_text, market_of_topic, parse_ticker, provider_of_topic, topic_of, usable
+from quantlake.functions.ticker import market_of_topic, parse_ticker, provider_of_topic, topic_of, usable
 
 # Largest subscription grid that is broadcast to the record scan; larger grids are
 # shuffle-joined instead.
@@ -120,13 +120,11 @@ def subscribed_ticks(records: DataFrame, grid: DataFrame, number_text: bool = Fa
         F.col("t.close_dec").alias("close_dec"),
     ]
     if number_text:
-        text = F.col("value").cast("string")
-        cols += [
-            integer_text(F.col("t.close_v")).alias("close_int"),
-            integer_text(F.col("t.percentage_v")).alias("percentage_int"),
-            F.get_json_object(text, "$.close").try_cast("double").alias("close_num"),
-            F.when(F.col("t.percentage").isNotNull(), F.get_json_object(text, "$.percentage").try_cast("double")).alias("percentage_num"),
-        ]
+        # Read as text, a number keeps all its digits; of a repeated key the last counts here too.
+        text = F.from_json(F.col("value").cast("string"), "close string, percentage string")
+        for name in ("close", "percentage"):
+            number = F.when(F.col(f"t.{name}").isNotNull(), text[name])
+            cols += [F.when(number.rlike("^-?[0-9]+$"), number).alias(f"{name}_int"), number.try_cast("double").alias(f"{name}_num")]
     return ticks.select(*cols)
 
 

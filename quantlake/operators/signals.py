@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake.sources.staging import stage
@@ -29,6 +29,7 @@ BLOCK_TICKS = 1 << 16
 # Closes are split into multiples of this unit and an exact rest below it.
 CLOSE_UNIT = 10**12
 REST_DECIMAL = "decimal(30,18)"
+UNITS_DECIMAL = "decimal(26,0)"
 SIGNAL_COLUMNS = [*KEY, "topic", "partition", "offset", "ts", "datetime", "percentage", "close", "sma", "signal"]
 
 
@@ -78,6 +79,12 @@ def with_context_blocks(t: DataFrame, block_ticks: int, context: int) -> DataFra
     return t.select("*", F.inline(F.when(tail, F.array(own, nxt)).otherwise(F.array(own))))
 
 
+def whole_units(value: Column) -> Column:
+    """How often ``CLOSE_UNIT`` goes into a whole decimal, dropping the rest."""
+    unit = F.lit(CLOSE_UNIT).cast("decimal(13,0)")
+    return ((value - value % unit) / unit).cast(UNITS_DECIMAL)
+
+
 def rolling_sma(
     ticks: DataFrame,
     window: int = WINDOW_TICKS,
@@ -90,30 +97,43 @@ def rolling_sma(
 
     Positions are cut into blocks of ``block_ticks``; the last ``window`` ticks of a block
     are copied into the next block as context, so ``lag`` finds the running total just
-    before each window inside one block. Totals are exact for closes below 10^20 with up
-    to 18 decimals; larger closes count as doubles.
+    before each window inside one block. A close has three parts with a total each: the
+    rest below 10^12 with up to 18 decimals, the multiple of 10^12, and the whole value from
+    10^38 on. The first two are exact decimals, so nothing of a close stays in the totals once
+    it has left the window. Only closes of the third kind are added up as doubles.
     """
     t = with_context_blocks(with_positions(ticks, chunk_seconds, range_chunks), block_ticks, window)
     unit = F.lit(CLOSE_UNIT).cast("decimal(13,0)")
-    small = F.abs("close") < CLOSE_UNIT
-    rest = F.when(small, F.col("close_dec")).otherwise(F.coalesce(F.col("close_dec") % unit, F.lit(0))).cast(REST_DECIMAL)
-    units = F.when(small, 0.0).otherwise(F.coalesce((F.col("close_dec") - F.col("close_dec") % unit).cast("double"), F.col("close")) / CLOSE_UNIT)
-    t = t.withColumn("_rest", rest).withColumn("_units", units)
+    whole = F.col("close").try_cast("decimal(38,0)")
+    rest = F.coalesce(F.col("close_dec") % unit, whole % unit, F.lit(0)).cast(REST_DECIMAL)
+    units = F.coalesce(F.when(F.abs("close") < CLOSE_UNIT, F.lit(0)), whole_units((F.col("close_dec") - F.col("close_dec") % unit).cast("decimal(38,0)")), whole_units(whole), F.lit(0))
+    beyond = F.coalesce(F.col("close_dec").cast("double"), whole.cast("double")).isNull()
+    t = t.withColumn("_rest", rest).withColumn("_units", units.cast(UNITS_DECIMAL))
+    t = t.withColumn("_beyond", F.when(beyond, F.col("close")).otherwise(0.0)).withColumn("_n_beyond", beyond.cast("int"))
 
     block = Window.partitionBy(*KEY, "_blk").orderBy("_g")
     to_here = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for part in ["_rest", "_units"]:
+    parts = ["_rest", "_units", "_beyond", "_n_beyond"]
+    for part in parts:
         t = t.withColumn(f"{part}_total", F.sum(part).over(to_here))
-    for part in ["_rest", "_units"]:
+    # A block's total needs no more digits; with more, Spark would round differences.
+    t = t.withColumn("_rest_total", F.col("_rest_total").cast("decimal(36,18)")).withColumn("_units_total", F.col("_units_total").cast("decimal(34,0)"))
+    for part in parts:
         t = t.withColumn(f"{part}_sum", F.col(f"{part}_total") - F.coalesce(F.lag(f"{part}_total", window).over(block), F.lit(0)))
     n = F.least(F.col("_g"), F.lit(window)).cast("int")
-    rest_above = F.col("_rest") * n.cast(f"decimal({len(str(window))},0)") - F.col("_rest_sum")
-    units_above = F.col("_units") * n - F.col("_units_sum")
+    times = n.cast(f"decimal({len(str(window))},0)")
+    rest_above = (F.col("_rest") * times - F.col("_rest_sum")).cast("decimal(35,18)")
+    units_above = F.col("_units") * times - F.col("_units_sum")
+    # Rests amount to less than 10^12 for each tick of the window, so further apart units decide.
+    near = F.abs(units_above) <= 2 * window
+    exactly_above = F.when(near, units_above.cast(f"decimal({len(str(2 * window))},0)") * unit + rest_above > 0).otherwise(units_above > 0)
+    plain = F.col("_n_beyond_sum") == 0
+    mean = (F.col("_units_sum").cast("double") * CLOSE_UNIT + F.col("_rest_sum").cast("double") + F.when(plain, 0.0).otherwise(F.col("_beyond_sum"))) / n
     return (
         t.where(~F.col("_ctx"))
         .withColumn("n_window", n)
-        .withColumn("sma", (F.col("_units_sum") * CLOSE_UNIT + F.col("_rest_sum").cast("double")) / n)
-        .withColumn("above", F.when(units_above == 0, rest_above > 0).otherwise(units_above * CLOSE_UNIT + rest_above.cast("double") > 0))
+        .withColumn("sma", mean)
+        .withColumn("above", F.when(plain, exactly_above).otherwise(F.col("close") > F.col("sma")))
         .select(*ticks.columns, "n_window", "sma", "above")
     )
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from quantlake.operators import feed
 from quantlake.operators.arbitrage import arbitrage_alerts
 from quantlake.session import scratch_path
-from quantlake.sources.files import make_folder
 from quantlake.sources.tables import read_table
 from quantlake.streaming import arbitrage as arbitrage_stream
 from quantlake.streaming import feed as feed_stream
@@ -70,28 +69,12 @@ def stream_sma_signal(spark: SparkSession, data_dir: str, work_dir: str | None =
     return signal_rows(spark, f"{work}/signals")
 
 
-def run_board(spark: SparkSession, signal_dir: str, board_dir: str, checkpoint: str) -> None:
-    """Maintain the latest-price board from the signal consumer's folder read as a stream; each
-    trigger rewrites the keyed board table (one row per provider and market)."""
-    make_folder(spark, board_dir)
-    signals = spark.readStream.schema(f"{signal_stream.SIGNAL_SCHEMA}, batch long").parquet(f"{signal_dir}/rows")
-
-    def write_board(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(board_dir)
-
-    q = (
-        signal_stream.board_stream(signals).writeStream.outputMode("complete").foreachBatch(write_board)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    run_available(q)
-
-
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of latest prices, maintained from the live signals."""
     work = scratch_path(spark, "board-stream")
     stream_sma_signal(spark, data_dir, work)
-    run_board(spark, f"{work}/signals", f"{work}/board", f"{work}/checkpoint/board")
-    return spark.read.schema(signal_stream.BOARD_SCHEMA).parquet(f"{work}/board")
+    signal_stream.refresh_board(spark, f"{work}/signals", f"{work}/board")
+    return signal_stream.latest_prices(spark, f"{work}/board")
 
 
 def stream_ema_signal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +122,7 @@ def ingest_tick_feed(spark: SparkSession, data_dir: str, trigger_seconds: int =
 def publish_ticks(spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
     """Publish landed ticker snapshots, one topic per provider and market, keyed by
     market: the feed is landed first (once per path and line), then its rows stream to
-    the topics. Offline the topic sink is Parquet partitioned by topic, read back here."""
+    the topics. Offline the topic sink is Parquet partitioned by topic. Returns the records."""
     work = scratch_path(spark, "publish")
     feed_dir = _run_feed(spark, data_dir, work, 5)
     records = feed_stream.as_broker_records(feed_stream.feed_stream(spark, feed_dir))
@@ -148,4 +131,6 @@ def publish_ticks(spark: SparkSession, data_dir: str, bootstrap_servers: str | N
         q.processAllAvailable()
     finally:
         q.stop()
+    if bootstrap_servers:
+        return feed_stream.as_broker_records(feed_stream.read_feed(spark, feed_dir))
     return spark.read.schema("key binary, value binary, topic string").parquet(f"{work}/topics").select("topic", "key", "value")

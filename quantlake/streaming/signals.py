@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quantlake.operators import feed
 from quantlake.operators.signals import EMA_SPAN, KEY, ORDER, SIGNAL_COLUMNS, WINDOW_TICKS, rolling_ema, rolling_sma, sma_signal
+from quantlake.sources.versions import current_version, read_version, write_version
 from quantlake.streaming import history
 
 _TICK = "provider string, symbol string, topic string, partition int, offset long, ts timestamp"
@@ -36,10 +37,21 @@ def start_ema_signals(records: DataFrame, grid: DataFrame, folder: str, checkpoi
     return history.start(feed.subscribed_ticks(records, grid), compute, look_back, folder, checkpoint, trigger_seconds=trigger_seconds)
 
 
-def board_stream(signals: DataFrame) -> DataFrame:
-    """Latest close, datetime and signal per key from a stream of signal rows with their
-    ``batch``; a later-arriving but earlier-ordered tick never replaces a later one, and of a
-    tick's rows the newest counts."""
-    values = ["close", "datetime", "signal", "ts", "topic", "partition", "offset"]
-    order = F.struct(*ORDER, "batch")
-    return signals.groupBy(*KEY).agg(F.max_by(F.struct(*values), order).alias("_last")).select(*KEY, *[f"_last.{c}" for c in values])
+def refresh_board(spark: SparkSession, folder: str, board: str) -> None:
+    """Bring the board up to date with the signals under ``folder``: of each market the latest
+    tick. Only signals that the last board hasn't seen are read, and readers of ``board`` find
+    the old one until the new one is complete."""
+    last, seen = current_version(spark, folder), current_version(spark, board)
+    if last is None or last == seen:
+        return
+    values = ["close", "datetime", "signal", "ts", "topic", "partition", "offset", "batch"]
+    new = history.current_rows(spark, folder, f"{SIGNAL_SCHEMA}, batch long", since=-1 if seen is None else seen).select(*KEY, *values)
+    known = new.unionByName(read_version(spark, board, f"{BOARD_SCHEMA}, batch long"))
+    # Of a tick's rows the newest counts.
+    latest = known.groupBy(*KEY).agg(F.max_by(F.struct(*values), F.struct(*ORDER, "batch")).alias("last"))
+    write_version(latest.select(*KEY, *[f"last.{c}" for c in values]), board, last)
+
+
+def latest_prices(spark: SparkSession, board: str) -> DataFrame:
+    """The board of latest prices: close, datetime and signal of each market's last tick."""
+    return read_version(spark, board, BOARD_SCHEMA)

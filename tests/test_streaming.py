@@ -1,17 +1,20 @@
 """Streaming consumers equal their batch jobs over several micro-batches and a restart."""
 
+import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from quantlake.operators import feed
+from quantlake.operators import feed, signals
 from quantlake.plans import streams, ticks
 from quantlake.sources.tables import read_table
+from quantlake.streaming import history
 from quantlake.streaming import signals as signal_stream
 from quantlake.streaming import spread as spread_stream
-from quantlake.streaming.history import current_rows
+from quantlake.streaming.history import blocks_of, current_rows
 from quantlake.streaming.sources import record_file_stream, run_available
+from tests.builders import records, subscriptions
 from tests.compare import assert_same_rows
 
 KEYS = ["topic", "partition", "offset"]
@@ -39,13 +42,42 @@ def test_signals_and_board_of_scattered_records_equal_batch_across_a_restart(spa
         for name in part:
             os.link(f"{scattered}/tick_messages.parquet/{name}", f"{source}/{name}")
         streams.run_sma_consumer(spark, record_file_stream(spark, source, max_files_per_trigger=1), grid, *paths)
-        streams.run_board(spark, paths[0], f"{workdir}/board", f"{workdir}/ck/board")
+        signal_stream.refresh_board(spark, paths[0], f"{workdir}/board")
     assert_same_rows(streams.signal_rows(spark, paths[0]).toPandas(), ticks.sma_signal(spark, scattered).toPandas())
     board = ticks.latest_price_board(spark, scattered)
-    assert_same_rows(spark.read.parquet(f"{workdir}/board").select(*board.columns).toPandas(), board.toPandas())
+    assert_same_rows(signal_stream.latest_prices(spark, f"{workdir}/board").select(*board.columns).toPandas(), board.toPandas())
     assert spark.read.parquet(paths[1]).count() == feed.quarantine_bad_ticks(ticks.records(spark, scattered), grid).count()
 
 
+def test_blocks_stay_few():
+    for batches in (0, 1, 7, 8, 9, 500, 1_000_000):
+        blocks = blocks_of(batches)
+        assert [b for block in blocks for b in block][1:-1:2] == [start for start, _ in blocks[1:]] and (blocks or [(0, 0)])[-1][1] == batches
+        assert len(blocks) <= 7 * (1 + math.log(max(1, batches), 8))
+
+
+def test_many_micro_batches_leave_few_files_and_equal_batch(spark, workdir, monkeypatch):
+    """Made-up ticks, one file each, some of them late; every third block is merged."""
+    monkeypatch.setattr(history, "FANOUT", 3)
+    grid = feed.subscription_grid(subscriptions(spark, [("orbix", ["BTC/USDT"], True)]))
+    times = [1, 9, 4, 90_000, 6, 90_001, 3, 90_002, 7]
+    made = records(spark, [("orbix_BTCUSDT", i, t, {"symbol": "BTC/USDT", "close": 10 + i % 3}) for i, t in enumerate(times)])
+    source, folder = f"{workdir}/source", f"{workdir}/signals"
+    for i in range(len(times)):
+        made.where(F.col("offset") == i).coalesce(1).write.mode("append").parquet(source)
+        if i in (1, 8):
+            stream = record_file_stream(spark, source, max_files_per_trigger=1)
+            run_available(signal_stream.start_sma_signals(stream, grid, folder, f"{workdir}/ck", window=3))
+            signal_stream.refresh_board(spark, folder, f"{workdir}/board")
+    want = signals.sma_signal(signals.rolling_sma(feed.subscribed_ticks(made, grid), 3)).select(*signals.SIGNAL_COLUMNS)
+    assert_same_rows(current_rows(spark, folder, signal_stream.SIGNAL_SCHEMA).toPandas(), want.toPandas())
+    assert [r.offset for r in signal_stream.latest_prices(spark, f"{workdir}/board").collect()] == [7]
+    # Merged twice over; the single blocks of the turn before are gone.
+    blocks = os.listdir(f"{folder}/rows")
+    assert "block=b0-9" in blocks and "block=b5-6" not in blocks
+    assert len([m for m in os.listdir(f"{folder}/finished") if not m.startswith(".")]) == 1
+
+
 def test_ema_of_scattered_records_equals_batch(spark, scattered, workdir):
     run_available(signal_stream.start_ema_signals(_one_file_at_a_time(spark, scattered), ticks.grid(spark, scattered), f"{workdir}/ema", f"{workdir}/ck"))
     got = current_rows(spark, f"{workdir}/ema", signal_stream.EMA_SCHEMA).toPandas()
