@@ -73,10 +73,8 @@ def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.yearly_summary(lake(spark, data_dir))
 
 
-def summary_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The four lines the yearly analysis prints per coin and year, also written to a
-    text sink (``out_dir``, a fresh shared folder by default)."""
-    s = summary.yearly_summary(lake(spark, data_dir))
+def summary_lines(rows: DataFrame) -> DataFrame:
+    """The four lines the yearly analysis prints for each coin and year of lake rows."""
     templates = [
         ("Maximum Price in the Year: ", "max_price", " with $"),
         ("Minimum Price in the Year: ", "min_price", " with $"),
@@ -97,7 +95,13 @@ def summary_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None
             for i, (head, value, mid) in enumerate(templates)
         ]
     )
-    report = s.select("coin", "year", F.inline(lines))
+    return summary.yearly_summary(rows).select("coin", "year", F.inline(lines))
+
+
+def summary_report_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The four lines the yearly analysis prints per coin and year, also written to a
+    text sink (``out_dir``, a fresh shared folder by default)."""
+    report = summary_lines(lake(spark, data_dir))
     return write_text_lines(report, out_dir or scratch_path(spark, "summary-report"), ["coin", "year", "line_no"])
 
 
@@ -141,15 +145,17 @@ def count_anomalies(
     return anomalies.count_anomalies(rows, timeframe, anomaly_percent)
 
 
+def anomaly_lines(counts: DataFrame) -> DataFrame:
+    """The line the anomaly job prints for each series of ``count_anomalies``."""
+    return counts.select("coin", "year", F.concat(F.lit("Number of anomalies detected: "), F.col("anomalies").cast("string")).alias("line"))
+
+
 def anomaly_report_lines(
     spark: SparkSession, data_dir: str, timeframe: str = "1d", anomaly_percent: float = 5.0, out_dir: str | None = None
 ) -> DataFrame:
     """The line the anomaly job prints for each coin and year label, also written to a
     text sink."""
-    counts = anomalies.count_anomalies(lake(spark, data_dir), timeframe, anomaly_percent)
-    report = counts.select(
-        "coin", "year", F.concat(F.lit("Number of anomalies detected: "), F.col("anomalies").cast("string")).alias("line")
-    )
+    report = anomaly_lines(anomalies.count_anomalies(lake(spark, data_dir), timeframe, anomaly_percent))
     return write_text_lines(report, out_dir or scratch_path(spark, "anomaly-report"), ["coin", "year"])
 
 
@@ -196,35 +202,37 @@ def align_coin_pair(spark: SparkSession, data_dir: str, year: int = 2022, coin_a
     return correlation.align_coin_pair(correlation.coin_panel(lake(spark, data_dir), year, [coin_a, coin_b]), coin_a, coin_b)
 
 
-def _staged_daily(spark: SparkSession, data_dir: str, year: int | None = None, coins: list[str] | None = None) -> DataFrame:
-    """Daily mean closes, aggregated once from the minute candles and staged (the
-    correlation reads them three times: pair list and both join sides)."""
-    rows = lake(spark, data_dir, coins)
-    if year is not None:
-        rows = rows.where(F.col("year") == year)
-    return stage(daily.daily_mean_close(rows), "daily-close")
+def correlate(rows: DataFrame) -> DataFrame:
+    """Correlation of daily mean close for every coin pair of each year label of lake rows. The
+    daily closes are aggregated once and staged, since the pair list and both sides of the
+    join read them."""
+    return correlation.correlation_from_daily(stage(daily.daily_mean_close(rows), "daily-close"))
 
 
 def pairwise_correlation(spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = DEFAULT_COINS) -> DataFrame:
     """The correlation job: every pair of the listed coins with data in ``year``."""
-    return correlation.correlation_from_daily(_staged_daily(spark, data_dir, year, coins)).drop("year")
+    return correlate(lake(spark, data_dir, coins).where(F.col("year") == year)).drop("year")
 
 
 def correlation_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of daily mean close for every coin pair of every year label."""
-    return correlation.correlation_from_daily(_staged_daily(spark, data_dir))
+    return correlate(lake(spark, data_dir))
 
 
-def correlation_report_lines(
-    spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = DEFAULT_COINS, out_dir: str | None = None
-) -> DataFrame:
-    """The lines the correlation job prints, one per pair, also written to a text sink."""
-    c = pairwise_correlation(spark, data_dir, year, coins)
+def correlation_lines(correlations: DataFrame) -> DataFrame:
+    """The line the correlation job prints for each pair."""
     line = F.concat(
         F.lit("Correlation between "), F.col("coin_a"), F.lit(" and "), F.col("coin_b"), F.lit(": "),
         or_none(shortest_text(F.col("correlation"))),
     )
-    report = c.select("coin_a", "coin_b", line.alias("line"))
+    return correlations.select("coin_a", "coin_b", line.alias("line"))
+
+
+def correlation_report_lines(
+    spark: SparkSession, data_dir: str, year: int = 2022, coins: list[str] = DEFAULT_COINS, out_dir: str | None = None
+) -> DataFrame:
+    """The lines the correlation job prints, one per pair, also written to a text sink."""
+    report = correlation_lines(pairwise_correlation(spark, data_dir, year, coins))
     return write_text_lines(report, out_dir or scratch_path(spark, "correlation-report"), ["coin_a", "coin_b"])
 
 

@@ -6,15 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantlake.plans.candles import DEFAULT_COINS
 from quantlake.session import scratch_path, use_utc
 from quantlake.sources.lake import ingest_landed_candles, scan_lake, try_scan_coin_year, write_lake
 from quantlake.sources.landing import lake_rows
 from quantlake.sources.tables import read_table
 
-# Coins the ingest loads by default.
-DEFAULT_COINS = ["BNB", "BTC", "DOGE", "ETH", "SOL", "USDC", "XRP"]
-
-
 def ingest_all_coins(spark: SparkSession, landing_root: str, lake_root: str, coins: list[str] = DEFAULT_COINS) -> DataFrame:
     """Ingest every landed CSV file of the listed coins, then read the lake back."""
     use_utc(spark)
