@@ -26,7 +26,10 @@ WINDOW_LINES = 3
 #: Characters in a window from which on it is running text; on a page without such a window all text is.
 SURGE_CHARS = 80
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.DOTALL)
+#: A comment, a tag or a declaration. Only behind an equals sign does a quote open a value; without
+#: one a tag ends at the first ">". What has no end runs to that of the page, so each character is
+#: read once.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.DOTALL)
 #: Elements whose content isn't text of the page.
 HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "canvas", "audio", "video", "textarea", "select", "button", "title"}
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
@@ -54,7 +57,7 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 def _surrounds(name: str, attributes: str) -> bool:
     if name in AROUND:
         return True
-    if not attributes or name in ("html", "body", "main", "article"):
+    if not attributes or name in ("html", "body", "main", "article") or name in INLINE:
         return False
     return any(word in AROUND_WORDS for value in NAMED.findall(attributes) for word in value.strip("\"'").lower().split())
 
@@ -127,7 +130,8 @@ class _Page:
             return
         self.names.append(name)
         self.parents.append(self.open[-1])
-        self.around.append(_surrounds(name, attributes))
+        # A header in an article holds its headline.
+        self.around.append(_surrounds(name, attributes) and not (name == "header" and self.counts["article"] > 0))
         self.open.append(len(self.names) - 1)
         self.counts[name] += 1
         self.hidden += name in HIDDEN

@@ -1,5 +1,7 @@
 """Main text of small pages."""
 
+import time
+
 import pytest
 
 from quantlake.llm.main_text import extract_main_text, main_text
@@ -46,3 +48,22 @@ def test_every_page_has_a_row(spark):
     got = extract_main_text(pages).collect()
     assert sorted(len(r.text) for r in got) == [0, 0, 249_999]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    "<article><p title=it's>{0}</p></article>", '<article><p class=x">{0}</p></article>', '<article><p class="a > b">{0}</p></article>',
+    "<article><header><p>{0}</p></header></article>", '<article><p>{0}</p></article><p class="never closed',
+])
+def test_untidy_tags_lose_nothing(page):
+    assert main_text(page.format(LONG)) == LONG
+
+
+def test_code_keeps_its_comments():
+    assert main_text('<article><pre>x = 1 <span class="token comment"># one</span> more</pre></article>') == "x = 1 # one more"
+
+
+@pytest.mark.parametrize("part", ["<x", "<!", '<a b="', "<p class='", "<b>", "= "])
+def test_long_untidy_pages_take_linear_time(part):
+    start = time.process_time()
+    assert main_text(f"<article><p>{LONG}</p></article><div " + part * (1_000_000 // len(part))).startswith(LONG)
+    assert time.process_time() - start < 10
