@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantlake.operators.repair import repair_candles
+from quantlake.plans.backfill import backfill_candles
 from quantlake.plans.candles import DEFAULT_COINS
 from quantlake.session import scratch_path, use_utc
 from quantlake.sources.lake import ingest_landed_candles, scan_lake, try_scan_coin_year, write_lake
 from quantlake.sources.landing import lake_rows
+from quantlake.sources.snapshots import read_partitions, replace_partitions
 from quantlake.sources.tables import read_table
 
 def ingest_all_coins(spark: SparkSession, landing_root: str, lake_root: str, coins: list[str] = DEFAULT_COINS) -> DataFrame:
@@ -52,3 +55,12 @@ def scan_coin_year(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def repair_candle_lake(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Fill a lake with one sound candle per market and minute, from landed files and, where they
+    have gaps, the exchange backfill. Analyses may read it meanwhile: each coin-year changes at once."""
+    root = lake_root or scratch_path(spark, "repaired-lake")
+    rows = repair_candles(read_table(spark, data_dir, "candle_csv"), backfill_candles(spark, data_dir))
+    replace_partitions(rows, root, ["coin", "year"])
+    return read_partitions(spark, root, rows.schema, ["coin", "year"])

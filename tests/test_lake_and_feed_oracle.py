@@ -10,6 +10,7 @@ from tests.compare import check_against_sql
 CASES = {
     "scan_coin_year": (lake.scan_coin_year, lake_sql.SCAN_COIN_YEAR_SQL),
     "ingest_tick_feed": (streams.ingest_tick_feed, streams_sql.INGEST_TICK_FEED_SQL),
+    "repair_candle_lake": (lake.repair_candle_lake, lake_sql.REPAIR_CANDLE_LAKE_SQL),
     "publish_ticks": (streams.publish_ticks, streams_sql.PUBLISH_TICKS_SQL),
 }
 
