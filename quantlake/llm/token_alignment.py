@@ -33,7 +33,9 @@ from quantlake.sources.staging import stage
 #: Pairs that every worker keeps in memory, at about 16 bytes each.
 INDEXED_PAIRS = 1 << 22
 #: Tokens that are aligned at once.
-CHUNK_TOKENS = 1 << 18
+CHUNK_TOKENS = 1 << 17
+#: Texts that are encoded before their ids are handed on.
+CHUNK_TEXTS = 500
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: How byte-level BPE splits a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -168,30 +170,36 @@ class PairIndex:
         return np.where(known, places, -1)
 
 
-def encode_texts(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    """``doc_id, a, b`` for every row of ``docs``: its ids as 32-bit integers in binary form."""
+def encode_texts(docs: DataFrame, tokenizers: TokenizerPair, kind: np.dtype) -> DataFrame:
+    """``doc_id, a, b`` for every row of ``docs``: its ids as integers of ``kind`` in binary form."""
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
 
-    def work(rows: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {"doc_id": rows["doc_id"], "a": [], "b": []}
-        for text in rows["text"]:
-            for name, ids in zip("ab", shared.value.encode(text)):
-                out[name].append(np.array(ids, np.int32).tobytes())
-        return out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, CHUNK_TEXTS):
+                part = batch.slice(start, CHUNK_TEXTS)
+                ids = [[np.array(i, kind).tobytes() for i in shared.value.encode(text.as_py())] for text in part.column("text")]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array([pair[side] for pair in ids], pa.binary()) for side in (0, 1))], ["doc_id", "a", "b"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, a binary, b binary")
+
 
-    return map_batches(docs.select("doc_id", "text"), work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, a binary, b binary")
+def _ids(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts of a binary column, read in place, and their number by text."""
+    column = column.cast(pa.large_binary())
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    values = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    return values.view(kind), np.diff(bounds) // kind.itemsize
 
 
-def _chunks(batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Alignment, np.ndarray, np.ndarray]]:
+def _chunks(batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray], kind: np.dtype) -> Iterator[tuple[pa.RecordBatch, Alignment, np.ndarray, np.ndarray]]:
     """A batch of encoded texts in slices of bounded size, each with its alignment and token numbers."""
-    lengths = np.array([len(a) // 4 for a in batch.column("a").to_pylist()], np.int64)
-    chunk = np.cumsum(lengths) // CHUNK_TOKENS
+    chunk = np.cumsum(_ids(batch.column("a"), kind)[1]) // CHUNK_TOKENS
     edges = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), batch.num_rows]
     for start, end in zip(edges, edges[1:]):
         part = batch.slice(start, end - start)
-        (a, n_a), (b, n_b) = (
-            (np.frombuffer(b"".join(ids), np.int32), np.array([len(i) // 4 for i in ids], np.int64)) for ids in (part.column("a").to_pylist(), part.column("b").to_pylist())
-        )
+        (a, n_a), (b, n_b) = (_ids(part.column(side), kind) for side in "ab")
         yield part, Alignment(a, b, n_a, n_b, *sizes), n_a, n_b
 
 
@@ -208,12 +216,13 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, indexed_pa
     tokenizers = TokenizerPair.load(byte_path, piece_path)
     sizes = tuple(np.array([len(t) for t in texts], np.int64) for texts in (tokenizers.a_bytes, tokenizers.b_bytes))
     n_pieces = len(tokenizers.b_bytes)
-    encoded = stage(encode_texts(docs, tokenizers), "encoded")
+    kind = np.min_scalar_type(max(map(len, sizes)))
+    encoded = stage(encode_texts(docs, tokenizers, kind), "encoded")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                for _, alignment, _, _ in _chunks(batch, sizes):
+                for _, alignment, _, _ in _chunks(batch, sizes, kind):
                     pairs, n = np.unique(alignment.pairs, return_counts=True)
                     yield pa.RecordBatch.from_pydict({"pair": pairs, "n": n})
 
@@ -250,7 +259,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, indexed_pa
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, best = shared_counts.value
         for batch in batches:
-            for part, alignment, n_a, n_b in _chunks(batch, sizes) if batch.num_rows else ():
+            for part, alignment, n_a, n_b in _chunks(batch, sizes, kind) if batch.num_rows else ():
                 kinds, at = np.unique(alignment.pairs, return_inverse=True)
                 places = shared_index.value.find(kinds)
                 known = places >= 0
@@ -262,8 +271,8 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, indexed_pa
                 if not known.all():
                     lost = np.flatnonzero(~known[at])
                     cells, links = np.unique(np.stack([alignment.texts[lost], at[lost]]), axis=1, return_counts=True)
-                    for text, kind, k in zip(*cells.tolist(), links.tolist()):
-                        rest[text].append({"pair": int(kinds[kind]), "links": k})
+                    for text, place, k in zip(*cells.tolist(), links.tolist()):
+                        rest[text].append({"pair": int(kinds[place]), "links": k})
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column("doc_id"), "n_a": n_a, "n_b": n_b,
                     "n_groups": alignment.per_text(len(n_a), alignment.together), "n_links": alignment.per_text(len(n_a)),
