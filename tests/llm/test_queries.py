@@ -52,6 +52,7 @@ def test_exact_copies(spark, folder):
 @pytest.mark.parametrize("query, table", [
     (queries.benchmark_overlap, "documents"), (queries.toxicity_scores, "documents"), (queries.document_languages, "documents"), (queries.near_copies, "documents"),
     (queries.repeated_passages_removed, "documents"), (queries.page_texts, "pages"), (queries.piece_ids, "documents"), (queries.document_token_counts, "documents"),
+    (queries.document_quality, "documents"), (queries.token_correspondence, "documents"),
 ])
 def test_every_row_has_a_result(spark, folder, query, table):
     rows = query(spark, folder).collect()
