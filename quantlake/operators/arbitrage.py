@@ -70,3 +70,35 @@ def arbitrage_alerts(opportunities: DataFrame, quiet_seconds: int = 60) -> DataF
     return opportunities.groupBy("symbol", "buy_provider", "sell_provider", spell).agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("opportunities"), F.max("profit_pct").alias("best_profit_pct")
     ).drop("session_window")
+
+
+def arbitrage_backtest(alerts: DataFrame, quotes: DataFrame, delay_seconds: int = 5, fee: float = 0.0005, max_age_seconds: int = 60) -> DataFrame:
+    """What acting once on every alert would have earned, per market and pair of providers.
+
+    Orders arrive ``delay_seconds`` after the alert starts and trade what both providers' latest
+    quotes then offer. An attempt fails if a price or volume is missing or not above 0. An alert
+    starts with quotes of at most ``max_age_seconds``, so the latest ones are never much older,
+    and two neighbouring chunks of time hold them.
+    """
+    width = (delay_seconds + max_age_seconds) * 1_000_000
+    chunk = lambda ts: F.floor(F.unix_micros(ts) / F.lit(width)).cast("long")
+    key = ["symbol", "buy_provider", "sell_provider", "at"]
+    at = F.timestamp_micros(F.unix_micros("start_ts") + delay_seconds * 1_000_000)
+    attempts = alerts.select("symbol", "buy_provider", "sell_provider", at.alias("at"))
+    needed = attempts.select("*", F.explode(F.array("buy_provider", "sell_provider")).alias("provider")).select(
+        "*", F.explode(F.array(chunk("at") - 1, chunk("at"))).alias("chunk")
+    )
+    offered = needed.join(quotes.withColumn("chunk", chunk("ts")), ["symbol", "provider", "chunk"]).where("ts <= at")
+    latest = lambda side, values: F.max_by(F.struct(*values), F.when(F.col("provider") == F.col(side), F.struct("ts", "partition", "offset"))).alias(side[:-9])
+    trades = attempts.join(
+        offered.groupBy(*key).agg(latest("buy_provider", ["ask", "ask_volume"]), latest("sell_provider", ["bid", "bid_volume"])), key, "left"
+    )
+    quantity = F.least("buy.ask_volume", "sell.bid_volume")
+    cost = quantity * F.col("buy.ask") * (1 + fee)
+    done = F.coalesce(F.expr("buy.ask > 0 and buy.ask_volume > 0 and sell.bid > 0 and sell.bid_volume > 0"), F.lit(False))
+    trades = trades.select(*key, done.alias("done"), cost.alias("cost"), (quantity * F.col("sell.bid") * (1 - fee) - cost).alias("profit"))
+    total = lambda c: F.coalesce(F.sum(F.when(F.col("done"), F.col(c))), F.lit(0.0))
+    return trades.groupBy("symbol", "buy_provider", "sell_provider").agg(
+        F.count("*").alias("alerts"), F.count_if("done").alias("trades"), F.count_if(F.col("done") & (F.col("profit") < 0)).alias("losses"),
+        total("cost").alias("turnover"), total("profit").alias("profit"),
+    )

@@ -9,11 +9,14 @@ the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quantlake.operators import feed
 from quantlake.operators.arbitrage import arbitrage_alerts
+from quantlake.operators.recommend import train_recommender
 from quantlake.session import scratch_path
-from quantlake.sources.tables import read_table
+from quantlake.sources.staging import stage
+from quantlake.sources.tables import read_table, spread_if_undersplit
 from quantlake.streaming import arbitrage as arbitrage_stream
 from quantlake.streaming import feed as feed_stream
 from quantlake.streaming import signals as signal_stream
@@ -103,6 +106,19 @@ def stream_arbitrage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return arbitrage_alerts(current_rows(spark, f"{work}/opportunities", arbitrage_stream.OPPORTUNITY_SCHEMA, arbitrage_stream.GROUP))
 
 
+def live_recommendations(spark: SparkSession, data_dir: str, live_from: str = "2024-03-11T06:00:00Z") -> DataFrame:
+    """Buy or sell for every tick from ``live_from`` on, by a model that learned from the ticks
+    before. The model is trained once and saved; the stream rates ticks with the saved one."""
+    work = scratch_path(spark, "recommendations")
+    grid, start = _grid(spark, data_dir), F.lit(live_from).cast("timestamp")
+    records = spread_if_undersplit(read_table(spark, data_dir, "tick_messages").where(F.col("timestamp") < start))
+    trained = train_recommender(stage(feed.subscribed_ticks(records, grid), "training-ticks"), f"{work}/model")
+    live = feed.subscribed_ticks(table_stream(spark, data_dir, "tick_messages", RECORD_SCHEMA).where(F.col("timestamp") >= start), grid)
+    run_available(signal_stream.start_recommendations(live, f"{work}/model" if trained else None, f"{work}/rated", f"{work}/checkpoint"))
+    rated = current_rows(spark, f"{work}/rated", signal_stream.RECOMMENDATION_SCHEMA)
+    return rated.select("provider", "symbol", "topic", "partition", "offset", "ts", "close", "up_probability", "recommendation")
+
+
 def _run_feed(spark: SparkSession, data_dir: str, work: str, trigger_seconds: int) -> str:
     polls = table_stream(spark, data_dir, "ticker_polls", feed_stream.POLL_SCHEMA)
     q = feed_stream.start_ticker_feed(polls, f"{work}/feed", f"{work}/checkpoint/feed", trigger_seconds)

@@ -145,11 +145,14 @@ WHERE close > 0 AND gap / close * 100 >= 0.1 AND (epoch_us(ts) - epoch_us(other_
 _QUOTE_NUMBERS = ", ".join(
     f"CASE WHEN json_type(j, '$.{name}') IN {_NUMBER} THEN json_extract(j, '$.{name}')::DOUBLE END AS {name}" for name in ("ask", "bid", "askVolume", "bidVolume")
 )
-ARBITRAGE_OPPORTUNITIES_SQL = TICKS_CTE + f"""
+MARKET_QUOTES_CTE = TICKS_CTE + f"""
 , quotes AS (
   SELECT g.provider, g.symbol, d.topic, d."partition", d."offset", d."timestamp" AS ts, {_QUOTE_NUMBERS}
   FROM decoded d JOIN grid g ON g.topic = d.topic AND g.symbol = d.symbol WHERE d.sym_ok
-), pairs AS (
+)"""
+
+ARBITRAGE_OPPORTUNITIES_SQL = MARKET_QUOTES_CTE + """
+, pairs AS (
   SELECT p.*, q.provider AS other, q.ts AS q_ts, q.ask AS q_ask, q.bid AS q_bid, q.askVolume AS q_av, q.bidVolume AS q_bv
   FROM quotes p JOIN quotes q ON q.symbol = p.symbol AND q.provider <> p.provider AND (q.ts < p.ts OR (q.ts = p.ts AND q.provider < p.provider)) AND q.ts >= p.ts - INTERVAL 60 SECOND
   QUALIFY row_number() OVER (PARTITION BY p.topic, p."partition", p."offset", q.provider ORDER BY q.ts DESC, q."partition" DESC, q."offset" DESC) = 1

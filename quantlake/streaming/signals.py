@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quantlake.operators import feed
+from quantlake.operators import feed, recommend
 from quantlake.operators.signals import EMA_SPAN, KEY, ORDER, SIGNAL_COLUMNS, WINDOW_TICKS, rolling_ema, rolling_sma, sma_signal
 from quantlake.sources.versions import current_version, read_version, write_version
 from quantlake.streaming import history
@@ -20,6 +21,7 @@ from quantlake.streaming import history
 _TICK = "provider string, symbol string, topic string, partition int, offset long, ts timestamp"
 SIGNAL_SCHEMA = f"{_TICK}, datetime string, percentage double, close double, sma double, signal string"
 EMA_SCHEMA = f"{_TICK}, close double, ema double, signal string"
+RECOMMENDATION_SCHEMA = f"{_TICK}, close double, up_probability double, recommendation string"
 BOARD_SCHEMA = "provider string, symbol string, close double, datetime string, signal string, ts timestamp, topic string, partition int, offset long"
 
 
@@ -37,6 +39,12 @@ def start_ema_signals(records: DataFrame, grid: DataFrame, folder: str, checkpoi
     return history.start(feed.subscribed_ticks(records, grid), compute, look_back, folder, checkpoint, trigger_seconds=trigger_seconds)
 
 
+def start_recommendations(ticks: DataFrame, model_folder: str | None, folder: str, checkpoint: str, trigger_seconds: int | None = None) -> StreamingQuery:
+    """Rate each tick with the model saved in ``model_folder`` (None: no model), kept under ``folder``."""
+    model = LogisticRegressionModel.load(model_folder) if model_folder else None
+    return history.start(ticks, lambda t: recommend.recommend(t, model), recommend.LOOK_BACK, folder, checkpoint, trigger_seconds=trigger_seconds)
+
+
 def refresh_board(spark: SparkSession, folder: str, board: str) -> None:
     """Bring the board up to date with the signals under ``folder``: of each market the latest
     tick. Only signals that the last board hasn't seen are read, and readers of ``board`` find
