@@ -1,10 +1,11 @@
 """Finding credentials in text, also behind layers of encoding.
 
 A worklist starts with the text itself. Every layer is searched for secrets and then for
-encoded content: percent-encoding, backslash escapes, base64 runs and, behind those,
-gzip or zlib data. Base64 may be wrapped into lines or follow a name or path without a gap;
-compressed data may have several members or be cut short.
-Each decoded layer goes back on the list until nothing new appears.
+encoded content: percent-encoding, backslash escapes, base64 runs and, behind those, UTF-16
+text and gzip, zlib, bzip2 or raw deflate data. Base64 may be wrapped into lines or follow a name
+or path without a gap; compressed data may have several members or be cut short.
+Each decoded layer goes back on the list until nothing new appears. Compressed data is unpacked
+and searched in overlapping pieces, one after the other, so its size doesn't matter for memory.
 A layer whose text and place were seen before is not followed again, so data that decodes
 to itself ends. Every character of a layer knows the range of the original text it comes
 from, so all findings are spans of the original.
@@ -13,6 +14,7 @@ from, so all findings are spans of the original.
 from __future__ import annotations
 
 import base64
+import bz2
 import re
 import zlib
 from collections.abc import Iterator
@@ -36,13 +38,21 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: A line break, plain or escaped, and a line of nothing but base64 letters.
 NEXT_LINE = re.compile(r"""(?:\r?\n|(?:\\r)?\\n)[ \t]*([A-Za-z0-9+/_-]++={0,2}+)(?![^\s"'\\<,;)}\]])""")
 _STANDARD = str.maketrans("-_", "+/")
-#: The two bytes that begin zlib data, for any window size, or the three of gzip data.
-PACKED = re.compile(b"\x1f\x8b\x08|" + b"|".join(re.escape(bytes([a, b])) for a in range(8, 128, 16) for b in range(256) if (a << 8 | b) % 31 == 0 and not b & 32), re.DOTALL)
+#: How gzip and bzip2 data begin, and the two bytes that begin zlib data, for any window size.
+PACKED = re.compile(b"\x1f\x8b\x08|BZh[1-9]1AY&SY|" + b"|".join(re.escape(bytes([a, b])) for a in range(8, 128, 16) for b in range(256) if (a << 8 | b) % 31 == 0 and not b & 32), re.DOTALL)
 #: Text without any of these holds neither a secret nor encoded content.
 WORTH = re.compile(rb"[A-Za-z0-9+/_.=-]{12}|%[0-9A-Fa-f]{2}|\\[uUx]")
-
-#: A compressed layer that unpacks to more bytes is reported as "oversized", not scanned.
-MAX_UNPACKED = 64 << 20
+#: ASCII letters in UTF-16, of either byte order.
+WIDE = re.compile(rb"(?:[\x20-\x7e]\0){12}")
+
+#: Bytes of unpacked data that are searched at once, and how many of them the next piece repeats.
+#: Only an encoded part longer than that may be read in two halves.
+PIECE, OVERLAP = 4 << 20, 1 << 20
+#: Compressed bytes that are read in one step.
+STEP = 1 << 14
+#: Data made to unpack without end is searched up to so many bytes for each text, repeated pieces
+#: not counted, and the rest reported as "oversized".
+MAX_UNPACKED = 1 << 30
 
 Span = tuple[int, int]
 
@@ -62,8 +72,8 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
 class Layer:
     """Decoded text and, for each of its characters, where it begins and ends in the original."""
 
-    def __init__(self, text: str, begin: np.ndarray | None = None, end: np.ndarray | None = None, wrapped: bool = False):
-        self.text, self.begin, self.end, self.wrapped = text, begin, end, wrapped
+    def __init__(self, text: str, begin: np.ndarray | None = None, end: np.ndarray | None = None, wrapped: bool = False, unpacked: bytes = b""):
+        self.text, self.begin, self.end, self.wrapped, self.unpacked = text, begin, end, wrapped, unpacked
 
     def span(self, start: int, end: int) -> Span:
         return (start, end) if self.begin is None else (int(self.begin[start]), int(self.end[end - 1]))
@@ -108,44 +118,88 @@ def _escapes(layer: Layer) -> Layer | None:
     return layer.replaced(pieces) if pieces else None
 
 
-def _member(data: memoryview, limit: int) -> tuple[bytes, int]:
-    """Up to ``limit`` bytes of the compressed stream that begins ``data``, and the stream's
-    length; 0 for one that is cut short or damaged, which gives what comes before that."""
-    unpack = zlib.decompressobj(47)
-    try:
-        out = unpack.decompress(data, limit)
-        return out, len(data) - len(unpack.unused_data) if unpack.eof else 0
-    except zlib.error:
-        unpack, out, size = zlib.decompressobj(47), [], 0
-    try:
-        for i in range(len(data)):
-            out.append(unpack.decompress(data[i : i + 1], limit - size))
-            size += len(out[-1])
-            if size >= limit:
-                break
-    except zlib.error:
+def _stream(data: memoryview, raw: bool = False) -> Iterator[tuple[bytes, int]]:
+    """The content of the compressed stream that begins ``data``, in parts. With the last comes the
+    stream's length; 0 for one that is cut short or damaged, which gives what comes before that."""
+    if data[:3] == b"BZh":
+        unpack = bz2.BZ2Decompressor()
+        try:
+            for at in range(0, len(data), STEP):
+                part = data[at : at + STEP]
+                while not unpack.eof and (part or not unpack.needs_input):
+                    out, part = unpack.decompress(part, PIECE), b""
+                    yield out, 0
+                if unpack.eof:
+                    yield b"", min(at + STEP, len(data)) - len(unpack.unused_data)
+                    return
+        except OSError:
+            return
+        return
+    unpack = zlib.decompressobj(-15 if raw else 47)
+    for at in range(0, len(data), STEP):
+        before, part = unpack.copy(), data[at : at + STEP]
+        try:
+            yield unpack.decompress(part), 0
+        except zlib.error:
+            out = []
+            try:
+                for i in range(len(part)):
+                    out.append(before.decompress(part[i : i + 1]))
+            except zlib.error:
+                yield b"".join(out), 0
+            return
+        if unpack.eof:
+            yield b"", at + len(part) - len(unpack.unused_data)
+            return
+
+
+def _is_raw(data: memoryview) -> bool:
+    """Whether ``data`` is one whole deflate stream, which has no mark of its own."""
+    used = 0
+    for _, used in _stream(data, raw=True):
         pass
-    return b"".join(out), 0
+    return 0 < len(data) <= used + 2 and used > 0
 
 
-def _unpacked(data: bytes, limit: int) -> Iterator[tuple[int, bytes]]:
-    """(start, content) of all gzip and zlib data in ``data``; members that follow each other
-    are one content. More than ``limit`` bytes raise OverflowError."""
+def _unpacked(data: bytes, whole: bool = False) -> Iterator[tuple[int, bytes]]:
+    """(start, content) of all compressed data in ``data``; members that follow each other are
+    one content. Large contents come in overlapping pieces, equal ones once. ``whole`` also tries
+    raw deflate."""
     view, at = memoryview(data), 0
-    while found := PACKED.search(data, at):
-        start = at = found.start()
-        content, used = bytearray(), 1
-        while used and PACKED.match(data, at):
-            out, used = _member(view[at:], limit + 1 - len(content))
-            content += out
+    raw = whole and _is_raw(view)
+    while raw or (found := PACKED.search(data, at)):
+        start = at = 0 if raw else found.start()
+        content, used, fresh, known = bytearray(), 1, False, set()
+        while used and (raw or PACKED.match(data, at)):
+            used = 0
+            for part, used in _stream(view[at:], raw):
+                content += part
+                fresh = fresh or bool(part)
+                while len(content) >= PIECE:
+                    piece = bytes(content[:PIECE])
+                    if hash(piece) not in known:
+                        known.add(hash(piece))
+                        yield start, piece
+                    del content[: PIECE - OVERLAP]
+                    fresh = len(content) > OVERLAP
             at += used
-            if len(content) > limit:
-                raise OverflowError
-        if content:
+            if raw:
+                return (yield start, bytes(content)) if fresh else None
+        if fresh:
             yield start, bytes(content)
         at = max(at, start + 1)
 
 
+def _readable(data: bytes) -> Iterator[tuple[str, np.ndarray]]:
+    """Text in ``data`` that is worth a search, with the place of each character's byte. There is
+    one character a byte: secrets are ASCII, whatever the encoding of the text around them."""
+    if WORTH.search(data):
+        yield data.decode("latin-1"), np.arange(len(data))
+    if WIDE.search(data):
+        places = np.flatnonzero(np.frombuffer(data, np.uint8))
+        yield data.replace(b"\0", b"").decode("latin-1"), places
+
+
 def _base64_runs(text: str) -> Iterator[tuple[str, np.ndarray, bool]]:
     """The base64 runs in ``text``, the place of each letter, and if lines were joined to it.
     Joined lines have one width, except the first and the last. Each line is also a run of its
@@ -182,55 +236,64 @@ def _from_base64(run: str) -> Iterator[tuple[int, bytes]]:
         yield skip, base64.b64decode(part + "=" * (-len(part) % 4))
 
 
+def _from_packed(data: bytes, span: Span, wrapped: bool) -> Iterator[Layer]:
+    """Unpacked data as layers whose characters all map to the whole compressed stream."""
+    ends = lambda text: [np.broadcast_to(np.int64(place), len(text)) for place in span]
+    texts = [text for text, _ in _readable(data)]
+    yield Layer(texts[0] if texts else "\0", *ends(texts[0] if texts else "\0"), wrapped, data)
+    for text in texts[1:]:
+        yield Layer(text, *ends(text), wrapped)
+
+
+def _decoded(layer: Layer) -> Iterator[Layer]:
+    """The layers that are encoded in ``layer``."""
+    if "%" in layer.text and (plain := _percent(layer)):
+        yield plain
+    if "\\" in layer.text and (plain := _escapes(layer)):
+        yield plain
+    for _, content in _unpacked(layer.unpacked):
+        yield from _from_packed(content, layer.span(0, 1), layer.wrapped)
+    for run, places, joined in _base64_runs(layer.text):
+        wrapped = layer.wrapped or joined
+        for skip, data in _from_base64(run):
+            for at, content in _unpacked(data, whole=not skip):
+                yield from _from_packed(content, layer.span(int(places[skip + at * 4 // 3]), int(places[-1]) + 1), wrapped)
+            for text, at in _readable(data):
+                # Byte i of the decoded text lies in the base64 letters that carry it.
+                first = places[skip + at * 4 // 3]
+                final = places[np.minimum(skip - (-(at + 1) * 4 // 3), len(run)) - 1]
+                yield Layer(text, first if layer.begin is None else layer.begin[first], final + 1 if layer.end is None else layer.end[final], wrapped)
+
+
 def find_secrets(text: str | None, max_unpacked: int = MAX_UNPACKED) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """The plain findings and all findings (plain and decoded) of one text, each ordered by
     start, then kind. A null or empty text has none."""
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
     text = text or ""
     plain = sorted(find_plain(text), key=order)
-    found, seen, todo = set(plain), {(hash(text), 0, len(text))}, [Layer(text)]
+    found, seen, size = set(plain), {(hash(text), hash(b""), 0, len(text))}, 0
     across: set[tuple[str, int, int]] = set()
-
-    def follow(layer: Layer | None) -> None:
-        if layer and layer.text:
-            key = (hash(layer.text), *layer.span(0, len(layer.text)))
-            if key not in seen:
-                seen.add(key)
-                (across if layer.wrapped else found).update((kind, *layer.span(a, b)) for kind, a, b in find_plain(layer.text))
-                todo.append(layer)
-
+    # Each entry gives the layers inside one that is being read, so only those on the way to the
+    # present one are held at a time.
+    todo = [_decoded(Layer(text))]
     while todo:
-        layer = todo.pop()
-        if "%" in layer.text:
-            follow(_percent(layer))
-        if "\\" in layer.text:
-            follow(_escapes(layer))
-        for run, places, joined in _base64_runs(layer.text):
-            wrapped = layer.wrapped or joined
-            for skip, data in _from_base64(run):
-                contents: list[tuple[bytes, Span | None]] = [(data, None)]
-                while contents:
-                    content, origin = contents.pop()
-                    try:
-                        for at, more in _unpacked(content, max_unpacked):
-                            inner = origin or layer.span(int(places[skip + at * 4 // 3]), int(places[-1]) + 1)
-                            if (key := ("packed", hash(more), *inner)) not in seen:
-                                seen.add(key)
-                                contents.append((more, inner))
-                    except OverflowError:
-                        found.add(("oversized", *(origin or layer.span(int(places[0]), int(places[-1]) + 1))))
-                    if not WORTH.search(content):
-                        continue
-                    # One character a byte: secrets are ASCII, whatever the encoding of the text around them.
-                    decoded = content.decode("latin-1")
-                    if origin:
-                        follow(Layer(decoded, np.full(len(decoded), origin[0]), np.full(len(decoded), origin[1]), wrapped))
-                    else:
-                        # Byte i of the decoded text lies in the base64 letters that carry it.
-                        last = np.arange(1, len(decoded) + 1)
-                        first = places[skip + (last - 1) * 4 // 3]
-                        final = places[np.minimum(skip - (-last * 4 // 3), len(run)) - 1]
-                        follow(Layer(decoded, first if layer.begin is None else layer.begin[first], final + 1 if layer.end is None else layer.end[final], wrapped))
+        layer = next(todo[-1], None)
+        if layer is None:
+            todo.pop()
+            continue
+        if not layer.text:
+            continue
+        span = layer.span(0, len(layer.text))
+        size += len(layer.unpacked)
+        if layer.unpacked and size > max_unpacked:
+            found.add(("oversized", *span))
+            todo.pop()
+            continue
+        key = (hash(layer.text), hash(layer.unpacked), *span)
+        if key not in seen:
+            seen.add(key)
+            (across if layer.wrapped else found).update((kind, *layer.span(a, b)) for kind, a, b in find_plain(layer.text))
+            todo.append(_decoded(layer))
     if across:
         # Of a secret that runs over a line break, the part on one line isn't another one.
         found = {f for f in found if f in plain or not _within(f, across)} | across
@@ -240,7 +303,8 @@ def find_secrets(text: str | None, max_unpacked: int = MAX_UNPACKED) -> tuple[li
 def scan_secrets(docs: DataFrame, max_unpacked: int = MAX_UNPACKED) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``plain`` and ``found``,
     arrays of (kind, start, end) in code points of the text, end exclusive. ``plain`` holds
-    what stands in the text itself, ``found`` also what is encoded in it."""
+    what stands in the text itself, ``found`` also what is encoded in it. Both are empty for null
+    and empty texts; repeated rows each give a row."""
     span = "array<struct<kind:string,start:int,end:int>>"
 
     def work(rows: dict[str, list]) -> dict[str, list]:

@@ -2,16 +2,18 @@
 are made up for the test."""
 
 import base64
+import bz2
 import gzip
 import random
 import re
 import textwrap
+import tracemalloc
 import urllib.parse
 import zlib
 
 import pytest
 
-from quantlake.llm.secret_scan import find_secrets, scan_secrets
+from quantlake.llm.secret_scan import PIECE, find_secrets, scan_secrets
 
 SECRET = "password = hunter2hunter2"
 
@@ -99,6 +101,39 @@ def test_all_members_and_what_a_cut_stream_holds():
         assert [s[0] for s in spans(base64.b64encode(part).decode())] == ["assign"]
 
 
+def deflate(data):
+    return zlib.compress(data)[2:-4]
+
+
+@pytest.mark.parametrize("pack", [bz2.compress, deflate, lambda data: gzip.compress(bz2.compress(data))])
+def test_other_compressions(pack):
+    blob = base64.b64encode(pack(b"<a> " + SECRET.encode() + b" </a>")).decode()
+    assert spans(f"x {blob} y") == [("assign", 2, 2 + len(blob))]
+
+
+@pytest.mark.parametrize("encoding", ["utf-16-le", "utf-16-be", "utf-16"])
+def test_utf_16_behind_base64(encoding):
+    data = f"connect; {SECRET}; exit".encode(encoding)
+    (kind, start, end), = spans("powershell -enc " + base64.b64encode(data).decode())
+    assert kind == "assign" and 16 + len("connect; ") * 8 // 3 - 2 <= start < end < 16 + len(data) * 4 // 3
+
+
+@pytest.mark.parametrize("pack, megabytes", [(gzip.compress, 100), (bz2.compress, 20), (deflate, 100)])
+def test_a_secret_behind_much_padding_in_bounded_memory(pack, megabytes):
+    blob = base64.b64encode(pack(b"- " * (megabytes << 19) + SECRET.encode())).decode()
+    tracemalloc.start()
+    found = spans(blob)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [("assign", 0, len(blob))] and peak < 80 << 20
+
+
+def test_a_secret_on_the_border_of_two_pieces():
+    for shift in (0, 7, 15):
+        data = b"- " * (PIECE // 2 - shift) + SECRET.encode() + b" -" * PIECE
+        assert [s[0] for s in spans(base64.b64encode(gzip.compress(data)).decode())] == ["assign"]
+
+
 def test_text_that_decodes_to_itself_ends():
     assert spans("%25" * 50 + "%zz" + "\\x5c" * 50) == []
 
