@@ -94,7 +94,8 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> LanguagePro
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row of ``docs`` (``doc_id``, ``text``)."""
+    """``doc_id, lang_pred, score`` for every row of ``docs`` (``doc_id``, ``text``). Of equally
+    near languages the first by name counts."""
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     def work(rows: dict[str, list]) -> dict[str, list]:

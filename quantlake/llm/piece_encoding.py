@@ -147,6 +147,15 @@ def piece_bytes(pieces: Pieces) -> list[bytes]:
     return spelled
 
 
+def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
+    """``doc_id, text`` for every row of ``encoded`` (``doc_id``, ``ids``): the inverse of
+    ``encode_documents``. Null and empty ids give an empty text; bytes that aren't UTF-8, which
+    ids cut out of a text may spell, become replacement characters."""
+    shared = encoded.sparkSession.sparkContext.broadcast(piece_bytes(Pieces.load(model_path)))
+    work = lambda rows: {"doc_id": rows["doc_id"], "text": [decode(ids or [], shared.value) for ids in rows["ids"]]}
+    return map_batches(encoded.select("doc_id", "ids"), work, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, text string")
+
+
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id, ids, restored`` for every row of ``docs`` (``doc_id``, ``text``).
 

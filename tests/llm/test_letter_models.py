@@ -1,6 +1,8 @@
 """Toxicity scores and language identification on generated texts with known classes."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -30,6 +32,34 @@ def test_ngrams_stay_in_words():
     assert ranked(np.array([5, 3, 3, 9, 5, 1]), 3).tolist() == [3, 5, 1]
 
 
+def direct_profile(texts, size):
+    """The most frequent n-grams of up to three letters, word edges as \\0, by plain counting."""
+    counts = Counter()
+    for text in texts:
+        for word in re.findall("[a-z]+", text or ""):
+            edged = f"\0{word}\0"
+            counts.update(word)
+            counts.update(edged[i : i + n] for n in (2, 3) for i in range(len(edged) - n + 1))
+    return sorted(counts, key=lambda g: (-counts[g], len(g), g))[:size]
+
+
+@pytest.mark.parametrize("size", [7, 60, 400])
+def test_language_is_that_of_the_least_out_of_place_distance(spark, size):
+    rng = random.Random(5)
+    labelled = [(sentence(rng, lang), lang) for lang in ("aa", "bb") for _ in range(5)] * 2 + [(None, "aa"), ("ka", None), ("", "bb")]
+    profiles = {lang: direct_profile([t for t, l in labelled if l == lang], size) for lang in ("aa", "bb")}
+    texts = [sentence(rng, lang, words) for lang in ("aa", "bb") for words in (1, 2, 5, 60)] + ["lo", "lo", "x y", "ka gri", "12", None, "", sentence(rng, "bb", 50_000)]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, lang_pred string")
+    model = learn_profiles(spark.createDataFrame(labelled, "text string, lang string"), size)
+    got = {r.doc_id: r for r in identify_languages(docs, model).collect()}
+    assert len(got) == len(texts) and identify_languages(docs.limit(0), model).count() == 0
+    for i, text in enumerate(texts):
+        own = direct_profile([text], size)
+        away = {lang: sum(abs(i - profile.index(g)) if g in profile else size for i, g in enumerate(own)) for lang, profile in profiles.items()}
+        best = min(away, key=lambda lang: (away[lang], lang))
+        assert (got[i].lang_pred, got[i].score) == ((best, pytest.approx(1 - away[best] / (size * len(own)))) if own else ("und", 0.0))
+
+
 def test_kneser_ney_sums_to_one_after_each_context():
     keys = np.unique(np.random.default_rng(1).integers(1, 4, 300) << 12 | np.random.default_rng(2).integers(1, 9, 300))
     p = kneser_ney(keys, np.arange(1, len(keys) + 1), 2)

@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 
 from quantlake.llm import piece_encoding, token_counts
-from quantlake.llm.piece_encoding import PieceMatcher, decode, encode_documents, piece_bytes
+from quantlake.llm.piece_encoding import PieceMatcher, decode, decode_documents, encode_documents, piece_bytes
 from quantlake.llm.pieces import Pieces
 from quantlake.llm.token_counts import count_document_tokens, count_tokens
 
@@ -46,3 +46,11 @@ def test_documents(spark):
     assert len(encoded) == 5 and all(r.restored for r in encoded)
     assert sorted(r.n_tokens for r in count_document_tokens(docs, MODEL).collect()) == sorted(len(r.ids) for r in encoded)
     assert encode_documents(docs.limit(0), MODEL).count() == count_document_tokens(docs.limit(0), MODEL).count() == 0
+
+
+def test_ids_decode_to_the_documents(spark):
+    docs = [(i, t) for i, t in enumerate(texts()) if "▁" not in (t or "")]
+    encoded = encode_documents(spark.createDataFrame(docs, "doc_id long, text string"), MODEL)
+    assert {r.doc_id: r.text for r in decode_documents(encoded, MODEL).collect()} == {i: t or "" for i, t in docs}
+    odd = spark.createDataFrame([(1, None, "x"), (1, [], "x")], "doc_id long, ids array<int>, text string")
+    assert [tuple(r) for r in decode_documents(odd, MODEL).collect()] == [(1, ""), (1, "")]
