@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quantlake.functions.time import bucket_start
 
 FEATURES = ["change", "longer_change", "volatility", "distance"]
+DIRECTION_SCHEMA = "market string, bar timestamp, close double, rise_probability double, recommendation string, later_bars long, accuracy double, base_rate double"
 # Bars that the longer change and the averages look back on.
 LONGER, RECENT = 6, 24
 
@@ -47,11 +48,14 @@ def price_directions(bars: DataFrame, later_share: float = 0.2) -> DataFrame:
     the earlier bars alone and predicts the last ``later_share`` of the time: ``accuracy`` is
     its share of right answers in ``later_bars`` of the market, ``base_rate`` what always naming
     the more frequent direction gives. ``bars`` come from ``with_features`` and should be a
-    stored table, since they are read several times. At least two bars of one market are needed.
+    stored table, since they are read several times. At least two bars of one market are needed;
+    no bars at all give no rows.
     """
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(bars)
     known = rows.where("rises is not null")
     cut = known.agg(F.percentile_approx("known_from", 1 - later_share)).first()[0]
+    if cut is None and bars.isEmpty():
+        return bars.sparkSession.createDataFrame([], DIRECTION_SCHEMA)
     if cut is None:
         raise ValueError("no market has two bars to learn from")
     learner = LogisticRegression(labelCol="rises", regParam=0.001)

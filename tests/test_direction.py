@@ -34,6 +34,11 @@ def test_nothing_to_learn_from(spark):
         price_directions(bars(spark, {"AB": [1]}))
 
 
+def test_no_prices_give_no_rows(spark):
+    found, none = price_directions(bars(spark, {"AB": [1, 2, 1, 2, 1, 3, 2, 1]})), price_directions(bars(spark, {"AB": [0]}))
+    assert none.collect() == [] and none.dtypes == found.dtypes
+
+
 def test_every_market_gets_a_probability(spark, sf001):
     got = price_direction_model(spark, sf001).toPandas()
     assert got["market"].is_unique and "BTCUSDT" in set(got["market"]) and got["rise_probability"].between(0, 1).all()
