@@ -44,7 +44,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _bucket(hashes: np.ndarray, half: int) -> np.ndarray:
-    return ((hashes * _MIX) >> np.uint64(65 - BITS)).astype(np.int64) + (half << (BITS - 1))
+    return ((hashes * _MIX) >> np.uint64(65 - BITS)).astype(np.int32) + np.int32(half << (BITS - 1))
 
 
 class TextChunk:
@@ -60,7 +60,8 @@ class TextChunk:
         self.words = np.fromiter((index[w] for text in words for w in text), np.int64, len(self.word_text))
         self.hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in index], np.uint64)[self.words]
         self.chars = np.frombuffer("".join(self.texts).encode("utf-32-le"), np.uint32)
-        self.char_text = np.repeat(np.arange(len(texts)), [len(t) for t in self.texts])
+        self.n_chars = np.array([len(t) for t in self.texts], np.int64)
+        self.char_text = np.repeat(np.arange(len(texts), dtype=np.int32), self.n_chars)
 
     def _per_text(self, owners: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owners, weights, len(self.texts))
@@ -94,34 +95,30 @@ class TextChunk:
         }
 
     def ngrams(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Text, feature and weight of each n-gram: words and pairs, then three and four characters.
-        The weights of each half sum to one for a text that has any."""
+        """Text and feature of each n-gram, and the weight that all of a text's have: words and pairs,
+        then three and, apart from them to save memory, four characters. The weights of words and
+        those of characters each sum to one for a text that has any."""
         pair = self.word_text[:-1] == self.word_text[1:]
-        yield self._weighed(
-            np.concatenate([self.word_text, self.word_text[1:][pair]]),
-            _bucket(np.concatenate([self.hashes, (self.hashes[:-1] * _MIX + self.hashes[1:])[pair]]), 0),
-        )
-        owners, keys = [], []
+        owners = np.concatenate([self.word_text, self.word_text[1:][pair]])
+        yield owners, _bucket(np.concatenate([self.hashes, (self.hashes[:-1] * _MIX + self.hashes[1:])[pair]]), 0), 1 / np.maximum(self._per_text(owners), 1)
+        share = 1 / np.maximum(np.maximum(self.n_chars - 2, 0) + np.maximum(self.n_chars - 3, 0), 1)
         for size in (3, 4):
             whole = self.char_text[: 1 - size] == self.char_text[size - 1 :]
             hashes = np.full(max(0, len(self.chars) - size + 1), size, np.uint64)
             for i in range(size):
-                hashes = hashes * np.uint64(0x110001) + self.chars[i : i + len(hashes)]
-            owners.append(self.char_text[size - 1 :][whole[: len(hashes)]])
-            keys.append(hashes[whole[: len(hashes)]])
-        yield self._weighed(np.concatenate(owners), _bucket(np.concatenate(keys), 1))
-
-    def _weighed(self, owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return owners, features, (1 / np.maximum(self._per_text(owners), 1))[owners]
+                hashes *= np.uint64(0x110001)
+                hashes += self.chars[i : i + len(hashes)]
+            yield self.char_text[size - 1 :][whole[: len(hashes)]], _bucket(hashes[whole[: len(hashes)]], 1), share
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         """For each text the sum of its features times ``weights``."""
-        return sum(self._per_text(owners, weights[features] * share) for owners, features, share in self.ngrams())
+        return sum(self._per_text(owners, weights[features]) * share for owners, features, share in self.ngrams())
 
     def vectors(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The features of each text: places in order, and values."""
-        owners, features, shares = (np.concatenate(parts) for parts in zip(*self.ngrams()))
-        keys, at = np.unique(owners << BITS | features, return_inverse=True)
+        found = [(owners.astype(np.int64) << BITS | features, share[owners]) for owners, features, share in self.ngrams()]
+        keys, shares = (np.concatenate(parts) for parts in zip(*found))
+        keys, at = np.unique(keys, return_inverse=True)
         values = np.bincount(at, shares, len(keys))
         edges = np.searchsorted(keys, np.arange(len(self.texts) + 1) << BITS)
         for start, end in zip(edges[:-1], edges[1:]):
