@@ -203,6 +203,17 @@ def phrase_blocks(items: DataFrame, width: int, block_bytes: int) -> Iterator[Br
         yield context.broadcast(Phrases(block, width))
 
 
+def search_blocks(texts: list[str | None], blocks: list[Broadcast]) -> tuple[list[int], list[list[tuple[int, int]]], list[set[str]]]:
+    """What ``search_texts`` finds of the phrases of all ``blocks``, with their runs merged."""
+    counts, runs, items = [0] * len(texts), [[] for _ in texts], [set() for _ in texts]
+    for block in blocks:
+        counts, more_runs, more_items = search_texts(texts, block.value)
+        for i in range(len(texts)):
+            runs[i] += more_runs[i]
+            items[i] |= more_items[i]
+    return counts, [merge_runs(r) for r in runs], items
+
+
 def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id, n_words, runs, items``.
 
@@ -210,43 +221,31 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS,
     ``items`` are the ids, as text, of the items that own them. Null and empty texts have no
     words, items without words have no phrases, and items that repeat count once by id.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text", F.lit(0).alias("n_words"), F.expr("cast(array() as array<struct<first:int,last:int>>)").alias("runs"), F.expr("cast(array() as array<string>)").alias("items"))
     blocks = list(phrase_blocks(items, width, block_bytes))
-    for number, block in enumerate(blocks, 1):
 
-        def work(rows: dict[str, list], block: Broadcast = block, done: bool = number == len(blocks)) -> dict[str, list]:
-            counts, runs, items = search_texts(rows["text"], block.value)
-            return {
-                "doc_id": rows["doc_id"],
-                "text": [None] * len(counts) if done else rows["text"],
-                "n_words": counts,
-                "runs": [[{"first": a, "last": b} for a, b in merge_runs(new + [(r["first"], r["last"]) for r in old])] for new, old in zip(runs, rows["runs"])],
-                "items": [sorted(new | set(old)) for new, old in zip(items, rows["items"])],
-            }
+    def work(rows: dict[str, list]) -> dict[str, list]:
+        counts, runs, found = search_blocks(rows["text"], blocks)
+        return {
+            "doc_id": rows["doc_id"],
+            "n_words": counts,
+            "runs": [[{"first": a, "last": b} for a, b in r] for r in runs],
+            "items": [sorted(i) for i in found],
+        }
 
-        found = map_batches(found, work, f"doc_id {kind}, text string, n_words int, runs array<struct<first:int,last:int>>, items array<string>")
-    return found.drop("text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return map_batches(docs.select("doc_id", "text"), work, f"doc_id {kind}, n_words int, runs array<struct<first:int,last:int>>, items array<string>")
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``; rows without one, and all
     other columns, are unchanged. All passages are found in the text as given, then cut at once."""
-    runs = "runs" + "_" * max(map(len, docs.columns))
-    docs = docs.withColumn(runs, F.expr("cast(array() as array<struct<first:int,last:int>>)"))
     blocks = list(phrase_blocks(items, width, block_bytes))
 
-    def search(texts: list[str | None], known: list[list[dict]], block: Broadcast) -> list[list[tuple[int, int]]]:
-        return [merge_runs(new + [(r["first"], r["last"]) for r in old]) for new, old in zip(search_texts(texts, block.value)[1], known)]
-
-    for block in blocks[:-1]:
-        docs = rewrite_column(docs, runs, lambda texts, known, block=block: [[{"first": a, "last": b} for a, b in found] for found in search(texts, known, block)], "text", runs)
-
-    def clean(texts: list[str | None], known: list[list[dict]], block: Broadcast = blocks[-1]) -> list[str | None]:
+    def clean(texts: list[str | None]) -> list[str | None]:
         out = list(texts)
-        for i, found in enumerate(search(texts, known, block)):
+        for i, found in enumerate(search_blocks(texts, blocks)[1]):
             for start, end in reversed(word_spans(texts[i], found) if found else []):
                 out[i] = out[i][:start] + out[i][end:]
         return out
 
-    return rewrite_column(docs, "text", clean, "text", runs).drop(runs)
+    return rewrite_column(docs, "text", clean, "text")
