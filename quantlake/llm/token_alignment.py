@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,12 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+@cache
+def _signed_ids(n_ids: int) -> list[str]:
+    """Each id with each sign that may follow it in a list of groups, made once for all texts."""
+    return [f"{i}{sign}" for i in range(n_ids) for sign in ",|;"]
+
+
 @dataclass
 class TokenizerPair:
     """Both tokenizers, and the bytes of each of their tokens."""
@@ -83,7 +90,7 @@ class TokenizerPair:
         spaced = " " + text
         a, b = self.a.encode_ordinary(spaced), self.b.encode(text)
         whole = spaced.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
+        if self.a.decode_bytes(a) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
             return [], []
         return a, b
 
@@ -93,7 +100,7 @@ class Alignment:
     ``n_a`` and ``n_b`` their numbers; both cover the same bytes."""
 
     def __init__(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> None:
-        self.a, self.b = a, b
+        self.a, self.b, self.n_ids = a, b, max(len(a_sizes), len(b_sizes))
         ends_a, ends_b = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
         marks = np.zeros(1 + (int(ends_a[-1]) if len(a) else 0), np.uint8)
         marks[ends_a] = 1
@@ -117,9 +124,8 @@ class Alignment:
         last_a[self.link_a[shared]] = last_b[self.link_b[shared]] = True
         group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
         order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
-        ids = np.concatenate([self.a, self.b])[order].tolist()
-        signs = np.concatenate([np.where(last_a, "|", ","), np.where(last_b, ";", ",")])[order].tolist()
-        parts = [f"{i}{sign}" for i, sign in zip(ids, signs)]
+        signed = np.concatenate([self.a, self.b]).astype(np.int64) * 3 + np.concatenate([last_a, 2 * last_b])
+        parts = list(map(_signed_ids(self.n_ids).__getitem__, signed[order].tolist()))
         edges = np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
         return ["".join(parts[start:end])[:-1] for start, end in zip(edges, edges[1:])]
 
