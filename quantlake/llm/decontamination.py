@@ -20,7 +20,6 @@ from itertools import repeat
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quantlake.llm.rows import map_batches, rewrite_column
 
