@@ -22,7 +22,9 @@ def with_features(ticks: DataFrame, block_ticks: int = BLOCK_TICKS) -> DataFrame
     the same block of positions has one; only training may use it."""
     t = with_context_blocks(with_positions(ticks), block_ticks, LOOK_BACK)
     order = Window.partitionBy(*KEY, "_blk").orderBy("_g")
-    recent, ahead = order.rowsBetween(1 - LOOK_BACK, 0), order.rowsBetween(1, Window.unboundedFollowing)
+    recent = order.rowsBetween(1 - LOOK_BACK, 0)
+    # What follows a tick is found from the block's end: a window that grows takes one step a tick.
+    ahead = Window.partitionBy(*KEY, "_blk").orderBy(F.desc("_g")).rowsBetween(Window.unboundedPreceding, -1)
     before = F.lag("close").over(order)
     t = t.withColumn("_step", F.when(F.col("close") > before, 1.0).when(F.col("close") < before, -1.0))
     distance = F.try_divide(F.col("close") - F.avg("close").over(recent), F.stddev_pop("close").over(recent))
@@ -32,7 +34,7 @@ def with_features(ticks: DataFrame, block_ticks: int = BLOCK_TICKS) -> DataFrame
         F.coalesce(F.last("_step", ignorenulls=True).over(recent), F.lit(0.0)).alias("last_step"),
         (F.coalesce(F.sum("_step").over(recent), F.lit(0.0)) / LOOK_BACK).alias("trend"),
         F.coalesce(finite, F.lit(0.0)).alias("distance"),
-        F.first("_step", ignorenulls=True).over(ahead).alias("next_step"),
+        F.last("_step", ignorenulls=True).over(ahead).alias("next_step"),
     ).where(~F.col("_ctx")).drop("_ctx")
 
 

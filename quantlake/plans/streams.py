@@ -29,6 +29,12 @@ def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.subscription_grid(read_table(spark, data_dir, "subscriptions"))
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tick log as a stream, in one micro-batch. Its files needn't follow each other in
+    time, and each slice with earlier ticks would have all rows after them computed again."""
+    return table_stream(spark, data_dir, "tick_messages", RECORD_SCHEMA, max_files_per_trigger=None)
+
+
 def _append(df: DataFrame, sink: str, checkpoint: str, trigger_seconds: int | None = None):
     writer = df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
     if trigger_seconds:
@@ -67,7 +73,7 @@ def signal_rows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sma_signal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The live signal consumer over all records: moving average and buy/sell flag per tick."""
     work = work_dir or scratch_path(spark, "sma-stream")
-    records = table_stream(spark, data_dir, "tick_messages", RECORD_SCHEMA)
+    records = _records(spark, data_dir)
     run_sma_consumer(spark, records, _grid(spark, data_dir), f"{work}/signals", f"{work}/quarantine", f"{work}/checkpoint")
     return signal_rows(spark, f"{work}/signals")
 
@@ -83,7 +89,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ema_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live signals against an exponential average."""
     work = scratch_path(spark, "ema-stream")
-    records = table_stream(spark, data_dir, "tick_messages", RECORD_SCHEMA)
+    records = _records(spark, data_dir)
     run_available(signal_stream.start_ema_signals(records, _grid(spark, data_dir), f"{work}/signals", f"{work}/checkpoint"))
     return current_rows(spark, f"{work}/signals", signal_stream.EMA_SCHEMA)
 
@@ -91,7 +97,7 @@ def stream_ema_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live price gaps between providers."""
     work = scratch_path(spark, "spread-stream")
-    records = table_stream(spark, data_dir, "tick_messages", RECORD_SCHEMA)
+    records = _records(spark, data_dir)
     run_available(spread_stream.start_spread(records, _grid(spark, data_dir), f"{work}/spread", f"{work}/checkpoint"))
     return current_rows(spark, f"{work}/spread", spread_stream.SPREAD_SCHEMA, spread_stream.GROUP)
 
@@ -101,7 +107,7 @@ def stream_arbitrage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     at one provider and sold at another with profit. An alert shows from the micro-batch on
     that holds its first opportunity."""
     work = scratch_path(spark, "arbitrage-stream")
-    records = table_stream(spark, data_dir, "tick_messages", RECORD_SCHEMA)
+    records = _records(spark, data_dir)
     run_available(arbitrage_stream.start_opportunities(records, _grid(spark, data_dir), f"{work}/opportunities", f"{work}/checkpoint"))
     return arbitrage_alerts(current_rows(spark, f"{work}/opportunities", arbitrage_stream.OPPORTUNITY_SCHEMA, arbitrage_stream.GROUP))
 
@@ -113,7 +119,7 @@ def live_recommendations(spark: SparkSession, data_dir: str, live_from: str = "2
     grid, start = _grid(spark, data_dir), F.lit(live_from).cast("timestamp")
     records = spread_if_undersplit(read_table(spark, data_dir, "tick_messages").where(F.col("timestamp") < start))
     trained = train_recommender(stage(feed.subscribed_ticks(records, grid), "training-ticks"), f"{work}/model")
-    live = feed.subscribed_ticks(table_stream(spark, data_dir, "tick_messages", RECORD_SCHEMA).where(F.col("timestamp") >= start), grid)
+    live = feed.subscribed_ticks(_records(spark, data_dir).where(F.col("timestamp") >= start), grid)
     run_available(signal_stream.start_recommendations(live, f"{work}/model" if trained else None, f"{work}/rated", f"{work}/checkpoint"))
     rated = current_rows(spark, f"{work}/rated", signal_stream.RECOMMENDATION_SCHEMA)
     return rated.select("provider", "symbol", "topic", "partition", "offset", "ts", "close", "up_probability", "recommendation")

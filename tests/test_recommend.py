@@ -25,6 +25,12 @@ def test_features_know_neither_blocks_nor_the_future(spark):
     assert all(math.isfinite(v) for row in whole for v in row)
 
 
+def test_each_window_takes_few_steps_a_tick(spark):
+    # A frame that ends with its block is read to the end again for every tick.
+    plan = with_features(made_up(spark, [1, 2]))._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "next_step" in plan and "unboundedfollowing" not in plan
+
+
 def test_learns_a_pattern(spark, workdir):
     zigzag = made_up(spark, [100 + i % 2 for i in range(200)])
     assert train_recommender(zigzag, f"{workdir}/model")

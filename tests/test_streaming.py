@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from quantlake.operators import feed, signals
 from quantlake.plans import streams, ticks
 from quantlake.sources.tables import read_table
+from quantlake.sources.versions import current_version
 from quantlake.streaming import history
 from quantlake.streaming import signals as signal_stream
 from quantlake.streaming import spread as spread_stream
 from quantlake.streaming.history import blocks_of, current_rows
-from quantlake.streaming.sources import record_file_stream, run_available
+from quantlake.streaming.sources import MAX_FILES_PER_TRIGGER, record_file_stream, run_available
 from tests.builders import records, subscriptions
 from tests.compare import assert_same_rows
 
@@ -114,3 +115,13 @@ def test_feed_counts_each_path_and_line_once(spark, data_root, workdir):
     got = feed_stream.read_feed(spark, f"{workdir}/feed")
     want = streams.ingest_tick_feed(spark, data_dir)
     assert_same_rows(got.toPandas(), want.toPandas())
+
+
+def test_a_stored_log_is_computed_once_however_many_files_it_has(spark, data_root, workdir):
+    data_dir = os.path.join(data_root, "sf0.01")
+    read_table(spark, data_dir, "tick_messages").limit(700).repartition(70, "offset", "topic").write.parquet(f"{workdir}/tick_messages.parquet")
+    read_table(spark, data_dir, "subscriptions").write.parquet(f"{workdir}/subscriptions.parquet")
+    assert len([f for f in os.listdir(f"{workdir}/tick_messages.parquet") if f.endswith(".parquet")]) > MAX_FILES_PER_TRIGGER
+    rows = streams.stream_sma_signal(spark, workdir, f"{workdir}/work")
+    assert current_version(spark, f"{workdir}/work/signals") == 0
+    assert rows.count() == ticks.sma_signal(spark, workdir).count()
