@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,7 @@ class Words:
     def __init__(self, lang: str, texts: list[str]) -> None:
         self.lang = lang
         words = b" . ".join(t.encode().lower().translate(_SPACING).replace(b".", b" . ") for t in texts).split()
-        index: dict[bytes, int] = defaultdict()
-        index.default_factory = index.__len__
+        index: dict[bytes, int] = defaultdict(count().__next__)
         index[b"."]
         self.ids = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
         self.kinds = list(index)

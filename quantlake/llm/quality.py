@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,8 @@ class TextChunk:
         words = [t.encode().split() for t in self.texts]
         self.n_words = np.array([len(w) for w in words], np.int64)
         self.word_text = np.repeat(np.arange(len(texts)), self.n_words)
-        index: dict[bytes, int] = defaultdict()
-        index.default_factory = index.__len__
+        # Numbers from a counter: a reference of the table to itself would keep all words in memory for long.
+        index: dict[bytes, int] = defaultdict(count().__next__)
         self.words = np.fromiter((index[w] for text in words for w in text), np.int64, len(self.word_text))
         self.hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in index], np.uint64)[self.words]
         self.chars = np.frombuffer("".join(self.texts).encode("utf-32-le"), np.uint32)

@@ -1,5 +1,6 @@
 """The quality rules against direct counts, and the classifier on labelled texts held out."""
 
+import gc
 import random
 import re
 from collections import Counter
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 
 from quantlake.llm import quality
+from quantlake.llm.collocations import Words
 
 SPACE = " \t\n\v\f\r"
 
@@ -74,3 +76,14 @@ def test_labels_held_out(spark, data_root, folder, least):
     assert np.mean(good) >= least
     assert np.mean(poor) >= 0.8
     assert abs(np.mean([r.probability for r in rows]) - len(good) / len(rows)) < 0.05
+
+
+@pytest.mark.parametrize("read", [lambda texts: quality.TextChunk(texts), lambda texts: Words("en", texts)])
+def test_words_leave_memory_with_their_texts(read):
+    gc.collect()
+    gc.disable()
+    try:
+        read(["some words and some more"])
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
