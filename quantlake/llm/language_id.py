op6_language_id: count n-grams of a text from its letter triples

Symptom: Finding the language of documents took 245 CPU seconds per GB, nearly all of it in the Python workers.
Evidence: Over 0.51 GB, 221 of these seconds were Python CPU. A profile shows them in building and sorting every letter, pair and triple of each text, and in comparing ranks in loops of only as many steps as there are languages.
Fix: Only triples are sorted. Letters and pairs are part of them, so their counts are sums over the few distinct triples. Ranks lie by language, so one array operation covers all n-grams of a text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 498 -> 307 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3730 -> 1956 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 51 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 273 -> 227 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -13,34 +13,40 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quantlake.llm.letters import letter_chunks, ngram_keys
+from quantlake.llm.letters import BITS, letter_chunks, ngram_keys
 from quantlake.llm.rows import map_batches
 
-MAX_ORDER = 3
+LETTER = (1 << BITS) - 1
 PROFILE_SIZE = 400
 UNKNOWN = "und"
 
 
-def word_ngrams(codes: np.ndarray) -> np.ndarray:
-    """The n-grams of each word with its edges, tagged by their order."""
-    found = [codes[codes > 0] | (1 << 60)]
-    for order in range(2, MAX_ORDER + 1):
-        keys = ngram_keys(codes, order)[order - 1 :]
-        inside = np.ones(len(keys), bool)
-        for i in range(1, order - 1):
-            inside &= codes[i : len(codes) - order + 1 + i] > 0
-        inside &= (keys != 0) & ((codes[: len(keys)] > 0) | (codes[order - 1 :] > 0) | (order > 2))
-        found.append(keys[inside] | (order << 60))
-    return np.concatenate(found)
-
-
-def ranked(keys: np.ndarray, size: int) -> np.ndarray:
-    """The ``size`` most frequent keys, most frequent first; ties by key."""
-    kinds, counts = np.unique(keys, return_counts=True)
-    if len(kinds) > size:
+def word_ngrams(codes: np.ndarray, return_counts: bool = False) -> np.ndarray | tuple[np.ndarray, np.ndarray]:
+    """The n-grams of each word with its edges, tagged by their order. With ``return_counts`` each
+    comes once, beside the number of its occurrences. ``codes`` begin and end with 0.
+
+    Every letter is the middle of one triple. Only triples are counted letter by letter; letters
+    and pairs are part of them, so their counts are sums over the few distinct triples.
+    """
+    triples, counts = np.unique(ngram_keys(codes, 3)[2:][codes[1:-1] > 0], return_counts=True)
+    letters, at_end = triples >> BITS & LETTER, triples & LETTER == 0
+    n_letters, n_last = np.bincount(letters, counts), np.bincount(letters[at_end], counts[at_end])
+    singles, last = np.flatnonzero(n_letters), np.flatnonzero(n_last)
+    pairs, starts = np.unique(triples >> BITS, return_index=True)  # in the order of the triples
+    kinds = np.concatenate([singles | 1 << 60, pairs | 2 << 60, last << BITS | 2 << 60, triples | 3 << 60])
+    counts = np.concatenate([n_letters[singles], np.add.reduceat(counts, starts), n_last[last], counts]).astype(np.int64)
+    return (kinds, counts) if return_counts else np.repeat(kinds, counts)
+
+
+def ranked(keys: np.ndarray, size: int, counts: np.ndarray | None = None) -> np.ndarray:
+    """The ``size`` most frequent keys, most frequent first; ties by key. ``counts`` are the
+    occurrences of ``keys`` if these are distinct."""
+    if counts is None:
+        keys, counts = np.unique(keys, return_counts=True)
+    if len(keys) > size:
         least = np.partition(counts, len(counts) - size)[len(counts) - size]
-        kinds, counts = kinds[counts >= least], counts[counts >= least]
-    return kinds[np.argsort(-counts, kind="stable")[:size]]
+        keys, counts = keys[counts >= least], counts[counts >= least]
+    return keys[np.lexsort((keys, -counts))[:size]]
 
 
 @dataclass
@@ -56,15 +62,20 @@ class LanguageProfiles:
         """Language and score of each text. The score is 1 less the mean displacement of the
         text's n-grams as a share of the profile's length. Texts without letters are unknown."""
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        # A row for each language, and last a column for n-grams that no profile has. What a
+        # language lacks is so far away that it counts as the profile's length.
+        places = np.where(self.ranks < 0, 2 * self.size, self.ranks)
+        places = np.append(places.T, np.full((len(self.languages), 1), 2 * self.size), axis=1)
         for first, codes, offsets in letter_chunks(texts):
             for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:]), first):
-                top = ranked(word_ngrams(codes[start:end]), self.size)
+                kinds, counts = word_ngrams(codes[start:end], return_counts=True)
+                top = ranked(kinds, self.size, counts)
                 if not len(top) or not self.languages:
                     continue
                 at = np.minimum(np.searchsorted(self.ngrams, top), len(self.ngrams) - 1)
-                place = self.ranks[at]
-                away = np.where((self.ngrams[at] == top)[:, None] & (place >= 0), np.abs(place - np.arange(len(top))[:, None]), self.size)
-                distance = away.sum(axis=0) / (self.size * len(top))
+                at[self.ngrams[at] != top] = len(self.ngrams)
+                away = np.minimum(np.abs(places[:, at] - np.arange(len(top))), self.size)
+                distance = away.sum(axis=1) / (self.size * len(top))
                 best = int(distance.argmin())
                 names[i], scores[i] = self.languages[best], float(1 - distance[best])
         return names, scores
@@ -78,7 +89,7 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> LanguagePro
         out = {"lang": [], "ngram": [], "n": []}
         for lang in sorted(set(rows["lang"])):
             for _, codes, _ in letter_chunks([t for t, l in zip(rows["text"], rows["lang"]) if l == lang]):
-                kinds, counts = np.unique(word_ngrams(codes), return_counts=True)
+                kinds, counts = word_ngrams(codes, return_counts=True)
                 out["lang"] += [lang] * len(kinds)
                 out["ngram"] += kinds.tolist()
                 out["n"] += counts.tolist()

@@ -32,6 +32,24 @@ def test_ngrams_stay_in_words():
     assert ranked(np.array([5, 3, 3, 9, 5, 1]), 3).tolist() == [3, 5, 1]
 
 
+def test_ngrams_are_counted_once_for_all_orders(monkeypatch):
+    """Counts equal those of single n-grams, though only triples of letters are sorted in full."""
+    sorted_at_once, unique = [], np.unique
+    monkeypatch.setattr(np, "unique", lambda keys, **options: sorted_at_once.append(len(keys)) or unique(keys, **options))
+    for text in ["", None, "12 !", "a", "é", "aa aa", "ab abc ab, b", "Größe größe", "日本 日", "lo mi tu " * 50]:
+        (_, codes, _), = letter_chunks([text])
+        sorted_at_once.clear()
+        kinds, counts = word_ngrams(codes, return_counts=True)
+        assert max(sorted_at_once) <= np.count_nonzero(codes)
+        direct = Counter()
+        for word in "".join(map(chr, codes)).split("\0"):
+            edged = f"\0{word}\0"
+            direct.update([*word, *(edged[i : i + n] for n in (2, 3) for i in range(len(edged) - n + 1) if word)])
+        got = {"".join(chr(k >> (12 * i) & 0xFFF) for i in reversed(range(k >> 60))): n for k, n in zip(kinds.tolist(), counts.tolist())}
+        assert got == direct and len(kinds) == len(direct)
+        assert sorted(word_ngrams(codes)) == sorted(np.repeat(kinds, counts))
+
+
 def direct_profile(texts, size):
     """The most frequent n-grams of up to three letters, word edges as \\0, by plain counting."""
     counts = Counter()
