@@ -140,16 +140,23 @@ def start(
         days = _read(spark, folder, "ticks", [own], log_schema).groupBy(*KEY, "day").agg(F.count("*").alias("ticks"), F.min("ts").alias("first"))
         write(days.coalesce(1), "days", own)
 
-        needed = _days_needed(_read(spark, folder, "days", blocks, DAYS_SCHEMA), batch, group, look_back)
-        first_day = needed.agg(F.min("from_day")).first()[0]
+        # Kept, as several steps below use it. It has a row for each market that changes, so one partition holds it.
+        needed = _days_needed(_read(spark, folder, "days", blocks, DAYS_SCHEMA), batch, group, look_back).repartition(1).persist()
+        first_day, first_new = needed.agg(F.min("from_day"), F.min(F.unix_micros("since"))).first()
         if first_day is not None:
-            log = _read(spark, folder, "ticks", blocks, log_schema)
-            known = log.where(F.col("day") >= F.lit(first_day)).join(needed, KEY).where(F.col("day") >= F.col("from_day"))
-            before = last_ticks(known.where(F.col("ts") < F.col("since")), look_back)
-            affected = before.unionByName(known.where(F.col("ts") >= F.col("since")))
+            affected = _read(spark, folder, "ticks", [own], log_schema).where("ts is not null").select(*ticks.columns)
+            if batch:
+                log = _read(spark, folder, "ticks", blocks[:-1], log_schema)
+                known = log.where(F.col("day") >= F.lit(first_day)).join(needed, KEY).where(F.col("day") >= F.col("from_day"))
+                before = last_ticks(known.where(F.col("ts") < F.col("since")), look_back)
+                # Where the new ticks are the latest, this reads nothing: days and files end before them.
+                new_from = F.timestamp_micros(F.lit(first_new))
+                after = log.where((F.col("day") >= F.to_date(new_from)) & (F.col("ts") >= new_from)).join(needed, KEY).where(F.col("ts") >= F.col("since"))
+                affected = affected.unionByName(before.unionByName(after).select(*ticks.columns))
             since = needed.groupBy(*group).agg(F.min("since").alias("since"))
-            rows = compute(affected.select(*ticks.columns)).join(since, group).where(F.col("ts") >= F.col("since")).drop("since")
+            rows = compute(affected).join(since, group).where(F.col("ts") >= F.col("since")).drop("since")
             write(rows.withColumn("batch", F.lit(batch).cast("long")), "rows", own)
+        needed.unpersist()
         merge(batch)
         finish_version(spark, folder, batch)
 

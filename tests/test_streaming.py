@@ -79,6 +79,26 @@ def test_many_micro_batches_leave_few_files_and_equal_batch(spark, workdir, monk
     assert len([m for m in os.listdir(f"{folder}/finished") if not m.startswith(".")]) == 1
 
 
+def test_new_ticks_are_read_apart_from_the_log_before_them(spark, workdir, monkeypatch):
+    """Made-up ticks. Of the log, the steps before a result read the new block once and the blocks
+    before it once for what the window looks back on and once for ticks after a late one."""
+    read, read_blocks = history._read, []
+    monkeypatch.setattr(history, "_read", lambda s, folder, part, blocks, schema: read_blocks.append((part, blocks)) or read(s, folder, part, blocks, schema))
+    grid = feed.subscription_grid(subscriptions(spark, [("orbix", ["BTC/USDT", "ETH/USDT"], True)]))
+    batches = [[("BTC", 5), ("ETH", 6), ("BTC", None)], [("BTC", 90_000), ("BTC", 90_000)], [("BTC", 7), ("ETH", 90_001), ("BTC", None)]]
+    made = records(spark, [(f"orbix_{coin}USDT", 10 * b + i, t or 0, {"symbol": f"{coin}/USDT", "close": 10 + i}) for b, batch in enumerate(batches) for i, (coin, t) in enumerate(batch)])
+    untimed = [10 * b + i for b, batch in enumerate(batches) for i, (_, t) in enumerate(batch) if t is None]
+    made = made.withColumn("timestamp", F.when(~F.col("offset").isin(untimed), F.col("timestamp")))
+    source, folder = f"{workdir}/source", f"{workdir}/signals"
+    for b in range(len(batches)):
+        made.where(F.floor(F.col("offset") / 10) == b).coalesce(1).write.mode("append").parquet(source)
+        run_available(signal_stream.start_sma_signals(record_file_stream(spark, source), grid, folder, f"{workdir}/ck", window=2))
+    assert [blocks for part, blocks in read_blocks if part == "ticks"] == [[(0, 1)]] * 2 + [[(1, 2)]] * 2 + [[(0, 1)]] + [[(2, 3)]] * 2 + [[(0, 1), (1, 2)]]
+    timed = feed.subscribed_ticks(made, grid).where("ts is not null")
+    want = signals.sma_signal(signals.rolling_sma(timed, 2)).select(*signals.SIGNAL_COLUMNS)
+    assert_same_rows(current_rows(spark, folder, signal_stream.SIGNAL_SCHEMA).toPandas(), want.toPandas())
+
+
 def test_ema_of_scattered_records_equals_batch(spark, scattered, workdir):
     run_available(signal_stream.start_ema_signals(_one_file_at_a_time(spark, scattered), ticks.grid(spark, scattered), f"{workdir}/ema", f"{workdir}/ck"))
     got = current_rows(spark, f"{workdir}/ema", signal_stream.EMA_SCHEMA).toPandas()
