@@ -37,6 +37,9 @@ BITS = 16
 CHUNK_CHARS = 1 << 18
 #: The sample is bounded, so a few tasks hold it, however many read the texts.
 SAMPLE_TASKS = 12
+#: At every training step each task shuffles an array as large as the weights. From six tasks on,
+#: Spark adds these up in two rounds and shuffles the sums of the first as well.
+TRAINING_TASKS = 5
 REPEATED_WINDOW = 8
 FEATURES = "label double, calibrates boolean, places array<int>, values array<double>"
 
@@ -175,7 +178,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     ship_package(labelled.sparkSession)
     encoded = stage(sample.select("text", "label", "calibrates").repartition(SAMPLE_TASKS).mapInArrow(features, FEATURES), "quality-features")
     rows = encoded.select("label", "calibrates", vector("places", "values").alias("features"))
-    learned = rows.where("not calibrates")
+    learned = rows.where("not calibrates").coalesce(TRAINING_TASKS)
     kinds = [r.label for r in encoded.where("not calibrates").select("label").distinct().collect()]
     if len(kinds) < 2:
         return QualityModel(np.zeros(1 << BITS), 0.0, -30.0 if kinds == [0.0] else 30.0)

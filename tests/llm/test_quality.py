@@ -64,6 +64,22 @@ def test_odd_rows_and_labels(spark):
     assert quality.judge_texts(docs.limit(0), quality.train(labelled([]))).count() == 0
 
 
+def test_few_tasks_train_however_many_files_hold_the_sample(spark, monkeypatch):
+    """Each training task shuffles an array as large as the weights at every step."""
+    tasks, fit = [], quality.LogisticRegression.fit
+    monkeypatch.setattr(quality.LogisticRegression, "fit", lambda self, df: tasks.append(df.rdd.getNumPartitions()) or fit(self, df))
+    texts = spark.createDataFrame([(i, f"{'good' if i % 2 else 'poor'} text number {i}", i % 2) for i in range(200)], "doc_id long, text string, quality int")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        model = quality.train(texts)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks[0] <= 5
+    good, poor = model.probabilities(quality.TextChunk(["good text number 1", "poor text number 1"]))
+    assert good > 0.5 > poor
+
+
 @pytest.mark.parametrize("folder, least", [("sf0.01", 0.9), ("sf0.1", 0.97)])
 def test_labels_held_out(spark, data_root, folder, least):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
